@@ -75,3 +75,52 @@ SELECT lower(trim(category)) AS category, trim(region) AS region, count(*)::BIGI
        (count(*) FILTER (WHERE is_returned = 1))::DOUBLE / count(*) AS return_rate,
        coalesce(sum(quantity) FILTER (WHERE is_returned = 1), 0)::BIGINT AS units_returned
 FROM once GROUP BY 1, 2"""
+
+_SEGMENTS = "WITH " + _KEPT + "," + _metrics() + """,
+scores AS (""" + _SCORES_SELECT.format(keys="") + """),
+stand AS (SELECT *, CAST(floor((rfm_total - 3) * 5 / 13) AS INTEGER) AS c0 FROM scores),
+ren AS (SELECT c0, CAST(row_number() OVER (ORDER BY avg(rfm_total) DESC, c0) - 1 AS INTEGER) AS cluster
+        FROM stand GROUP BY c0),
+seg AS (SELECT s.*, r.cluster,
+               ['Champions', 'Loyal Customers', 'At-Risk', 'Lost', 'New Customers'][r.cluster + 1] AS segment
+        FROM stand s JOIN ren r USING (c0))
+"""
+
+LABEL_RFM_SEGMENTS_SQL = _SEGMENTS + "SELECT customer_id, rfm_total, cluster, segment FROM seg"
+
+SEGMENT_SUMMARY_SQL = _SEGMENTS + """,
+agg AS (SELECT segment, count(*)::BIGINT AS customers, round_even(avg(recency)::DOUBLE, 2) AS avg_recency,
+               round_even(avg(frequency)::DOUBLE, 2) AS avg_frequency,
+               round_even(avg(monetary)::DOUBLE, 2) AS avg_monetary,
+               round_even(sum(monetary)::DOUBLE, 2) AS total_revenue
+        FROM seg GROUP BY segment)
+SELECT *, round_even(total_revenue * 100 / sum(total_revenue) OVER (), 1) AS revenue_pct
+FROM agg ORDER BY total_revenue DESC"""
+
+STANDARDIZED_RFM_SQL = "WITH " + _KEPT + "," + _metrics() + """
+SELECT customer_id,
+       CASE WHEN stddev_pop(recency) OVER () > 0
+            THEN (recency - avg(recency) OVER ()) / stddev_pop(recency) OVER () ELSE 0.0 END AS z_recency,
+       CASE WHEN stddev_pop(frequency) OVER () > 0
+            THEN (frequency - avg(frequency) OVER ()) / stddev_pop(frequency) OVER () ELSE 0.0 END AS z_frequency,
+       CASE WHEN stddev_pop(monetary::DOUBLE) OVER () > 0
+            THEN (monetary::DOUBLE - avg(monetary::DOUBLE) OVER ()) / stddev_pop(monetary::DOUBLE) OVER ()
+            ELSE 0.0 END AS z_monetary
+FROM metrics"""
+
+SEGMENT_HISTOGRAMS_SQL = _SEGMENTS + """,
+long AS (SELECT segment, 'recency' AS metric, recency::DOUBLE AS v FROM seg
+         UNION ALL SELECT segment, 'frequency', frequency::DOUBLE FROM seg
+         UNION ALL SELECT segment, 'monetary', monetary::DOUBLE FROM seg),
+rng AS (SELECT segment, metric,
+               CASE WHEN max(v) > min(v) THEN min(v) ELSE min(v) - 0.5 END AS lo,
+               CASE WHEN max(v) > min(v) THEN max(v) ELSE max(v) + 0.5 END AS hi
+        FROM long GROUP BY 1, 2),
+cnt AS (SELECT l.segment, l.metric, CAST(least(floor(30 * (l.v - r.lo) / (r.hi - r.lo)) + 1, 30) AS INTEGER) AS bin,
+               count(*) AS c
+        FROM long l JOIN rng r USING (segment, metric) GROUP BY 1, 2, 3),
+grid AS (SELECT segment, metric, lo, hi, CAST(b AS INTEGER) AS bin FROM rng, range(1, 31) t(b))
+SELECT g.segment, g.metric, g.bin, g.lo + (g.bin - 1) * (g.hi - g.lo) / 30 AS lower,
+       CASE WHEN g.bin = 30 THEN g.hi ELSE g.lo + g.bin * (g.hi - g.lo) / 30 END AS upper,
+       coalesce(c.c, 0)::BIGINT AS customers
+FROM grid g LEFT JOIN cnt c USING (segment, metric, bin)"""
