@@ -191,7 +191,7 @@ def merge_usage_batch(spark: SparkSession, batch: DataFrame, table_path: str) ->
     """Merge one batch of usage reports into the stored table keyed by customer and month."""
     keyed = batch.withColumn("usage_month", month_start("event_month"))
     return merge_latest(spark, keyed, table_path, ["customer_id", "usage_month"],
-                        ["loaded_at", "event_id"], USAGE_VALUES)
+                        ["loaded_at", "event_id"], USAGE_VALUES, partition_by="usage_month")
 
 
 def usage_month_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
