@@ -27,6 +27,7 @@ mean absolute slope change lambda, scaled by (1 + X beta)^2.
 from __future__ import annotations
 
 import math
+import sys
 
 import numpy as np
 import pandas as pd
@@ -35,9 +36,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidemark.plans.sales import daily_revenue_of, kept_sales, normalized_category
-from tidemark.session import work_dir
+from tidemark.session import ship_with_tasks, work_dir
 from tidemark.sources.tables import read_table, write_csv
 
+ship_with_tasks(sys.modules[__name__])
+
 # Seasonal components: name, period in days, Fourier order.
 SEASONALITIES = (("yearly", 365.25, 10), ("weekly", 7.0, 3), ("monthly", 30.5, 5))
 N_CHANGEPOINTS = 25

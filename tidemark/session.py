@@ -20,6 +20,7 @@ def build_session(master: str = "local[*]", app_name: str = "tidemark",
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
     )
     for key, value in (extra or {}).items():
         builder = builder.config(key, value)
@@ -53,3 +54,14 @@ def checkpoint_dir(spark: SparkSession) -> str:
 def work_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder for one run's written tables, inside the shared checkpoint folder."""
     return f"{checkpoint_dir(spark)}/tidemark-runs/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def ship_with_tasks(module) -> None:
+    """Send ``module``'s functions to Python workers by value with each task.
+
+    Per-group functions (``applyInPandas``) that call into this package then run
+    on executors where the package is not installed.
+    """
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(module)
