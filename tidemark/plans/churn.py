@@ -212,11 +212,12 @@ def cohort_activity(subs: DataFrame, usage: DataFrame) -> DataFrame:
     active_months = (usage.select("customer_id", month_start("event_month").alias("usage_month"))
                      .distinct())
     members = subs.select("customer_id", month_start("join_date").alias("cohort_month")).distinct()
+    # (customer, usage month) and (customer, cohort) are both distinct, so the joined
+    # (cohort, month number, customer) rows are distinct without another shuffle.
     return (active_months.join(members, "customer_id", "inner")
             .select("cohort_month",
                     months_between_starts("cohort_month", "usage_month").cast("int").alias("month_number"),
-                    "customer_id")
-            .distinct())
+                    "customer_id"))
 
 
 def cohort_retention_of(subs: DataFrame, usage: DataFrame) -> DataFrame:

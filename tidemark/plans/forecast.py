@@ -105,12 +105,11 @@ def trend_basis_of(daily: DataFrame, keys=(), n_changepoints: int = N_CHANGEPOIN
                    changepoint_range: float = CHANGEPOINT_RANGE) -> DataFrame:
     """Scaled time and hinge terms max(t - s_j, 0) for every observed day and changepoint.
 
-    Windows are partitioned by series; a series holds one row per observed day.
+    Windows are partitioned by series (one row per observed day). Each series'
+    changepoints, at most ``n_changepoints``, are packed into one array and
+    exploded beside every day, so no join pairs days with changepoints.
     """
-    given = list(keys)
-    keys = given or ["_series"]
-    if not given:
-        daily = daily.withColumn("_series", F.lit(0))
+    keys = list(keys)
     order = Window.partitionBy(*keys).orderBy("ds")
     whole = Window.partitionBy(*keys)
     days = daily.select(*keys, "ds",
@@ -119,19 +118,24 @@ def trend_basis_of(daily: DataFrame, keys=(), n_changepoints: int = N_CHANGEPOIN
                         F.min("ds").over(whole).alias("_first"), F.max("ds").over(whole).alias("_last"))
     span = F.datediff("_last", "_first")
     days = days.withColumn("t", F.when(span > 0, F.datediff("ds", "_first") / span).otherwise(F.lit(0.0)))
-    series = days.select(*keys, "_n").distinct()
     h = F.floor(F.col("_n") * changepoint_range).cast("long")
     c = F.least(F.lit(n_changepoints).cast("long"), h - 1)
-    cps = (series.select(*keys, h.alias("_h"), c.alias("_c"))
+    cps = (days.filter(F.col("_pos") == 0).select(*keys, h.alias("_h"), c.alias("_c"))
            .filter(F.col("_c") >= 1)
            .select(*keys, "_h", "_c", F.explode(F.sequence(F.lit(1).cast("long"), F.col("_c"))).alias("changepoint"))
            .select(*keys, "changepoint", _half_even_position(F.col("changepoint"), F.col("_h"), F.col("_c"))
                    .alias("_pos")))
-    cp_days = cps.join(days.select(*keys, "_pos", F.col("ds").alias("changepoint_ds"), F.col("t").alias("_s")),
-                       keys + ["_pos"], "inner").drop("_pos")
-    return days.join(cp_days, keys, "inner").select(
-        *given, "ds", F.col("changepoint").cast("int").alias("changepoint"), "changepoint_ds", "t",
-        F.greatest(F.col("t") - F.col("_s"), F.lit(0.0)).alias("basis"))
+    cp_days = cps.join(days.select(*keys, "_pos", F.col("ds").alias("changepoint_ds"), F.col("t").alias("s")),
+                       keys + ["_pos"], "inner")
+    packed = cp_days.groupBy(*keys).agg(
+        F.sort_array(F.collect_list(F.struct("changepoint", "changepoint_ds", "s"))).alias("_cps"))
+    if keys:
+        joined = days.join(packed, keys, "inner")
+    else:
+        joined = days.withColumn("_cps", packed.select("_cps").scalar()).filter(F.col("_cps").isNotNull())
+    return joined.select(*keys, "ds", "t", F.explode("_cps").alias("c")).select(
+        *keys, "ds", F.col("c.changepoint").cast("int").alias("changepoint"), F.col("c.changepoint_ds"), "t",
+        F.greatest(F.col("t") - F.col("c.s"), F.lit(0.0)).alias("basis"))
 
 
 # --------------------------------------------------------------------------- model

@@ -59,8 +59,13 @@ def _nearest(centers: list[list[float]], columns=Z_FEATURES) -> tuple[Column, Co
 
 
 def kmeans_fit(points: DataFrame, k: int = 5, seed: int = 42, starts: int = 10, max_iter: int = 100,
-               columns=Z_FEATURES) -> list[list[float]]:
-    """Cluster centers: the best of ``starts`` seeded MLlib runs, refined to a Lloyd fixpoint."""
+               columns=Z_FEATURES, tol: float = 1e-4) -> list[list[float]]:
+    """Cluster centers: the best of ``starts`` seeded MLlib runs, refined to a Lloyd fixpoint.
+
+    The starts stop at MLlib's tolerance; the refinement then iterates
+    assignment and means as DataFrame jobs until no center moves, so every point
+    ends nearest to its own cluster's mean.
+    """
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.feature import VectorAssembler
 
@@ -68,7 +73,7 @@ def kmeans_fit(points: DataFrame, k: int = 5, seed: int = 42, starts: int = 10,
     vectors = vectors.select("features").checkpoint(eager=True)
     best = None
     for s in range(starts):
-        model = KMeans(k=k, seed=seed + s, maxIter=max_iter, tol=0.0, featuresCol="features").fit(vectors)
+        model = KMeans(k=k, seed=seed + s, maxIter=max_iter, tol=tol, featuresCol="features").fit(vectors)
         cost = model.summary.trainingCost
         if best is None or cost < best[0]:
             best = (cost, [list(map(float, c)) for c in model.clusterCenters()])
