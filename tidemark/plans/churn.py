@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from tidemark.functions.columns import (
     month_start, months_between_starts, rate_pct, round_div, tenure_band,
 )
+from tidemark.session import work_dir
 from tidemark.sources.tables import read_table
 
 # Feature labels and the subscriber columns they segment by.
@@ -420,47 +421,63 @@ def cohort_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return cohort_matrix_of(_subs(spark, data_dir), _usage(spark, data_dir))
 
 
-def at_risk_customers(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    """Risk score, tier and rank of every active subscriber."""
-    return at_risk_customers_of(_subs(spark, data_dir), _usage(spark, data_dir), as_of)
+def at_risk_customers(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF,
+                      target_dir: str | None = None) -> DataFrame:
+    """Risk score, tier and rank of every active subscriber, written as the ranked output table."""
+    ranked = at_risk_customers_of(_subs(spark, data_dir), _usage(spark, data_dir), as_of)
+    path = (target_dir or work_dir(spark, "at-risk-customers")).rstrip("/") + "/at_risk_customers"
+    ranked.write.mode("overwrite").parquet(path)
+    return (spark.read.schema(ranked.schema).parquet(path)
+            .orderBy(F.col("risk_score").desc_nulls_first(), F.col("annual_value").desc(),
+                     F.col("customer_id").asc()))
 
 
 def lift_by_contract(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Churn rate and lift over the overall rate per contract type."""
     return feature_lift(_subs(spark, data_dir), "Contract Type", "contract_type")
 
 
 def lift_by_internet(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Churn rate and lift over the overall rate per internet service value."""
     return feature_lift(_subs(spark, data_dir), "Internet Service", "internet_service")
 
 
 def lift_by_payment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Churn rate and lift over the overall rate per payment method."""
     return feature_lift(_subs(spark, data_dir), "Payment Method", "payment_method")
 
 
 def lift_by_tech_support(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Churn rate and lift over the overall rate per tech support value."""
     return feature_lift(_subs(spark, data_dir), "Tech Support", "tech_support")
 
 
 def lift_internet_tech_support(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Churn rate and lift per internet service and tech support pair."""
     return feature_lift(_subs(spark, data_dir), "", ["internet_service", "tech_support"],
                         feature_column=False)
 
 
 def stacked_feature_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Segment counts and exact churn rates of four features in one long table."""
     return stacked_feature_rates_of(_subs(spark, data_dir))
 
 
 def top_churn_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fifteen highest-churn segments with at least 50 subscribers, with lift and rank."""
     return top_churn_drivers_of(_subs(spark, data_dir))
 
 
 def outreach_priority(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, k: int = 100) -> DataFrame:
-    return outreach_priority_of(at_risk_customers(spark, data_dir, as_of), k)
+    """The k scored subscribers with the largest risk score x yearly value."""
+    return outreach_priority_of(at_risk_customers_of(_subs(spark, data_dir), _usage(spark, data_dir), as_of), k)
 
 
 def pre_churn_usage_signals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Average monthly usage by months before churn, against active subscribers."""
     return pre_churn_usage_signals_of(_subs(spark, data_dir), _usage(spark, data_dir))
 
 
 def support_ticket_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ticket counts, resolution mix, days to close and satisfaction per category."""
     return support_ticket_summary_of(read_table(spark, data_dir, "support_tickets"))
