@@ -64,6 +64,7 @@ def months_between_starts(start, end) -> Column:
 
 
 def is_plain_number(text) -> Column:
+    """True where the text is a plain decimal number."""
     return _col(text).rlike(PLAIN_NUMBER)
 
 
@@ -74,6 +75,7 @@ def plain_number(text) -> Column:
 
 
 def nan_to_null(c) -> Column:
+    """The value, with NaN made null."""
     x = _col(c)
     return F.when(~F.isnan(x), x)
 

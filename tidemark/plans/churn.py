@@ -76,6 +76,7 @@ def churn_rate_baseline(subs: DataFrame) -> DataFrame:
 
 
 def churn_by_contract_of(subs: DataFrame) -> DataFrame:
+    """Customers, churned, churn rate and mean monthly charge per contract type, highest rate first."""
     agg = subs.groupBy("contract_type").agg(
         F.count(F.lit(1)).alias("customers"),
         F.count_if(F.col("churn")).alias("churned"),
@@ -89,6 +90,7 @@ def churn_by_contract_of(subs: DataFrame) -> DataFrame:
 
 
 def churn_by_tenure_of(subs: DataFrame) -> DataFrame:
+    """Customers, churn rate and mean monthly charge per tenure band, shortest band first."""
     agg = subs.groupBy(tenure_band("tenure_months").alias("tenure_band")).agg(
         F.count(F.lit(1)).alias("customers"),
         F.count_if(F.col("churn")).alias("_churned"),
@@ -150,6 +152,7 @@ def _lift(churned, customers, total, total_churned):
 
 
 def stacked_feature_rates_of(subs: DataFrame, features=DRIVER_FEATURES) -> DataFrame:
+    """Customers and exact churn rate per value of each driver feature, in one long table."""
     counts = _stacked_counts(subs, features)
     return counts.select(
         "feature", "segment", "customers",
@@ -199,6 +202,7 @@ def top_churn_drivers_of(subs: DataFrame, features=DRIVER_FEATURES, min_customer
 # --------------------------------------------------------------------------- cohorts
 
 def cohort_sizes_of(subs: DataFrame) -> DataFrame:
+    """Distinct subscribers per join month."""
     return (subs.groupBy(month_start("join_date").alias("cohort_month"))
             .agg(F.countDistinct("customer_id").alias("cohort_size"))
             .orderBy("cohort_month"))
@@ -222,6 +226,7 @@ def cohort_activity(subs: DataFrame, usage: DataFrame) -> DataFrame:
 
 
 def cohort_retention_of(subs: DataFrame, usage: DataFrame) -> DataFrame:
+    """Active share of each join-month cohort in each later month, one row per cell with usage."""
     active = (cohort_activity(subs, usage)
               .groupBy("cohort_month", "month_number")
               .agg(F.count(F.lit(1)).alias("active_customers")))
@@ -288,6 +293,7 @@ def usage_risk_points(usage: DataFrame, as_of) -> DataFrame:
 
 
 def at_risk_customers_of(subs: DataFrame, usage: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Active subscribers with yearly value, risk score and tier, riskiest first (null scores first)."""
     active = subs.filter(~F.col("churn")).select(
         "customer_id", "contract_type", "tenure_months", "internet_service", "tech_support",
         "monthly_charges")
@@ -337,6 +343,7 @@ def latest_usage_per_month(usage: DataFrame) -> DataFrame:
 
 
 def pre_churn_usage_signals_of(subs: DataFrame, usage: DataFrame, months: int = 12) -> DataFrame:
+    """Mean usage per months before churn (0-12) for churned subscribers and overall for active ones."""
     current = latest_usage_per_month(usage)
     people = subs.select("customer_id", "churn", month_start("churn_date").alias("churn_month"))
     joined = current.join(people, "customer_id", "inner")
@@ -357,6 +364,7 @@ def pre_churn_usage_signals_of(subs: DataFrame, usage: DataFrame, months: int =
 
 
 def support_ticket_summary_of(tickets: DataFrame) -> DataFrame:
+    """Ticket counts, resolution mix, mean days to close and mean satisfaction per category."""
     resolution = F.lower(F.trim(F.col("resolution")))
     score = F.col("satisfaction_score")
     days = F.datediff(F.col("closed_date"), F.col("opened_date"))

@@ -36,6 +36,7 @@ def _longer(column: str, limit: int):
 
 
 def subscriber_rules() -> list[Rule]:
+    """Declared value rules of the subscriber table."""
     c = F.col
     return [
         ("gender_not_null", c("gender").isNull()),
@@ -53,11 +54,13 @@ def subscriber_rules() -> list[Rule]:
 
 
 def usage_rules() -> list[Rule]:
+    """Declared not-null rules of the usage table."""
     return [("customer_not_null", F.col("customer_id").isNull()),
             ("event_month_not_null", F.col("event_month").isNull())]
 
 
 def ticket_rules() -> list[Rule]:
+    """Declared value rules of the ticket table."""
     c = F.col
     return [
         ("opened_not_null", c("opened_date").isNull()),
@@ -68,6 +71,7 @@ def ticket_rules() -> list[Rule]:
 
 
 def constraint_violations_of(subs: DataFrame, usage: DataFrame, tickets: DataFrame) -> DataFrame:
+    """Violations and rows checked per table and rule, including rules nobody breaks."""
     return (violation_counts(subs, "subscribers", subscriber_rules())
             .unionByName(violation_counts(usage, "usage_events", usage_rules()))
             .unionByName(violation_counts(tickets, "support_tickets", ticket_rules())))
@@ -81,6 +85,7 @@ def churn_constraint_violations(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def duplicate_keys_of(subs: DataFrame, usage: DataFrame, tickets: DataFrame, tx: DataFrame) -> DataFrame:
+    """Repeated or missing key values of the churn tables and the sales feed."""
     usage_natural = F.concat(F.col("customer_id").cast("string"), F.lit("|"),
                              F.date_format(month_start("event_month"), "yyyy-MM-dd"))
     return (duplicate_keys(subs, "subscribers", "customer_id", F.col("customer_id").cast("string"))

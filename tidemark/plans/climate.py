@@ -66,11 +66,13 @@ def imputed(obs: DataFrame) -> DataFrame:
 
 
 def clean_observations_of(obs: DataFrame) -> DataFrame:
+    """Cleaned station-months with full month names, in the clean table's columns."""
     return imputed(obs).select(*[F.col(c) if c != "month_name" else month_name("mm").alias("month_name")
                                  for c in CLEAN_COLUMNS])
 
 
 def monthly_means_of(clean: DataFrame) -> DataFrame:
+    """Mean sunshine, rainfall and frost days per station and calendar month."""
     return clean.groupBy("station_id", "mm").agg(
         F.avg("sun_hours").alias("mean_sun_hours"), F.avg("rain_mm").alias("mean_rain_mm"),
         F.avg(F.col("af_days").cast("double")).alias("mean_af_days"),
@@ -79,6 +81,7 @@ def monthly_means_of(clean: DataFrame) -> DataFrame:
 
 
 def annual_totals_of(clean: DataFrame) -> DataFrame:
+    """Total sunshine and rainfall and the month count per station and year."""
     return clean.groupBy("station_id", "yyyy").agg(
         F.coalesce(F.sum("sun_hours"), F.lit(0.0)).alias("total_sun_hours"),
         F.coalesce(F.sum("rain_mm"), F.lit(0.0)).alias("total_rain_mm"),
@@ -86,6 +89,7 @@ def annual_totals_of(clean: DataFrame) -> DataFrame:
 
 
 def season_of(month_col) -> F.Column:
+    """Meteorological season of a month number."""
     expr = None
     for name, months in SEASONS.items():
         expr = (F.when(month_col.isin(*months), F.lit(name)) if expr is None
@@ -94,6 +98,7 @@ def season_of(month_col) -> F.Column:
 
 
 def season_means_of(clean: DataFrame) -> DataFrame:
+    """Mean temperatures, rainfall, sunshine and frost per station and season."""
     return clean.groupBy("station_id", season_of(F.col("mm")).alias("season")).agg(
         F.avg("tmax_degc").alias("mean_tmax"), F.avg("tmin_degc").alias("mean_tmin"),
         F.avg("rain_mm").alias("mean_rain_mm"), F.avg("sun_hours").alias("mean_sun_hours"),
@@ -101,6 +106,7 @@ def season_means_of(clean: DataFrame) -> DataFrame:
 
 
 def annual_frost_days_of(obs: DataFrame) -> DataFrame:
+    """Frost-day total, observed months and months per station and year; frost is never filled."""
     months = station_months(obs)
     return months.groupBy("station_id", "yyyy").agg(
         F.sum("af_days").cast("bigint").alias("frost_days"),
@@ -109,11 +115,13 @@ def annual_frost_days_of(obs: DataFrame) -> DataFrame:
 
 
 def rain_heat_scale_of(means: DataFrame) -> DataFrame:
+    """Monthly mean rainfall scaled to 0-1 between each station's driest and wettest month."""
     return means.select("station_id", "mm", "mean_rain_mm",
                         minmax_scaled(KEYS, "mean_rain_mm").alias("scaled"))
 
 
 def extreme_observations_of(clean: DataFrame) -> DataFrame:
+    """Lowest minimum, highest maximum and most frost days per station, earliest month on ties."""
     specs = [("lowest_tmin", "tmin_degc", "min"), ("highest_tmax", "tmax_degc", "max"),
              ("most_frost_days", "af_days", "max")]
     return extreme_rows(clean, KEYS, specs, "obs_date").select(
@@ -121,6 +129,7 @@ def extreme_observations_of(clean: DataFrame) -> DataFrame:
 
 
 def extreme_months_of(means: DataFrame) -> DataFrame:
+    """Highest and lowest calendar month per station for sunshine, rainfall and frost (frost above 0)."""
     frost = means.withColumn("mean_af_days", F.when(F.col("mean_af_days") > 0, F.col("mean_af_days")))
     specs = []
     for measure, column in (("sun_hours", "mean_sun_hours"), ("rain_mm", "mean_rain_mm"),
@@ -133,6 +142,7 @@ def extreme_months_of(means: DataFrame) -> DataFrame:
 
 
 def extreme_years_of(totals: DataFrame) -> DataFrame:
+    """Sunniest, dullest, wettest and driest year per station, earliest year on ties."""
     specs = [("sunniest", "total_sun_hours", "max"), ("dullest", "total_sun_hours", "min"),
              ("wettest", "total_rain_mm", "max"), ("driest", "total_rain_mm", "min")]
     return extreme_rows(totals, KEYS, specs, "yyyy").select(
@@ -140,6 +150,7 @@ def extreme_years_of(totals: DataFrame) -> DataFrame:
 
 
 def decade_trends_of(clean: DataFrame) -> DataFrame:
+    """Mean temperatures per station and decade, with the change in maximum since the first decade."""
     decades = clean.groupBy("station_id", (F.col("yyyy") - F.pmod("yyyy", F.lit(10))).alias("decade")).agg(
         F.avg("tmax_degc").alias("mean_tmax"), F.avg("tmin_degc").alias("mean_tmin"),
         F.count(F.lit(1)).alias("months"))
@@ -150,6 +161,7 @@ def decade_trends_of(clean: DataFrame) -> DataFrame:
 
 
 def observation_histograms_of(obs: DataFrame) -> DataFrame:
+    """Ten equal-width bins of each raw measure per station."""
     long = station_months(obs).select("station_id", F.explode(F.array(*[
         F.struct(F.lit(m).alias("measure"), F.col(m).cast("double").alias("value")) for m in MEASURES
     ])).alias("p")).select("station_id", "p.measure", "p.value")
@@ -157,6 +169,7 @@ def observation_histograms_of(obs: DataFrame) -> DataFrame:
 
 
 def sunshine_markers_of(obs: DataFrame) -> DataFrame:
+    """Station-months per sunshine marker, with the first and last year it occurs."""
     once = obs.dropDuplicates(["station_id", "yyyy", "mm"])
     text = F.trim(F.col("sun_hours"))
     marker = (F.when(text.endswith("*"), "estimated").when(text.endswith("#"), "automatic")
@@ -167,6 +180,7 @@ def sunshine_markers_of(obs: DataFrame) -> DataFrame:
 
 
 def observation_years_of(obs: DataFrame) -> DataFrame:
+    """Distinct months present per station and year."""
     return obs.groupBy("station_id", "yyyy").agg(F.countDistinct("mm").alias("months"))
 
 
@@ -232,67 +246,83 @@ def clean_climate_observations(spark: SparkSession, data_dir: str, target_dir: s
 
 
 def impute_temperatures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Temperatures filled by time interpolation, with flags for filled values."""
     return imputed(_obs(spark, data_dir)).select("station_id", "obs_date", "tmax_degc", "tmin_degc",
                                                  "tmax_filled", "tmin_filled")
 
 
 def impute_sunshine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sunshine filled with the station's calendar-month median, with flags for filled values."""
     return imputed(_obs(spark, data_dir)).select("station_id", "obs_date", "sun_hours", "sun_filled")
 
 
 def observation_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten equal-width bins of each raw measure per station."""
     return observation_histograms_of(_obs(spark, data_dir))
 
 
 def climate_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pearson correlations of year, month and the five measures per station, after cleaning."""
     return pairwise_correlations(clean_observations_of(_obs(spark, data_dir)), KEYS, CORRELATION_VARIABLES)
 
 
 def monthly_climate_means(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean sunshine, rainfall and frost days per station and calendar month."""
     return monthly_means_of(clean_observations_of(_obs(spark, data_dir)))
 
 
 def annual_climate_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Total sunshine and rainfall per station and year."""
     return annual_totals_of(clean_observations_of(_obs(spark, data_dir)))
 
 
 def season_means(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean temperatures, rainfall, sunshine and frost per station and season."""
     return season_means_of(clean_observations_of(_obs(spark, data_dir)))
 
 
 def annual_frost_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Yearly frost-day totals per station with the months observed."""
     return annual_frost_days_of(_obs(spark, data_dir))
 
 
 def rain_heat_scale(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly mean rainfall per station scaled to 0-1."""
     return rain_heat_scale_of(monthly_means_of(clean_observations_of(_obs(spark, data_dir))))
 
 
 def extreme_observations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Month and value of each station's temperature and frost extremes."""
     return extreme_observations_of(clean_observations_of(_obs(spark, data_dir)))
 
 
 def extreme_months(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Highest and lowest calendar month per station and measure."""
     return extreme_months_of(monthly_means_of(clean_observations_of(_obs(spark, data_dir))))
 
 
 def extreme_years(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sunniest, dullest, wettest and driest year per station."""
     return extreme_years_of(annual_totals_of(clean_observations_of(_obs(spark, data_dir))))
 
 
 def station_decade_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean temperatures per station and decade, and the warming since the first decade."""
     return decade_trends_of(clean_observations_of(_obs(spark, data_dir)))
 
 
 def observation_years(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The distinct years of record per station."""
     return observation_years_of(_obs(spark, data_dir))
 
 
 def sunshine_markers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sunshine values per marker and station."""
     return sunshine_markers_of(_obs(spark, data_dir))
 
 
 def describe_observations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count, mean, deviation, minimum, quartiles and maximum of every climate measure."""
     return describe_measures(_obs(spark, data_dir))
 
 

@@ -303,6 +303,7 @@ def _to_revenue(log_col):
 
 
 def revenue_forecast_of(tx: DataFrame, holidays: DataFrame, horizon: int = HORIZON_DAYS) -> DataFrame:
+    """Observed revenue, fitted values and 90-day forecasts with 95% intervals, in revenue units."""
     daily = daily_revenue_of(tx)
     fc = forecast_series(daily, holidays, (), horizon)
     last = daily.agg(F.max("ds")).scalar()
@@ -323,6 +324,7 @@ def series_daily(tx: DataFrame) -> DataFrame:
 
 def region_category_forecasts_of(tx: DataFrame, holidays: DataFrame, horizon: int = HORIZON_DAYS,
                                  min_days: int = 60) -> DataFrame:
+    """Forecasts for every region and category series; series under ``min_days`` days are flagged."""
     daily = series_daily(tx)
     keys = ["region", "category"]
     fc = forecast_series(daily, holidays, keys, horizon, min_days)
@@ -542,31 +544,38 @@ def _holidays(spark, data_dir):
 
 
 def forecast_horizon_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Observed sale days plus the 90 days after the last one."""
     return horizon_dates_of(daily_revenue_of(_tx(spark, data_dir))).orderBy("ds")
 
 
 def fourier_terms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Seasonal sine and cosine terms for the forecast's days."""
     return fourier_terms_of(horizon_dates_of(daily_revenue_of(_tx(spark, data_dir))))
 
 
 def holiday_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Active holiday effects for the forecast's days."""
     dates = horizon_dates_of(daily_revenue_of(_tx(spark, data_dir)))
     return holiday_indicators_of(dates, _holidays(spark, data_dir))
 
 
 def trend_basis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trend hinge terms for the observed days."""
     return trend_basis_of(daily_revenue_of(_tx(spark, data_dir)))
 
 
 def backtest_folds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Backtest cutoffs, their test days and training-day counts."""
     return backtest_folds_of(daily_revenue_of(_tx(spark, data_dir)))
 
 
 def seasonal_naive_backtest_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-horizon error metrics of the same-weekday naive forecast in the backtest folds."""
     return horizon_metrics(seasonal_naive_backtest(daily_revenue_of(_tx(spark, data_dir))))
 
 
 def forecast_vs_actual(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Actual revenue beside the same-weekday naive forecast, flagging days after the last actual."""
     return forecast_vs_actual_of(daily_revenue_of(_tx(spark, data_dir)))
 
 
@@ -589,6 +598,7 @@ def forecast_backtest(spark: SparkSession, data_dir: str, target_dir: str | None
 
 
 def region_category_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """90-day forecasts for every region and category series at once."""
     return region_category_forecasts_of(_tx(spark, data_dir), _holidays(spark, data_dir))
 
 

@@ -31,6 +31,7 @@ def kept_sales(tx: DataFrame, columns=None) -> DataFrame:
 
 
 def normalized_category(column: str = "category"):
+    """Category text trimmed and lower-cased."""
     return F.lower(F.trim(F.col(column)))
 
 
@@ -43,6 +44,7 @@ def daily_revenue_of(tx: DataFrame, keys=()) -> DataFrame:
 
 
 def category_seasonality_of(tx: DataFrame) -> DataFrame:
+    """Revenue per category and calendar month relative to the category's mean month."""
     kept = kept_sales(tx, ["date", "category", "revenue"])
     monthly = kept.groupBy(normalized_category().alias("category"), F.month("date").alias("month")).agg(
         F.sum("revenue").cast("decimal(28,2)").alias("revenue"))
@@ -52,6 +54,7 @@ def category_seasonality_of(tx: DataFrame) -> DataFrame:
 
 
 def return_rates_of(tx: DataFrame) -> DataFrame:
+    """Lines, returned lines, return rate and units returned per category and region."""
     once = tx.select("transaction_id", "category", "region", "is_returned", "quantity") \
              .dropDuplicates(["transaction_id"])
     returned = F.col("is_returned") == 1
@@ -116,10 +119,12 @@ def daily_revenue_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def category_seasonality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue per category and calendar month relative to the category's mean month."""
     return category_seasonality_of(_tx(spark, data_dir))
 
 
 def return_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of lines returned per category and region."""
     return return_rates_of(_tx(spark, data_dir))
 
 
@@ -133,8 +138,10 @@ def transaction_sample(spark: SparkSession, data_dir: str, n: int = 1000, seed:
 
 
 def approx_daily_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate distinct buyers and exact kept lines per day."""
     return approx_daily_customers_of(_tx(spark, data_dir))
 
 
 def approx_revenue_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of line revenue per category."""
     return approx_revenue_quantiles_of(_tx(spark, data_dir))

@@ -190,6 +190,7 @@ def segment_summary_of(segmented: DataFrame) -> DataFrame:
 
 
 def segment_histograms_of(segmented: DataFrame, bins: int = 30) -> DataFrame:
+    """Thirty equal-width bins of recency, frequency and monetary value per segment."""
     long = segmented.select("segment", F.explode(F.array(*[
         F.struct(F.lit(m).alias("metric"), F.col(m).cast("double").alias("value")) for m in FEATURES
     ])).alias("p")).select("segment", "p.metric", "p.value")
@@ -234,10 +235,12 @@ def label_rfm_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def segment_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers, mean metrics, revenue and revenue share per rule-based segment."""
     return segment_summary_of(_stand_in_segments(spark, data_dir))
 
 
 def segment_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Thirty-bin distributions of the RFM metrics within each rule-based segment."""
     return segment_histograms_of(_stand_in_segments(spark, data_dir))
 
 

@@ -92,6 +92,7 @@ SCHEMAS = {
 
 
 def table_path(data_dir: str, name: str) -> str:
+    """Path of a raw table's Parquet file in a data folder."""
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
