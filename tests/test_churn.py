@@ -30,6 +30,7 @@ CASES = [
     (churn.top_churn_drivers, churn_sql.TOP_CHURN_DRIVERS_SQL, ["feature", "segment"]),
     (churn.pre_churn_usage_signals, churn_sql.PRE_CHURN_USAGE_SIGNALS_SQL, None),
     (churn.support_ticket_summary, churn_sql.SUPPORT_TICKET_SUMMARY_SQL, None),
+    (churn.cohort_revenue_retention, churn_sql.COHORT_REVENUE_RETENTION_SQL, ["cohort_month", "month_number"]),
 ]
 
 

@@ -29,6 +29,7 @@ CASES = [
     (climate.observation_years, climate_sql.OBSERVATION_YEARS_SQL),
     (climate.sunshine_markers, climate_sql.SUNSHINE_MARKERS_SQL),
     (climate.describe_observations, climate_sql.DESCRIBE_OBSERVATIONS_SQL),
+    (climate.station_monthly_anomalies, climate_sql.STATION_MONTHLY_ANOMALIES_SQL),
 ]
 
 

@@ -27,12 +27,12 @@ def _col(c) -> Column:
 def round_div(num, den, scale: int, precision: int = 20) -> Column:
     """``num / den`` rounded half away from zero to ``scale`` places, computed exactly.
 
-    ``num`` may be an integer or decimal column with up to 6 places, ``den`` a
-    positive count. The quotient is an integral division of decimals (SQL
+    ``num`` and ``den`` may be integer or decimal columns with up to 6 places;
+    ``den`` is positive (a count or an amount). The quotient is an integral division of decimals (SQL
     ``div``), so no double rounding occurs. Null when ``den`` is 0 or null.
     """
     n = _col(num).cast("decimal(30,6)")
-    d = _col(den).cast("decimal(20,0)")
+    d = _col(den).cast("decimal(28,6)")
     doubled = F.abs(n) * F.lit(Decimal(2 * 10 ** scale)) + d
     whole = F.call_function("div", doubled, d * F.lit(Decimal(2)))
     signed = F.when(n < 0, -whole).otherwise(whole)

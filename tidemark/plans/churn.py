@@ -250,6 +250,30 @@ def cohort_matrix_of(subs: DataFrame, usage: DataFrame, months: int = 12) -> Dat
                       ).orderBy("cohort_month")
 
 
+def cohort_revenue_retention_of(subs: DataFrame, usage: DataFrame) -> DataFrame:
+    """Share of each join-month cohort's monthly charges held by members with usage in each later month.
+
+    cohort_charges sums the current monthly charges of the cohort's distinct
+    subscribers; retained_charges sums them over members with any usage report
+    in the month; revenue_retention is 100 x retained / cohort charges, rounded
+    half up to 1 place (null when the cohort's charges are not positive).
+    """
+    members = subs.groupBy("customer_id", month_start("join_date").alias("cohort_month")).agg(
+        F.max("monthly_charges").alias("charges"))
+    cells = (cohort_activity(subs, usage)
+             .join(members, ["customer_id", "cohort_month"], "inner")
+             .groupBy("cohort_month", "month_number")
+             .agg(F.sum("charges").alias("retained_charges")))
+    totals = members.groupBy("cohort_month").agg(F.sum("charges").alias("cohort_charges"))
+    rate = F.when(F.col("cohort_charges") > 0,
+                  round_div(F.col("retained_charges") * 100, F.col("cohort_charges"), 1, 5))
+    return (cells.join(totals, "cohort_month", "inner")
+            .select("cohort_month", F.col("cohort_charges").cast("decimal(20,2)").alias("cohort_charges"),
+                    "month_number", F.col("retained_charges").cast("decimal(20,2)").alias("retained_charges"),
+                    rate.alias("revenue_retention"))
+            .orderBy("cohort_month", "month_number"))
+
+
 # --------------------------------------------------------------------------- risk
 
 def _profile_points() -> F.Column:
@@ -429,6 +453,11 @@ def cohort_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return cohort_matrix_of(_subs(spark, data_dir), _usage(spark, data_dir))
 
 
+def cohort_revenue_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of each join-month cohort's monthly charges still active in each later month."""
+    return cohort_revenue_retention_of(_subs(spark, data_dir), _usage(spark, data_dir))
+
+
 def at_risk_customers(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF,
                       target_dir: str | None = None) -> DataFrame:
     """Risk score, tier and rank of every active subscriber, written as the ranked output table."""

@@ -222,3 +222,22 @@ SELECT lower(trim(category)) AS category, count(*)::BIGINT AS tickets,
        avg(satisfaction_score) FILTER (WHERE satisfaction_score BETWEEN 1 AND 5)::DOUBLE AS avg_satisfaction
 FROM support_tickets GROUP BY 1
 """
+
+COHORT_REVENUE_RETENTION_SQL = """
+WITH members AS (SELECT customer_id, CAST(date_trunc('month', join_date) AS DATE) AS cohort_month,
+                        max(monthly_charges) AS charges
+                 FROM subscribers GROUP BY 1, 2),
+active AS (SELECT DISTINCT u.customer_id, m.cohort_month,
+                  CAST(12 * (year(u.event_month) - year(m.cohort_month))
+                       + (month(u.event_month) - month(m.cohort_month)) AS INTEGER) AS month_number
+           FROM usage_events u JOIN members m USING (customer_id)),
+cells AS (SELECT a.cohort_month, a.month_number, sum(m.charges) AS retained
+          FROM active a JOIN members m USING (customer_id, cohort_month) GROUP BY 1, 2),
+totals AS (SELECT cohort_month, sum(charges) AS total FROM members GROUP BY 1)
+SELECT c.cohort_month, CAST(t.total AS DECIMAL(20,2)) AS cohort_charges, c.month_number,
+       CAST(c.retained AS DECIMAL(20,2)) AS retained_charges,
+       CASE WHEN t.total > 0 THEN CAST(CAST((2000 * CAST(c.retained * 100 AS HUGEINT) + CAST(t.total * 100 AS HUGEINT))
+            // (2 * CAST(t.total * 100 AS HUGEINT)) AS DECIMAL(38,0)) * 0.1 AS DECIMAL(5,1)) END AS revenue_retention
+FROM cells c JOIN totals t USING (cohort_month)
+ORDER BY c.cohort_month, c.month_number
+"""

@@ -377,3 +377,22 @@ def climate_station_report(spark: SparkSession, data_dir: str, target_dir: str |
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def monthly_anomalies_of(clean: DataFrame) -> DataFrame:
+    """Each cleaned station-month minus that station's mean for the same calendar month.
+
+    The climatology is a window over (station, calendar month), which holds one
+    row per year of record.
+    """
+    w = Window.partitionBy("station_id", "mm")
+    return clean.select(
+        "station_id", "obs_date", "yyyy", "mm",
+        *[(F.col(c) - F.avg(c).over(w)).alias(name) for c, name in
+          (("tmax_degc", "tmax_anomaly"), ("tmin_degc", "tmin_anomaly"),
+           ("rain_mm", "rain_anomaly"), ("sun_hours", "sun_anomaly"))])
+
+
+def station_monthly_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Temperature, rainfall and sunshine of every station-month against the station's monthly climatology."""
+    return monthly_anomalies_of(clean_observations_of(_obs(spark, data_dir)))

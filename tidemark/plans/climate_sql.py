@@ -192,3 +192,9 @@ SELECT measure, count(v)::BIGINT AS count, avg(v) AS mean, stddev_samp(v) AS std
        quantile_cont(v, 0.25) AS p25, quantile_cont(v, 0.5) AS p50, quantile_cont(v, 0.75) AS p75,
        max(v) AS max
 FROM (SELECT * FROM long WHERE v IS NOT NULL AND NOT isnan(v)) GROUP BY measure"""
+
+STATION_MONTHLY_ANOMALIES_SQL = _FILLED + """
+SELECT station_id, obs_date, yyyy, mm,
+       tmax_degc - avg(tmax_degc) OVER w AS tmax_anomaly, tmin_degc - avg(tmin_degc) OVER w AS tmin_anomaly,
+       rain_mm - avg(rain_mm) OVER w AS rain_anomaly, sun_hours - avg(sun_hours) OVER w AS sun_anomaly
+FROM clean WINDOW w AS (PARTITION BY station_id, mm)"""

@@ -71,12 +71,18 @@ def kmeans_fit(points: DataFrame, k: int = 5, seed: int = 42, starts: int = 10,
 
     vectors = VectorAssembler(inputCols=list(columns), outputCol="features").transform(points)
     vectors = vectors.select("features").checkpoint(eager=True)
-    best = None
-    for s in range(starts):
-        model = KMeans(k=k, seed=seed + s, maxIter=max_iter, tol=tol, featuresCol="features").fit(vectors)
-        cost = model.summary.trainingCost
-        if best is None or cost < best[0]:
-            best = (cost, [list(map(float, c)) for c in model.clusterCenters()])
+
+    def start(offset):
+        model = KMeans(k=k, seed=seed + offset, maxIter=max_iter, tol=tol, featuresCol="features").fit(vectors)
+        return model.summary.trainingCost, offset, [list(map(float, c)) for c in model.clusterCenters()]
+
+    # The starts are independent Spark jobs; running a few at once keeps the
+    # executors busy between the small per-iteration stages.
+    from concurrent.futures import ThreadPoolExecutor
+    with ThreadPoolExecutor(max_workers=min(starts, 8)) as pool:
+        runs = list(pool.map(start, range(starts)))
+    best = min(runs, key=lambda r: (r[0], r[1]))
+    best = (best[0], best[2])
     centers = best[1]
     for _ in range(max_iter):
         index, _ = _nearest(centers, columns)
