@@ -123,7 +123,7 @@ def test_backtest_beats_naive(spark, sf001):
 def test_rolling_metrics_weights_the_last_group_in_part():
     pdf = pd.DataFrame({"horizon": [1, 2, 3], "n": [2, 2, 2], "se": [2.0, 4.0, 6.0], "ae": [2.0, 4.0, 6.0],
                         "ape": [0.0, 0.0, 0.0], "cov": [2.0, 2.0, 2.0]})
-    out = fc._rolling_metrics(pdf, 3)
+    out = fc._rolling_metrics(pdf, window=3)
     assert list(out.horizon) == [2, 3]
     assert abs(out.mse.iloc[0] - (4.0 + 1.0) / 3) < 1e-12 and abs(out.mse.iloc[1] - (6.0 + 2.0) / 3) < 1e-12
 
@@ -135,3 +135,10 @@ def test_region_category_series_flag_short_ones(spark, sf001):
     assert (ok.yhat_lower <= ok.yhat).all() and (ok.yhat <= ok.yhat_upper).all()
     short = out[out.status == "too_short"]
     assert short.ds.isna().all()
+
+
+def test_series_backtest_metrics_cover_long_series(spark, sf001):
+    out = fc.series_backtest_metrics(spark, sf001).toPandas()
+    assert not out.empty and (out.mse >= 0).all() and ((out.coverage >= 0) & (out.coverage <= 1)).all()
+    assert (abs(out.rmse - np.sqrt(out.mse)) < 1e-9).all()
+    assert out.groupby(["region", "category"]).horizon.is_monotonic_increasing.all()

@@ -417,48 +417,73 @@ def backtest_folds_of(daily: DataFrame, initial: int = 730, period: int = 30, ho
                     F.coalesce("train_days", F.lit(0)).cast("bigint").alias("train_days")))
 
 
-def _fold_rows(daily: DataFrame, cutoffs: DataFrame, horizon: int) -> DataFrame:
+def _fold_rows(daily: DataFrame, cutoffs: DataFrame, horizon: int, keys=()) -> DataFrame:
     """Each daily row tagged with every cutoff it trains (ds <= cutoff) or tests (within horizon) for.
 
     The cutoffs of a series are few (one per period of history), so they travel as
-    one array per series and each day picks its folds with a filter on that array.
+    one array per series (joined on the series keys, or a scalar subquery for a
+    single series) and each day picks its folds with a filter on that array.
     """
-    listing = cutoffs.agg(F.collect_list("cutoff").alias("_cutoffs"))
-    rows = daily.withColumn("_cutoffs", listing.select("_cutoffs").scalar())
+    keys = list(keys)
+    listing = cutoffs.groupBy(*keys).agg(F.collect_list("cutoff").alias("_cutoffs"))
+    if keys:
+        rows = daily.join(listing, keys, "inner")
+    else:
+        rows = daily.withColumn("_cutoffs", listing.select("_cutoffs").scalar())
     mine = F.filter("_cutoffs", lambda c: F.col("ds") <= F.date_add(c, horizon))
     return (rows.select("*", F.explode(mine).alias("cutoff")).drop("_cutoffs")
             .withColumn("is_test", F.col("ds") > F.col("cutoff")))
 
 
-def _backtest_group(pdf: pd.DataFrame) -> pd.DataFrame:
-    pdf = pdf.sort_values("ds")
-    train = pdf[~pdf["is_test"]]
-    test = pdf[pdf["is_test"]]
-    if len(train) < 2 or test.empty:
-        return pd.DataFrame(columns=["cutoff", "ds", "y", "yhat", "yhat_lower", "yhat_upper"])
-    model = fit_series(_days(train["ds"]), train["y"].to_numpy(dtype=float), _holiday_lists(train))
-    yhat, lower, upper = model.predict(_days(test["ds"]), _holiday_lists(test))
-    return pd.DataFrame({"cutoff": test["cutoff"].to_numpy(), "ds": test["ds"].to_numpy(),
-                         "y": test["y"].to_numpy(dtype=float), "yhat": yhat, "yhat_lower": lower,
-                         "yhat_upper": upper})
+def _backtest_group_for(keys):
+    columns = list(keys) + ["cutoff", "ds", "y", "yhat", "yhat_lower", "yhat_upper"]
 
+    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values("ds")
+        train = pdf[~pdf["is_test"]]
+        test = pdf[pdf["is_test"]]
+        if len(train) < 2 or test.empty:
+            return pd.DataFrame(columns=columns)
+        model = fit_series(_days(train["ds"]), train["y"].to_numpy(dtype=float), _holiday_lists(train))
+        yhat, lower, upper = model.predict(_days(test["ds"]), _holiday_lists(test))
+        out = pd.DataFrame({"cutoff": test["cutoff"].to_numpy(), "ds": test["ds"].to_numpy(),
+                            "y": test["y"].to_numpy(dtype=float), "yhat": yhat, "yhat_lower": lower,
+                            "yhat_upper": upper})
+        for k in keys:
+            out[k] = pdf[k].iloc[0]
+        return out[columns]
+    return run
 
-def backtest_of(tx: DataFrame, holidays: DataFrame, initial: int = 730, period: int = 30,
-                horizon: int = 30) -> DataFrame:
-    """Refit per cutoff on the days up to it and predict the next ``horizon`` days (log scale).
 
-    Every fold is its own group, so the folds are fitted in parallel, and a fold
-    sees only rows at or before its cutoff when fitting.
+_backtest_group = _backtest_group_for(())
+
+
+def backtest_series(daily: DataFrame, holidays: DataFrame, keys=(), initial: int = 730, period: int = 30,
+                    horizon: int = 30) -> DataFrame:
+    """Refit per series and cutoff on the days up to the cutoff; predict the next ``horizon`` days.
+
+    Every (series, cutoff) fold is its own group, so all folds of all series are
+    fitted in parallel, and a fold sees only its series' rows at or before its
+    cutoff when fitting. Series too short for a cutoff have no rows.
     """
-    daily = daily_revenue_of(tx)
-    cutoffs = backtest_cutoffs(daily, (), initial, period, horizon).select("cutoff")
+    keys = list(keys)
+    cutoffs = backtest_cutoffs(daily, keys, initial, period, horizon).select(*keys, "cutoff")
     windows = holiday_windows(holidays).select(
         "day", F.concat_ws("|", "holiday", F.col("day_offset").cast("string")).alias("feature"))
-    active = (daily.select("ds").join(windows, F.col("ds") == F.col("day"), "inner")
+    active = (daily.select("ds").distinct().join(windows, F.col("ds") == F.col("day"), "inner")
               .groupBy("ds").agg(F.sort_array(F.collect_set("feature")).alias("holidays")))
-    rows = _fold_rows(daily.select("ds", "y").join(active, "ds", "left"), cutoffs, horizon)
-    schema = "cutoff date, ds date, y double, yhat double, yhat_lower double, yhat_upper double"
-    cv = rows.groupBy("cutoff").applyInPandas(_backtest_group, schema)
+    rows = _fold_rows(daily.select(*keys, "ds", "y").join(active, "ds", "left"), cutoffs, horizon, keys)
+    fields = [daily.schema[k] for k in keys] + [
+        T.StructField(name, kind) for name, kind in
+        (("cutoff", T.DateType()), ("ds", T.DateType()), ("y", T.DoubleType()), ("yhat", T.DoubleType()),
+         ("yhat_lower", T.DoubleType()), ("yhat_upper", T.DoubleType()))]
+    return rows.groupBy(*keys, "cutoff").applyInPandas(_backtest_group_for(keys), T.StructType(fields))
+
+
+def backtest_of(tx: DataFrame, holidays: DataFrame, initial: int = 730, period: int = 30,
+                horizon: int = 30) -> DataFrame:
+    """Backtest of the total daily revenue series, with back-transformed actuals and predictions."""
+    cv = backtest_series(daily_revenue_of(tx), holidays, (), initial, period, horizon)
     return cv.select("cutoff", "ds", "y", "yhat", "yhat_lower", "yhat_upper",
                      F.expm1("y").alias("y_exp"), F.expm1("yhat").alias("yhat_exp"))
 
@@ -476,8 +501,12 @@ def seasonal_naive_backtest(daily: DataFrame, initial: int = 730, period: int =
                     (F.col("_naive") * 1.1).alias("yhat_upper")))
 
 
-def _rolling_metrics(pdf: pd.DataFrame, window: int) -> pd.DataFrame:
+def _rolling_metrics(pdf: pd.DataFrame, window: int | None = None, share: float = 0.1) -> pd.DataFrame:
+    """Per-horizon means over ``window`` rows: the horizon's rows, then whole earlier horizons,
+    the last one weighted in part. Horizons without ``window`` rows at or below them are dropped."""
     pdf = pdf.sort_values("horizon").reset_index(drop=True)
+    if window is None:
+        window = max(1, int(math.floor(share * float(pdf["n"].sum()))))
     out = []
     for i in range(len(pdf)):
         taken, sums = 0, np.zeros(4)
@@ -499,25 +528,38 @@ def _rolling_metrics(pdf: pd.DataFrame, window: int) -> pd.DataFrame:
     return pd.DataFrame(out, columns=["horizon", "mse", "rmse", "mae", "mape", "coverage"])
 
 
-def horizon_metrics(cv: DataFrame, rolling_window: float = 0.1) -> DataFrame:
-    """Per-horizon error metrics smoothed over a trailing share of the rows, as in the backtest report.
+def horizon_metrics(cv: DataFrame, rolling_window: float = 0.1, keys=()) -> DataFrame:
+    """Per-horizon error metrics smoothed over a trailing share of each series' rows (log scale).
 
-    Rows are first summed per horizon (one aggregate); the smoothing then runs on
-    that per-horizon table, whose size is the number of horizons.
+    Rows are first summed per series and horizon (one aggregate); the smoothing
+    then runs per series on that table, whose size is the number of horizons.
     """
+    keys = list(keys)
+    grouping = keys or ["_series"]
     cv = cv.withColumn("horizon", F.datediff("ds", "cutoff"))
-    total = cv.count()
-    window = max(1, int(math.floor(rolling_window * total)))
-    per = cv.groupBy("horizon").agg(
+    if not keys:
+        cv = cv.withColumn("_series", F.lit(0))
+    per = cv.groupBy(*grouping, "horizon").agg(
         F.count(F.lit(1)).alias("n"),
         F.sum((F.col("y") - F.col("yhat")) ** 2).alias("se"),
         F.sum(F.abs(F.col("y") - F.col("yhat"))).alias("ae"),
         F.sum(F.try_divide(F.abs(F.col("y") - F.col("yhat")), F.abs(F.col("y")))).alias("ape"),
         F.sum(((F.col("y") >= F.col("yhat_lower")) & (F.col("y") <= F.col("yhat_upper"))).cast("double"))
         .alias("cov"))
-    schema = "horizon int, mse double, rmse double, mae double, mape double, coverage double"
-    return (per.withColumn("_all", F.lit(0)).groupBy("_all")
-            .applyInPandas(lambda pdf: _rolling_metrics(pdf, window), schema).orderBy("horizon"))
+
+    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        out = _rolling_metrics(pdf, share=rolling_window)
+        for k in grouping:
+            out[k] = pdf[k].iloc[0]
+        return out[grouping + ["horizon", "mse", "rmse", "mae", "mape", "coverage"]]
+
+    fields = [per.schema[k] for k in grouping] + [
+        T.StructField("horizon", T.IntegerType())] + [
+        T.StructField(c, T.DoubleType()) for c in ("mse", "rmse", "mae", "mape", "coverage")]
+    out = per.groupBy(*grouping).applyInPandas(run, T.StructType(fields))
+    if not keys:
+        out = out.drop("_series")
+    return out.orderBy(*keys, "horizon")
 
 
 def forecast_vs_actual_of(daily: DataFrame, horizon: int = HORIZON_DAYS) -> DataFrame:
@@ -602,6 +644,13 @@ def region_category_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     return region_category_forecasts_of(_tx(spark, data_dir), _holidays(spark, data_dir))
 
 
+def series_backtest_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-horizon backtest errors of the revenue model for every region and category series at once."""
+    keys = ["region", "category"]
+    cv = backtest_series(series_daily(_tx(spark, data_dir)), _holidays(spark, data_dir), keys)
+    return horizon_metrics(cv, keys=keys)
+
+
 def fit_revenue_models(spark: SparkSession, data_dir: str, target_dir: str | None = None) -> DataFrame:
     """Coefficients of the model fitted to every (region, category) series, stored as a table."""
     models = fit_models(series_daily(_tx(spark, data_dir)), _holidays(spark, data_dir), ["region", "category"])
