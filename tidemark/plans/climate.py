@@ -342,9 +342,10 @@ def null_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def climate_station_report(spark: SparkSession, data_dir: str, target_dir: str | None = None) -> DataFrame:
     """The whole station analysis end to end, as one long table of findings per station.
 
-    Cleans the records once (written to a table so the summaries share it),
-    then stacks the extremes of observations, months and years with each
-    station's record length and correlation of maximum and minimum temperature.
+    Profiles the delivered months (missing values per measure), cleans the
+    records once (written to a table so the summaries share it), then stacks
+    each station's record length, seasonal means, extremes of observations,
+    months and years, and correlations of the temperatures and frost days.
     Columns: station_id, section, item, value, detail.
     """
     target = (target_dir or work_dir(spark, "station-report")).rstrip("/")
@@ -355,7 +356,22 @@ def climate_station_report(spark: SparkSession, data_dir: str, target_dir: str |
     totals = annual_totals_of(clean)
     record = clean.groupBy("station_id").agg(
         F.count(F.lit(1)).alias("n"), F.min("yyyy").alias("a"), F.max("yyyy").alias("b"))
+    delivered = station_months(raw)
+    missing = delivered.groupBy("station_id").agg(
+        *[F.count_if(F.col(m).isNull()).alias(m) for m in MEASURES], F.count(F.lit(1)).alias("_rows"))
+    seasons = season_means_of(clean)
     parts = [
+        missing.select("station_id", F.explode(F.array(*[
+            F.struct(F.lit(m).alias("item"), F.col(m).cast("double").alias("value")) for m in MEASURES
+        ])).alias("p"), "_rows").select(
+            "station_id", F.lit("missing_before_cleaning").alias("section"), "p.item", "p.value",
+            F.format_string("of %d months", "_rows").alias("detail")),
+        seasons.select("station_id", "season", F.explode(F.array(*[
+            F.struct(F.lit(c).alias("item"), F.col(c).alias("value"))
+            for c in ("mean_tmax", "mean_tmin", "mean_rain_mm", "mean_sun_hours", "mean_af_days")
+        ])).alias("p")).select(
+            "station_id", F.lit("season_mean").alias("section"), F.concat_ws(":", "season", "p.item").alias("item"),
+            "p.value", F.lit(None).cast("string").alias("detail")),
         record.select("station_id", F.lit("record").alias("section"), F.lit("months").alias("item"),
                       F.col("n").cast("double").alias("value"),
                       F.format_string("%d-%d", "a", "b").alias("detail")),
