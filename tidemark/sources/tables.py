@@ -126,9 +126,11 @@ def replace_table(spark: SparkSession, df: DataFrame, namespace: str, name: str,
                   partition_by: tuple[str, ...] = ()) -> str:
     """Create the namespace if absent and replace ``namespace.name``, stored at ``location``.
 
-    A rerun replaces the table rather than appending to it.
+    A new namespace is located beside the table, never in a default local
+    warehouse folder. A rerun replaces the table rather than appending to it.
     """
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {namespace}")
+    parent = location.rstrip("/").rsplit("/", 1)[0]
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {namespace} LOCATION '{parent}'")
     writer = df.write.mode("overwrite").format("parquet").option("path", location)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
