@@ -213,13 +213,13 @@ class ObservationBatches:
         spark = batch.sparkSession
         checkpoint_dir(spark)
         rows = batch.dropDuplicates(["station_id", "yyyy", "mm"])
-        stations = [r[0] for r in rows.select("station_id").distinct().collect()]
+        stations = rows.select("station_id").distinct()
         seen = None
         for path in (self.valid, self.quarantine):
             stored = _stored(spark, path)
             if stored is None:
                 continue
-            keys = (stored.filter((F.col("batch_id") < batch_id) & F.col("station_id").isin(stations))
+            keys = (stored.filter(F.col("batch_id") < batch_id).join(stations, "station_id", "left_semi")
                     .select("station_id", "yyyy", "mm"))
             seen = keys if seen is None else seen.unionByName(keys)
         new = rows if seen is None else rows.join(seen, ["station_id", "yyyy", "mm"], "left_anti")
