@@ -67,14 +67,17 @@ class TransactionBatches:
     Under ``target``: ``transactions`` and ``transactions_quarantine`` (rows,
     partitioned by batch), ``daily_parts`` (lines and revenue per day and
     category) and ``customer_parts`` (last date, lines and revenue per
-    customer), both over kept rows (not returned, one per transaction) and
-    merged by :meth:`daily_revenue` and :meth:`customer_activity`.
+    customer), both over kept rows (not returned, one per transaction), and
+    ``daily_revenue``, the stored daily table: after each batch the days it
+    touched are recomputed from all partial sums and their date partitions
+    replaced, so a late row updates its own day and a replay changes nothing.
     """
 
     def __init__(self, target: str):
         base = target.rstrip("/")
         self.clean, self.quarantine = f"{base}/transactions", f"{base}/transactions_quarantine"
         self.daily, self.customers = f"{base}/daily_parts", f"{base}/customer_parts"
+        self.daily_table = f"{base}/daily_revenue"
 
     def _earlier_ids(self, spark, batch_id, load_dates):
         seen = None
@@ -105,6 +108,18 @@ class TransactionBatches:
         _write_batch(kept.groupBy("customer_id").agg(
             F.max("date").alias("last_date"), F.count(F.lit(1)).alias("frequency"),
             F.sum("revenue").alias("monetary")), self.customers, batch_id)
+        self._refresh_days(spark, kept.select("date").distinct())
+
+    def _refresh_days(self, spark: SparkSession, touched: DataFrame) -> None:
+        parts = _stored(spark, self.daily)
+        if parts is None:
+            return
+        days = (parts.join(touched, "date", "left_semi").groupBy("date", "category")
+                .agg(F.sum("lines").cast("bigint").alias("lines"),
+                     F.sum("revenue").cast("decimal(28,2)").alias("revenue"))
+                .checkpoint(eager=True))
+        (days.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("date")
+         .parquet(self.daily_table))
 
     def table(self, spark: SparkSession) -> DataFrame:
         stored = _stored(spark, self.clean)
@@ -113,11 +128,11 @@ class TransactionBatches:
         return stored.select(*TRANSACTION_COLUMNS)
 
     def daily_revenue(self, spark: SparkSession) -> DataFrame:
-        parts = _stored(spark, self.daily)
-        if parts is None:
-            return spark.createDataFrame([], "date date, category string, lines bigint, revenue decimal(28,2)")
-        return parts.groupBy("date", "category").agg(
-            F.sum("lines").cast("bigint").alias("lines"), F.sum("revenue").cast("decimal(28,2)").alias("revenue"))
+        schema = "date date, category string, lines bigint, revenue decimal(28,2)"
+        stored = _stored(spark, self.daily_table)
+        if stored is None:
+            return spark.createDataFrame([], schema)
+        return spark.read.schema(schema).parquet(self.daily_table).select("date", "category", "lines", "revenue")
 
     def customer_activity(self, spark: SparkSession) -> DataFrame:
         parts = _stored(spark, self.customers)
