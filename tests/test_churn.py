@@ -92,3 +92,21 @@ def test_tenure_bands(spark):
     df = spark.createDataFrame([(3,), (4,), (24,), (25,), (-1,)], "m int")
     assert [r[0] for r in df.select(tenure_band("m")).collect()] == [
         "0–3 months", "4–6 months", "13–24 months", "24+ months", "0–3 months"]
+
+
+def test_lookback_cutoff_is_inclusive_without_upper_bound(spark):
+    d = dt.date
+    usage = spark.createDataFrame(
+        [(1, 1, d(2023, 2, 1), 1, False), (2, 1, d(2023, 3, 1), 1, False), (3, 1, d(2023, 6, 1), 1, False)],
+        "event_id long, customer_id long, event_month date, support_tickets int, payment_late boolean")
+    points = churn.usage_risk_points(usage, d(2023, 5, 15)).first()
+    # February falls before the three-month cutoff (2023-02-15); March and June count.
+    assert points.usage_points == 2 * churn.TICKET_POINTS
+
+
+def test_months_between_month_starts(spark):
+    from tidemark.functions.columns import months_between_starts
+    d = dt.date
+    df = spark.createDataFrame([(d(2023, 3, 1), d(2024, 5, 1)), (d(2023, 3, 1), d(2023, 1, 1)),
+                                (d(2023, 2, 1), d(2023, 2, 15))], "a date, b date")
+    assert [r[0] for r in df.select(months_between_starts("a", "b")).collect()] == [14, -2, 0]

@@ -88,3 +88,11 @@ def test_rfm_segmentation_writes_outputs(spark, sf001, scratch):
     assert set(rows["segment"]) <= set(segmentation.SEGMENT_NAMES)
     assert spark.read.parquet(f"{scratch}/silhouette").first().silhouette is not None
     assert spark.read.option("header", True).csv(f"{scratch}/scored_customers").count() == len(rows)
+
+
+def test_standardize_uses_population_deviation(spark):
+    df = spark.createDataFrame([("a", 0, 1, 5.0), ("b", 1, 1, 5.0), ("c", 4, 1, 5.0), ("d", 5, 1, 5.0)],
+                               "customer_id string, recency int, frequency int, monetary double")
+    got = {r.customer_id: r for r in segmentation.standardize(df).collect()}
+    assert abs(got["d"].z_recency - (5 - 2.5) / 2.0615528128088303) < 1e-12
+    assert all(r.z_frequency == 0.0 and r.z_monetary == 0.0 for r in got.values())

@@ -378,12 +378,23 @@ def pre_churn_usage_signals_of(subs: DataFrame, usage: DataFrame, months: int =
                         F.when(F.col("churn"), F.lit("churned")).otherwise(F.lit("active")).alias("churn_group"),
                         F.when(F.col("churn"), before).cast("int").alias("months_before"))
                 .filter(~(F.col("churn_group") == "churned") | F.col("months_before").between(0, months)))
-    return (labelled.groupBy("churn_group", "months_before").agg(
-        F.countDistinct("customer_id").alias("subscribers"),
-        F.avg(F.col("calls_made").cast("double")).alias("avg_calls"),
-        F.avg(F.col("data_gb_used").cast("double")).alias("avg_data_gb"),
-        F.avg(F.col("support_tickets").cast("double")).alias("avg_tickets"),
-        F.avg(F.col("payment_late").cast("double")).alias("late_share"),
+    # Two-level aggregation: per subscriber first (spread over subscribers), then per
+    # group, so the distinct count needs no duplicated rows and averages are sums over counts.
+    per_subscriber = labelled.groupBy("churn_group", "months_before", "customer_id").agg(
+        F.sum("calls_made").alias("_calls"), F.count("calls_made").alias("_n_calls"),
+        F.sum("data_gb_used").alias("_data"), F.count("data_gb_used").alias("_n_data"),
+        F.sum("support_tickets").alias("_tickets"), F.count("support_tickets").alias("_n_tickets"),
+        F.count_if(F.col("payment_late")).alias("_late"), F.count("payment_late").alias("_n_late"))
+
+    def mean(total, count):
+        return F.try_divide(F.sum(total).cast("double"), F.sum(count).cast("double"))
+
+    return (per_subscriber.groupBy("churn_group", "months_before").agg(
+        F.count(F.lit(1)).alias("subscribers"),
+        mean("_calls", "_n_calls").alias("avg_calls"),
+        mean("_data", "_n_data").alias("avg_data_gb"),
+        mean("_tickets", "_n_tickets").alias("avg_tickets"),
+        mean("_late", "_n_late").alias("late_share"),
     ).orderBy("churn_group", F.col("months_before").asc_nulls_first()))
 
 
