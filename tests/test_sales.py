@@ -67,6 +67,9 @@ def test_sample_is_stable_and_exact_size(spark, sf001, odd):
     tx = spark.read.parquet(f"{sf001}/transactions.parquet").repartition(13)
     again = [r.transaction_id for r in sales.sample_transactions(tx).collect()]
     assert len(first) == 1000 and len(set(first)) == 1000 and sorted(first) == sorted(again)
+    rows = {r.transaction_id: tuple(r) for r in sales.transaction_sample(spark, sf001).collect()}
+    source = {r.transaction_id: tuple(r) for r in tx.filter(tx.transaction_id.isin(list(rows))).collect()}
+    assert rows == source
 
 
 def test_approx_daily_customers_within_five_percent(spark, sf001):

@@ -37,7 +37,7 @@ from pyspark.sql import types as T
 
 from tidemark.plans.sales import daily_revenue_of, kept_sales, normalized_category
 from tidemark.session import ship_with_tasks, work_dir
-from tidemark.sources.tables import read_table, write_csv
+from tidemark.sources.tables import read_csv, read_table, write_csv
 
 ship_with_tasks(sys.modules[__name__])
 
@@ -626,7 +626,7 @@ def revenue_forecast(spark: SparkSession, data_dir: str, target_dir: str | None
     fc = revenue_forecast_of(_tx(spark, data_dir), _holidays(spark, data_dir))
     path = (target_dir or work_dir(spark, "revenue-forecast")).rstrip("/") + "/forecast_csv"
     write_csv(fc.coalesce(1), path)
-    return spark.read.schema(fc.schema).option("header", True).csv(path).orderBy("ds")
+    return read_csv(spark, path, fc.schema).orderBy("ds")
 
 
 def forecast_backtest(spark: SparkSession, data_dir: str, target_dir: str | None = None) -> DataFrame:

@@ -111,15 +111,26 @@ def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
     ])
 
 
+# Text form of timestamps in CSV files: ISO 8601 with microseconds and offset, so a round trip is exact.
+CSV_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+
+
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read headered CSV with a declared schema; an empty field is missing."""
-    return (spark.read.schema(schema).option("header", True)
-            .option("mode", "PERMISSIVE").option("dateFormat", "yyyy-MM-dd").csv(path))
+    return (spark.read.schema(schema).option("header", True).option("mode", "PERMISSIVE")
+            .option("dateFormat", "yyyy-MM-dd").option("timestampFormat", CSV_TIMESTAMP_FORMAT)
+            .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
 
 
 def write_csv(df: DataFrame, path: str) -> None:
-    """Write headered CSV, replacing what is at ``path``."""
-    df.write.mode("overwrite").option("header", True).option("dateFormat", "yyyy-MM-dd").csv(path)
+    """Write headered CSV, replacing what is at ``path``.
+
+    Text keeps its surrounding white space and timestamps their microseconds,
+    so reading the file back with :func:`read_csv` gives the same rows.
+    """
+    (df.write.mode("overwrite").option("header", True).option("dateFormat", "yyyy-MM-dd")
+     .option("timestampFormat", CSV_TIMESTAMP_FORMAT)
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
 
 
 def replace_table(spark: SparkSession, df: DataFrame, namespace: str, name: str, location: str,
