@@ -46,6 +46,16 @@ def run_available(stream: DataFrame, handler, checkpoint: str, timeout_s: int =
         raise query.exception()
 
 
+def start_continuous(stream: DataFrame, handler, checkpoint: str, every: str = "1 minute"):
+    """Start a long-running stream that applies a micro-batch ``every`` interval; returns the query.
+
+    The same handlers serve both modes: restarting a stopped query with the same
+    checkpoint resumes after the last committed batch.
+    """
+    return (stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
+            .trigger(processingTime=every).start())
+
+
 def _stored(spark: SparkSession, path: str) -> DataFrame | None:
     try:
         return spark.read.parquet(path)
