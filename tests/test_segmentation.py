@@ -66,6 +66,7 @@ def test_silhouette_estimate_within_tolerance(spark):
     assert exact.exact and not estimate.exact and abs(exact.silhouette - estimate.silhouette) < 0.01
 
 
+
 def test_kmeans_laws(spark, sf001):
     out = segmentation.kmeans_rfm_clusters(spark, sf001, starts=3)
     points = segmentation.standardized_rfm(spark, sf001)
@@ -96,3 +97,17 @@ def test_standardize_uses_population_deviation(spark):
     got = {r.customer_id: r for r in segmentation.standardize(df).collect()}
     assert abs(got["d"].z_recency - (5 - 2.5) / 2.0615528128088303) < 1e-12
     assert all(r.z_frequency == 0.0 and r.z_monetary == 0.0 for r in got.values())
+
+
+def test_silhouette_on_sampled_points_stays_within_tolerance(spark):
+    rng = np.random.default_rng(11)
+    # Made-up clustered points for the test.
+    labels = rng.integers(0, 3, 30000)
+    rows = [(f"p{i}", float(rng.normal(c * 3, 1)), float(rng.normal(0, 1)), 0.0, int(c))
+            for i, c in enumerate(labels)]
+    df = spark.createDataFrame(rows, "customer_id string, z_recency double, z_frequency double, "
+                                     "z_monetary double, cluster int").repartition(8)
+    exact = segmentation.silhouette_score(df, reference_per_cluster=12000).first()
+    sampled = segmentation.silhouette_score(df, reference_per_cluster=2000, max_scored=15000).first()
+    assert exact.exact and not sampled.exact and sampled.customers == 30000
+    assert abs(exact.silhouette - sampled.silhouette) < 0.01

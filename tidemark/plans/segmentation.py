@@ -106,13 +106,15 @@ def assign_clusters(points: DataFrame, centers: list[list[float]], columns=Z_FEA
 
 
 def silhouette_score(points: DataFrame, cluster: str = "cluster", columns=Z_FEATURES,
-                     reference_per_cluster: int = 5000, seed: int = 42) -> DataFrame:
+                     reference_per_cluster: int = 5000, max_scored: int = 200000, seed: int = 42) -> DataFrame:
     """Mean silhouette (Euclidean), exact when every cluster has at most ``reference_per_cluster`` points.
 
     Each cluster contributes all its points, or a Bernoulli sample of about
     ``reference_per_cluster`` of them, to a reference set that is broadcast to
-    the tasks; every point's mean distance to each cluster is computed against
-    that set in NumPy over Arrow batches. A point alone in its cluster scores 0.
+    the tasks; a point's mean distance to each cluster is computed against
+    that set in NumPy over Arrow batches. Above ``max_scored`` points, a seeded
+    Bernoulli sample of about that many points is scored, so the cost does not
+    grow with the customer base. A point alone in its cluster scores 0.
     Returns one row: silhouette, customers, clusters, exact.
     """
     sizes = {r[cluster]: r["n"] for r in points.groupBy(cluster).agg(F.count(F.lit(1)).alias("n")).collect()}
@@ -122,7 +124,8 @@ def silhouette_score(points: DataFrame, cluster: str = "cluster", columns=Z_FEAT
     if len(sizes) < 2:
         return spark.createDataFrame([(None, n_points, len(sizes), True)], schema)
     fractions = {c: min(1.0, reference_per_cluster / n) for c, n in sizes.items()}
-    exact = all(f >= 1.0 for f in fractions.values())
+    scored_fraction = min(1.0, max_scored / n_points)
+    exact = all(f >= 1.0 for f in fractions.values()) and scored_fraction >= 1.0
     refs = points.sampleBy(cluster, fractions, seed) if not exact else points
     ref_rows = refs.select("customer_id", cluster, *columns).collect()
     labels = sorted(sizes)
@@ -159,9 +162,11 @@ def silhouette_score(points: DataFrame, cluster: str = "cluster", columns=Z_FEAT
                 out.append(s)
             yield pd.DataFrame({"s": np.concatenate(out) if out else np.zeros(0)})
 
-    total = (points.select("customer_id", cluster, *columns)
-             .mapInPandas(score, "s double").agg(F.sum("s")).first()[0])
-    return spark.createDataFrame([(total / n_points, n_points, len(sizes), exact)], schema)
+    scored = points.select("customer_id", cluster, *columns)
+    if scored_fraction < 1.0:
+        scored = scored.sample(fraction=scored_fraction, seed=seed)
+    total, count = scored.mapInPandas(score, "s double").agg(F.sum("s"), F.count(F.lit(1))).first()
+    return spark.createDataFrame([(total / count if count else None, n_points, len(sizes), exact)], schema)
 
 
 def stand_in_clusters(scores: DataFrame) -> DataFrame:
