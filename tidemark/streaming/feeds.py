@@ -8,8 +8,9 @@ restart therefore rewrites exactly what it wrote before: progress lives in the
 checkpoint, and a restart neither loses nor repeats rows.
 
 Copies of a sales line are exact copies, including ``loaded_at``, so the
-lookup for earlier copies is limited to stored rows of the same load days; it
-reads a few days of ids per batch rather than the whole table.
+lookup for earlier copies is limited to stored rows of the same load days.
+Stored rows are laid out by batch and then load day, so the lookup prunes
+directories and reads a few days of ids per batch rather than the whole table.
 """
 
 from __future__ import annotations
@@ -65,8 +66,11 @@ def _stored(spark: SparkSession, path: str) -> DataFrame | None:
         raise
 
 
-def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
-    df.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
+def _write_batch(df: DataFrame, path: str, batch_id: int, partition_by: str | None = None) -> None:
+    writer = df.write.mode("overwrite")
+    if partition_by:
+        writer = writer.partitionBy(partition_by)
+    writer.parquet(f"{path}/batch_id={batch_id}")
 
 
 # --------------------------------------------------------------------------- sales feed
@@ -110,8 +114,8 @@ class TransactionBatches:
         new = rows if seen is None else rows.join(seen, "transaction_id", "left_anti")
         new = new.checkpoint(eager=True)
         good, bad = clean_transactions(new.drop("load_date"))
-        _write_batch(good.withColumn("load_date", F.to_date("loaded_at")), self.clean, batch_id)
-        _write_batch(bad.withColumn("load_date", F.to_date("loaded_at")), self.quarantine, batch_id)
+        _write_batch(good.withColumn("load_date", F.to_date("loaded_at")), self.clean, batch_id, "load_date")
+        _write_batch(bad.withColumn("load_date", F.to_date("loaded_at")), self.quarantine, batch_id, "load_date")
         kept = new.filter(F.col("is_returned") == 0)
         _write_batch(kept.groupBy("date", normalized_category().alias("category")).agg(
             F.count(F.lit(1)).alias("lines"), F.sum("revenue").alias("revenue")), self.daily, batch_id)
