@@ -9,8 +9,9 @@ checkpoint, and a restart neither loses nor repeats rows.
 
 Copies of a sales line are exact copies, including ``loaded_at``, so the
 lookup for earlier copies is limited to stored rows of the same load days.
-Stored rows are laid out by batch and then load day, so the lookup prunes
-directories and reads a few days of ids per batch rather than the whole table.
+Batches arrive in load order and each batch's files are sorted by load day, so
+Parquet statistics skip the files of other days: a batch reads a few days of
+ids rather than the whole table.
 """
 
 from __future__ import annotations
@@ -82,9 +83,10 @@ class TransactionBatches:
     partitioned by batch), ``daily_parts`` (lines and revenue per day and
     category) and ``customer_parts`` (last date, lines and revenue per
     customer), both over kept rows (not returned, one per transaction), and
-    ``daily_revenue``, the stored daily table: after each batch the days it
-    touched are recomputed from all partial sums and their date partitions
-    replaced, so a late row updates its own day and a replay changes nothing.
+    ``daily_revenue``, the stored daily table (partitioned by month): after each
+    batch the months it touched are recomputed from all partial sums and their
+    partitions replaced, so a late row updates its own day and a replay changes
+    nothing.
     """
 
     def __init__(self, target: str):
@@ -114,8 +116,10 @@ class TransactionBatches:
         new = rows if seen is None else rows.join(seen, "transaction_id", "left_anti")
         new = new.checkpoint(eager=True)
         good, bad = clean_transactions(new.drop("load_date"))
-        _write_batch(good.withColumn("load_date", F.to_date("loaded_at")), self.clean, batch_id, "load_date")
-        _write_batch(bad.withColumn("load_date", F.to_date("loaded_at")), self.quarantine, batch_id, "load_date")
+        _write_batch(good.withColumn("load_date", F.to_date("loaded_at")).sortWithinPartitions("load_date"),
+                     self.clean, batch_id)
+        _write_batch(bad.withColumn("load_date", F.to_date("loaded_at")).sortWithinPartitions("load_date"),
+                     self.quarantine, batch_id)
         kept = new.filter(F.col("is_returned") == 0)
         _write_batch(kept.groupBy("date", normalized_category().alias("category")).agg(
             F.count(F.lit(1)).alias("lines"), F.sum("revenue").alias("revenue")), self.daily, batch_id)
@@ -125,15 +129,18 @@ class TransactionBatches:
         self._refresh_days(spark, kept.select("date").distinct())
 
     def _refresh_days(self, spark: SparkSession, touched: DataFrame) -> None:
+        """Recompute the months a batch touched from all partial sums; replace those month partitions."""
         parts = _stored(spark, self.daily)
         if parts is None:
             return
-        days = (parts.join(touched, "date", "left_semi").groupBy("date", "category")
+        months = touched.select(month_start("date").alias("month")).distinct()
+        days = (parts.withColumn("month", month_start("date")).join(months, "month", "left_semi")
+                .groupBy("month", "date", "category")
                 .agg(F.sum("lines").cast("bigint").alias("lines"),
                      F.sum("revenue").cast("decimal(28,2)").alias("revenue"))
                 .checkpoint(eager=True))
-        (days.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("date")
-         .parquet(self.daily_table))
+        (days.repartition("month").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("month").parquet(self.daily_table))
 
     def table(self, spark: SparkSession) -> DataFrame:
         stored = _stored(spark, self.clean)
@@ -142,10 +149,10 @@ class TransactionBatches:
         return stored.select(*TRANSACTION_COLUMNS)
 
     def daily_revenue(self, spark: SparkSession) -> DataFrame:
-        schema = "date date, category string, lines bigint, revenue decimal(28,2)"
+        schema = "date date, category string, lines bigint, revenue decimal(28,2), month date"
         stored = _stored(spark, self.daily_table)
         if stored is None:
-            return spark.createDataFrame([], schema)
+            return spark.createDataFrame([], schema).drop("month")
         return spark.read.schema(schema).parquet(self.daily_table).select("date", "category", "lines", "revenue")
 
     def customer_activity(self, spark: SparkSession) -> DataFrame:
