@@ -19,7 +19,6 @@ def spark():
     session = build_session("local[8]", "tidemark-tests", 8)
     if not session.sparkContext.getCheckpointDir() and not session.conf.get("spark.checkpoint.dir", None):
         folder = tempfile.mkdtemp(prefix="tidemark-test-checkpoints-")
-        session.conf.set("spark.checkpoint.dir", folder)
         session.sparkContext.setCheckpointDir(folder)
     yield session
     session.stop()
