@@ -14,6 +14,7 @@ CASES = [
     (segmentation.segment_summary, sales_sql.SEGMENT_SUMMARY_SQL),
     (segmentation.standardized_rfm, sales_sql.STANDARDIZED_RFM_SQL),
     (segmentation.segment_histograms, sales_sql.SEGMENT_HISTOGRAMS_SQL),
+    (segmentation.segment_transitions, sales_sql.SEGMENT_TRANSITIONS_SQL),
 ]
 
 

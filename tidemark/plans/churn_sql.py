@@ -207,7 +207,8 @@ lab AS (
   WHERE NOT s.churn OR s.churn_date IS NOT NULL)
 SELECT churn_group, months_before, count(DISTINCT customer_id)::BIGINT AS subscribers,
        avg(calls_made)::DOUBLE AS avg_calls, avg(data_gb_used::DOUBLE) AS avg_data_gb,
-       avg(support_tickets)::DOUBLE AS avg_tickets, avg(CASE WHEN payment_late THEN 1.0 ELSE 0.0 END)::DOUBLE AS late_share
+       avg(support_tickets)::DOUBLE AS avg_tickets,
+       avg(CASE WHEN payment_late THEN 1.0 ELSE 0.0 END)::DOUBLE AS late_share
 FROM lab WHERE churn_group = 'active' OR months_before BETWEEN 0 AND 12
 GROUP BY 1, 2
 """

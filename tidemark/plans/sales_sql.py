@@ -9,26 +9,33 @@ kept AS (SELECT DISTINCT ON (transaction_id) * FROM transactions WHERE is_return
 """
 
 
-def _metrics(keys: str = "", source: str = "kept") -> str:
+def _metrics(keys: str = "", source: str = "kept", snapshot: str | None = None, prefix: str = "") -> str:
+    """CTEs ``{prefix}per``, ``{prefix}metrics``, ``{prefix}ranked`` and ``{prefix}scored`` over ``source``.
+
+    ``snapshot`` is the snapshot date expression; by default the latest date
+    of the group plus one day.
+    """
     part = f"PARTITION BY {keys}" if keys else ""
     key_sel = f"{keys}, " if keys else ""
+    snap = snapshot or f"(max(last_date) OVER ({part}) + 1)"
     return f"""
-per AS (SELECT {key_sel}customer_id, max(date) AS last_date, count(*)::BIGINT AS frequency,
+{prefix}per AS (SELECT {key_sel}customer_id, max(date) AS last_date, count(*)::BIGINT AS frequency,
                CAST(coalesce(sum(revenue), 0) AS DECIMAL(28,2)) AS monetary
         FROM {source} GROUP BY {key_sel}customer_id),
-metrics AS (SELECT {key_sel}customer_id,
-                   CAST((max(last_date) OVER ({part}) + 1) - last_date AS INTEGER) AS recency,
-                   frequency, monetary FROM per),
-ranked AS (SELECT *, count(*) OVER ({part}) AS n,
+{prefix}metrics AS (SELECT {key_sel}customer_id,
+                   CAST({snap} - last_date AS INTEGER) AS recency,
+                   frequency, monetary FROM {prefix}per),
+{prefix}ranked AS (SELECT *, count(*) OVER ({part}) AS n,
                   rank() OVER ({part} ORDER BY recency) AS rr,
                   rank() OVER ({part} ORDER BY monetary) AS rm,
                   row_number() OVER ({part} ORDER BY frequency, customer_id) AS rf
-           FROM metrics),
-scored AS (SELECT {key_sel}customer_id, recency, frequency, monetary,
-                  CAST(6 - CASE WHEN n = 1 THEN 1 ELSE greatest(1, ceil(5 * (rr - 1) / (n - 1))) END AS INTEGER) AS r_score,
+           FROM {prefix}metrics),
+{prefix}scored AS (SELECT {key_sel}customer_id, recency, frequency, monetary,
+                  CAST(6 - CASE WHEN n = 1 THEN 1 ELSE greatest(1, ceil(5 * (rr - 1) / (n - 1))) END AS INTEGER)
+                      AS r_score,
                   CAST(CASE WHEN n = 1 THEN 1 ELSE greatest(1, ceil(5 * (rf - 1) / (n - 1))) END AS INTEGER) AS f_score,
                   CAST(CASE WHEN n = 1 THEN 1 ELSE greatest(1, ceil(5 * (rm - 1) / (n - 1))) END AS INTEGER) AS m_score
-           FROM ranked)
+           FROM {prefix}ranked)
 """
 
 
@@ -124,3 +131,26 @@ SELECT g.segment, g.metric, g.bin, g.lo + (g.bin - 1) * (g.hi - g.lo) / 30 AS lo
        CASE WHEN g.bin = 30 THEN g.hi ELSE g.lo + g.bin * (g.hi - g.lo) / 30 END AS upper,
        coalesce(c.c, 0)::BIGINT AS customers
 FROM grid g LEFT JOIN cnt c USING (segment, metric, bin)"""
+
+
+def _segments(source: str, snapshot: str, prefix: str) -> str:
+    """CTEs ending in ``{prefix}seg``: the rule-based segment of every customer scored on ``source``."""
+    return _metrics("", source, snapshot, prefix) + f""",
+{prefix}tot AS (SELECT customer_id, r_score + f_score + m_score AS rfm_total FROM {prefix}scored),
+{prefix}stand AS (SELECT *, CAST(floor((rfm_total - 3) * 5 / 13) AS INTEGER) AS c0 FROM {prefix}tot),
+{prefix}ren AS (SELECT c0, CAST(row_number() OVER (ORDER BY avg(rfm_total) DESC, c0) - 1 AS INTEGER) AS cl
+                FROM {prefix}stand GROUP BY c0),
+{prefix}seg AS (SELECT s.customer_id,
+                       ['Champions', 'Loyal Customers', 'At-Risk', 'Lost', 'New Customers'][r.cl + 1] AS segment
+                FROM {prefix}stand s JOIN {prefix}ren r USING (c0))"""
+
+
+SEGMENT_TRANSITIONS_SQL = ("WITH " + _KEPT + """,
+bounds AS (SELECT max(date) + 1 AS latest FROM kept),
+marks AS (SELECT latest, CAST(latest - INTERVAL 3 MONTH AS DATE) AS earlier FROM bounds),
+kept_before AS (SELECT k.* FROM kept k, marks WHERE k.date < marks.earlier),""" + _segments(
+    "kept", "(SELECT latest FROM marks)", "now_") + "," + _segments(
+    "kept_before", "(SELECT earlier FROM marks)", "old_") + """
+SELECT o.segment AS from_segment, n.segment AS to_segment, count(*)::BIGINT AS customers
+FROM now_seg n LEFT JOIN old_seg o USING (customer_id)
+GROUP BY 1, 2""")

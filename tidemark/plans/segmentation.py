@@ -274,3 +274,43 @@ def rfm_segmentation(spark: SparkSession, data_dir: str, target_dir: str | None
     segment_summary_of(segmented).write.mode("overwrite").parquet(f"{target}/segment_summary")
     silhouette_score(clusters).write.mode("overwrite").parquet(f"{target}/silhouette")
     return segmented
+
+
+def segment_transitions_of(tx: DataFrame, months_back: int = 3) -> DataFrame:
+    """Customers moving between rule-based RFM segments from an earlier snapshot to the latest one.
+
+    The latest snapshot is the day after the last kept sale; the earlier one is
+    ``months_back`` months before it, scored on the sales before that day only.
+    Customers with no purchase before the earlier snapshot come from a null
+    segment. Each snapshot is scored with the exact distributed quintile scores.
+    """
+    from tidemark.plans.sales import kept_sales
+
+    last = kept_sales(tx, ["date"]).agg(F.max("date")).first()[0]
+    if last is None:
+        return tx.sparkSession.createDataFrame([], "from_segment string, to_segment string, customers bigint")
+    import datetime as _dt
+    latest = last + _dt.timedelta(days=1)
+    month = latest.month - 1 - months_back
+    earlier = latest.replace(year=latest.year + month // 12, month=month % 12 + 1, day=1)
+    earlier = earlier.replace(day=min(latest.day, _month_days(earlier)))
+
+    def segments(rows, snapshot):
+        scored = rfm_scores_of(rfm_metrics_of(rows, snapshot))
+        return label_clusters(stand_in_clusters(scored)).select("customer_id", "segment")
+
+    before = segments(tx.filter(F.col("date") < F.lit(earlier)), earlier).withColumnRenamed("segment", "from_segment")
+    now = segments(tx, latest).withColumnRenamed("segment", "to_segment")
+    return (now.join(before, "customer_id", "left").groupBy("from_segment", "to_segment")
+            .agg(F.count(F.lit(1)).alias("customers"))
+            .orderBy(F.col("from_segment").asc_nulls_first(), "to_segment"))
+
+
+def _month_days(day) -> int:
+    import calendar
+    return calendar.monthrange(day.year, day.month)[1]
+
+
+def segment_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers per (segment three months ago, segment now), including new customers."""
+    return segment_transitions_of(read_table(spark, data_dir, "transactions"))
