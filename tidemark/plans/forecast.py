@@ -256,12 +256,14 @@ def _day_rows(daily: DataFrame, holidays: DataFrame, keys, horizon: int) -> Data
     active = (dates.select("ds").distinct()
               .join(windows, F.col("ds") == F.col("day"), "inner")
               .groupBy("ds").agg(F.sort_array(F.collect_set("feature")).alias("holidays")))
-    return (dates.join(daily.select(*keys, "ds", "y"), list(keys) + ["ds"], "left")
+    carried = [c for c in ("y", "revenue") if c in daily.columns]
+    return (dates.join(daily.select(*keys, "ds", *carried), list(keys) + ["ds"], "left")
             .join(active, "ds", "left"))
 
 
-FORECAST_FIELDS = [T.StructField("ds", T.DateType()), T.StructField("yhat_log", T.DoubleType()),
-                   T.StructField("lower_log", T.DoubleType()), T.StructField("upper_log", T.DoubleType()),
+FORECAST_FIELDS = [T.StructField("ds", T.DateType()), T.StructField("revenue", T.DecimalType(28, 2)),
+                   T.StructField("yhat_log", T.DoubleType()), T.StructField("lower_log", T.DoubleType()),
+                   T.StructField("upper_log", T.DoubleType()), T.StructField("is_future", T.BooleanType()),
                    T.StructField("status", T.StringType())]
 
 
@@ -271,13 +273,14 @@ def _forecast_group(keys, min_days):
         observed = pdf[~pdf["is_future"]]
         key_values = {k: pdf[k].iloc[0] for k in keys}
         if len(observed) < min_days:
-            out = pd.DataFrame([{**key_values, "ds": None, "yhat_log": None, "lower_log": None,
-                                 "upper_log": None, "status": "too_short"}])
+            out = pd.DataFrame([{**key_values, "ds": None, "revenue": None, "yhat_log": None, "lower_log": None,
+                                 "upper_log": None, "is_future": None, "status": "too_short"}])
             return out
         model = fit_series(_days(observed["ds"]), observed["y"].to_numpy(dtype=float), _holiday_lists(observed))
         yhat, lower, upper = model.predict(_days(pdf["ds"]), _holiday_lists(pdf))
-        out = pd.DataFrame({"ds": pdf["ds"].to_numpy(), "yhat_log": yhat, "lower_log": lower,
-                            "upper_log": upper, "status": "ok"})
+        out = pd.DataFrame({"ds": pdf["ds"].to_numpy(), "revenue": pdf["revenue"].to_numpy(), "yhat_log": yhat,
+                            "lower_log": lower, "upper_log": upper, "is_future": pdf["is_future"].to_numpy(),
+                            "status": "ok"})
         for k, v in key_values.items():
             out.insert(0, k, v)
         return out
@@ -293,7 +296,7 @@ def forecast_series(daily: DataFrame, holidays: DataFrame, keys=(), horizon: int
     if not keys:
         rows = rows.withColumn("_series", F.lit(0))
     schema = T.StructType([rows.schema[k] for k in grouping] + FORECAST_FIELDS)
-    out = (rows.select(*grouping, "ds", "y", "is_future", "holidays")
+    out = (rows.select(*grouping, "ds", "y", "revenue", "is_future", "holidays")
            .groupBy(*grouping).applyInPandas(_forecast_group(grouping, min_days), schema))
     return out.drop("_series") if not keys else out
 
@@ -304,13 +307,10 @@ def _to_revenue(log_col):
 
 def revenue_forecast_of(tx: DataFrame, holidays: DataFrame, horizon: int = HORIZON_DAYS) -> DataFrame:
     """Observed revenue, fitted values and 90-day forecasts with 95% intervals, in revenue units."""
-    daily = daily_revenue_of(tx)
-    fc = forecast_series(daily, holidays, (), horizon)
-    last = daily.agg(F.max("ds")).scalar()
-    return (fc.join(daily.select("ds", "revenue"), "ds", "left")
-            .select("ds", "revenue", _to_revenue("yhat_log").alias("yhat"),
-                    _to_revenue("lower_log").alias("yhat_lower"), _to_revenue("upper_log").alias("yhat_upper"),
-                    (F.col("ds") > last).alias("is_future"))
+    fc = forecast_series(daily_revenue_of(tx), holidays, (), horizon)
+    return (fc.select("ds", "revenue", _to_revenue("yhat_log").alias("yhat"),
+                      _to_revenue("lower_log").alias("yhat_lower"), _to_revenue("upper_log").alias("yhat_upper"),
+                      "is_future")
             .orderBy("ds"))
 
 
@@ -325,16 +325,11 @@ def series_daily(tx: DataFrame) -> DataFrame:
 def region_category_forecasts_of(tx: DataFrame, holidays: DataFrame, horizon: int = HORIZON_DAYS,
                                  min_days: int = 60) -> DataFrame:
     """Forecasts for every region and category series; series under ``min_days`` days are flagged."""
-    daily = series_daily(tx)
     keys = ["region", "category"]
-    fc = forecast_series(daily, holidays, keys, horizon, min_days)
-    last = daily.groupBy(*keys).agg(F.max("ds").alias("_last"))
-    return (fc.join(daily.select(*keys, "ds", "revenue"), keys + ["ds"], "left")
-            .join(last, keys, "left")
-            .select(*keys, "ds", "revenue", _to_revenue("yhat_log").alias("yhat"),
-                    _to_revenue("lower_log").alias("yhat_lower"), _to_revenue("upper_log").alias("yhat_upper"),
-                    F.when(F.col("ds").isNotNull(), F.col("ds") > F.col("_last")).alias("is_future"),
-                    "status"))
+    fc = forecast_series(series_daily(tx), holidays, keys, horizon, min_days)
+    return fc.select(*keys, "ds", "revenue", _to_revenue("yhat_log").alias("yhat"),
+                     _to_revenue("lower_log").alias("yhat_lower"), _to_revenue("upper_log").alias("yhat_upper"),
+                     "is_future", "status")
 
 
 MODEL_FIELDS = [T.StructField("status", T.StringType()), T.StructField("days", T.LongType()),
