@@ -85,14 +85,14 @@ def test_fit_recovers_planted_series():
 def test_fold_ignores_rows_after_cutoff():
     days = pd.date_range("2021-01-01", periods=400, freq="D")
     rng = np.random.default_rng(1)
-    pdf = pd.DataFrame({"ds": days.date, "y": 8 + rng.normal(0, 0.1, 400), "holidays": [None] * 400,
-                        "cutoff": dt.date(2021, 12, 1)})
+    pdf = pd.DataFrame({"ds": days.date, "y": 8 + rng.normal(0, 0.1, 400), "cutoff": dt.date(2021, 12, 1)})
     pdf["is_test"] = pdf["ds"] > pdf["cutoff"]
     pdf = pdf[pdf["ds"] <= dt.date(2021, 12, 31)]
-    first = fc._backtest_group(pdf.copy())
+    group = fc._backtest_group_for((), {})
+    first = group(pdf.copy())
     changed = pdf.copy()
     changed.loc[changed["is_test"], "y"] = 99.0
-    second = fc._backtest_group(changed)
+    second = group(changed)
     assert np.allclose(first.yhat, second.yhat) and np.allclose(first.yhat_upper, second.yhat_upper)
 
 

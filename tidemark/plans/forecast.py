@@ -241,24 +241,31 @@ def _days(series: pd.Series) -> np.ndarray:
     return (pd.to_datetime(series) - pd.Timestamp(EPOCH)).dt.days.to_numpy(dtype=float)
 
 
-def _holiday_lists(pdf: pd.DataFrame):
-    return [list(x) if x is not None and not (isinstance(x, float) and math.isnan(x)) else None
-            for x in pdf["holidays"]]
+# --------------------------------------------------------------------------- grouped jobs
 
+# Largest holiday calendar (days x features) passed to the fitting tasks.
+MAX_CALENDAR_ENTRIES = 1_000_000
 
-# --------------------------------------------------------------------------- grouped jobs
 
-def _day_rows(daily: DataFrame, holidays: DataFrame, keys, horizon: int) -> DataFrame:
-    """Series days (observed and future) with y and the active holiday features of each day."""
-    dates = horizon_dates_of(daily, keys, horizon)
-    windows = holiday_windows(holidays).select(
-        "day", F.concat_ws("|", "holiday", F.col("day_offset").cast("string")).alias("feature"))
-    active = (dates.select("ds").distinct()
-              .join(windows, F.col("ds") == F.col("day"), "inner")
-              .groupBy("ds").agg(F.sort_array(F.collect_set("feature")).alias("holidays")))
-    carried = [c for c in ("y", "revenue") if c in daily.columns]
-    return (dates.join(daily.select(*keys, "ds", *carried), list(keys) + ["ds"], "left")
-            .join(active, "ds", "left"))
+def holiday_calendar(holidays: DataFrame) -> dict:
+    """{day: sorted 'holiday|offset' features active that day}, for the fitting tasks.
+
+    The calendar is a small dimension table (one row per holiday and year, each
+    with a window of a few days); its expanded size is checked before it is
+    collected, and larger calendars are refused rather than sent to every task.
+    """
+    windows = holiday_windows(holidays)
+    entries = windows.count()
+    if entries > MAX_CALENDAR_ENTRIES:
+        raise ValueError(f"holiday calendar has {entries} day entries; at most {MAX_CALENDAR_ENTRIES} are supported")
+    calendar = {}
+    for row in windows.collect():
+        calendar.setdefault(row["day"], []).append(f"{row['holiday']}|{row['day_offset']}")
+    return {day: sorted(features) for day, features in calendar.items()}
+
+
+def _active(days, calendar) -> list:
+    return [calendar.get(d) for d in pd.to_datetime(pd.Series(days)).dt.date]
 
 
 FORECAST_FIELDS = [T.StructField("ds", T.DateType()), T.StructField("revenue", T.DecimalType(28, 2)),
@@ -267,37 +274,43 @@ FORECAST_FIELDS = [T.StructField("ds", T.DateType()), T.StructField("revenue", T
                    T.StructField("status", T.StringType())]
 
 
-def _forecast_group(keys, min_days):
+def _forecast_group(keys, min_days, horizon, calendar):
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("ds")
-        observed = pdf[~pdf["is_future"]]
-        key_values = {k: pdf[k].iloc[0] for k in keys}
+        observed = pdf.sort_values("ds")
+        key_values = {k: observed[k].iloc[0] for k in keys}
         if len(observed) < min_days:
-            out = pd.DataFrame([{**key_values, "ds": None, "revenue": None, "yhat_log": None, "lower_log": None,
-                                 "upper_log": None, "is_future": None, "status": "too_short"}])
-            return out
-        model = fit_series(_days(observed["ds"]), observed["y"].to_numpy(dtype=float), _holiday_lists(observed))
-        yhat, lower, upper = model.predict(_days(pdf["ds"]), _holiday_lists(pdf))
-        out = pd.DataFrame({"ds": pdf["ds"].to_numpy(), "revenue": pdf["revenue"].to_numpy(), "yhat_log": yhat,
-                            "lower_log": lower, "upper_log": upper, "is_future": pdf["is_future"].to_numpy(),
-                            "status": "ok"})
+            return pd.DataFrame([{**key_values, "ds": None, "revenue": None, "yhat_log": None, "lower_log": None,
+                                  "upper_log": None, "is_future": None, "status": "too_short"}])
+        model = fit_series(_days(observed["ds"]), observed["y"].to_numpy(dtype=float),
+                           _active(observed["ds"], calendar))
+        last = pd.Timestamp(observed["ds"].iloc[-1])
+        future = pd.date_range(last + pd.Timedelta(days=1), periods=horizon, freq="D").date
+        days = list(observed["ds"]) + list(future)
+        yhat, lower, upper = model.predict(_days(pd.Series(days)), _active(days, calendar))
+        out = pd.DataFrame({"ds": days,
+                            "revenue": list(observed["revenue"]) + [None] * len(future),
+                            "yhat_log": yhat, "lower_log": lower, "upper_log": upper,
+                            "is_future": [False] * len(observed) + [True] * len(future), "status": "ok"})
         for k, v in key_values.items():
-            out.insert(0, k, v)
+            out[k] = v
         return out
     return run
 
 
 def forecast_series(daily: DataFrame, holidays: DataFrame, keys=(), horizon: int = HORIZON_DAYS,
                     min_days: int = 2) -> DataFrame:
-    """Fitted values and forecasts (log scale) for every series, one fit per series in parallel."""
+    """Fitted values and forecasts (log scale) for every series, one fit per series in parallel.
+
+    Each group holds a series' observed days; the group builds its own future
+    days and reads holiday features from the size-checked calendar, so the only
+    shuffle is the one that gathers each series.
+    """
     keys = list(keys)
     grouping = keys or ["_series"]
-    rows = _day_rows(daily, holidays, keys, horizon)
-    if not keys:
-        rows = rows.withColumn("_series", F.lit(0))
+    rows = daily if keys else daily.withColumn("_series", F.lit(0))
     schema = T.StructType([rows.schema[k] for k in grouping] + FORECAST_FIELDS)
-    out = (rows.select(*grouping, "ds", "y", "revenue", "is_future", "holidays")
-           .groupBy(*grouping).applyInPandas(_forecast_group(grouping, min_days), schema))
+    run = _forecast_group(grouping, min_days, horizon, holiday_calendar(holidays))
+    out = rows.select(*grouping, "ds", "y", "revenue").groupBy(*grouping).applyInPandas(run, schema)
     return out.drop("_series") if not keys else out
 
 
@@ -342,16 +355,16 @@ MODEL_FIELDS = [T.StructField("status", T.StringType()), T.StructField("days", T
                 T.StructField("betas", T.ArrayType(T.DoubleType()))]
 
 
-def _model_group(keys, min_days):
+def _model_group(keys, min_days, calendar):
     seasonal = [f"{name}_{fn}{k}" for name, _, order in SEASONALITIES for k in range(1, order + 1)
                 for fn in ("sin", "cos")]
 
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf[~pdf["is_future"]].sort_values("ds")
+        pdf = pdf.sort_values("ds")
         key_values = {k: pdf[k].iloc[0] for k in keys}
         if len(pdf) < min_days:
             return pd.DataFrame([{**key_values, "status": "too_short", "days": len(pdf)}])
-        model = fit_series(_days(pdf["ds"]), pdf["y"].to_numpy(dtype=float), _holiday_lists(pdf))
+        model = fit_series(_days(pdf["ds"]), pdf["y"].to_numpy(dtype=float), _active(pdf["ds"], calendar))
         return pd.DataFrame([{**key_values, "status": "ok", "days": len(pdf),
                               "first_ds": pdf["ds"].iloc[0], "last_ds": pdf["ds"].iloc[-1],
                               "y_scale": model.y_scale, "sigma": model.sigma, "k": model.k, "m": model.m,
@@ -362,10 +375,9 @@ def _model_group(keys, min_days):
 
 def fit_models(daily: DataFrame, holidays: DataFrame, keys, min_days: int = 60) -> DataFrame:
     """One row of fitted coefficients per series (status 'too_short' below ``min_days`` days)."""
-    rows = _day_rows(daily, holidays, keys, 0)
-    schema = T.StructType([rows.schema[k] for k in keys] + MODEL_FIELDS)
-    return (rows.select(*keys, "ds", "y", "is_future", "holidays")
-            .groupBy(*keys).applyInPandas(_model_group(keys, min_days), schema))
+    schema = T.StructType([daily.schema[k] for k in keys] + MODEL_FIELDS)
+    return (daily.select(*keys, "ds", "y")
+            .groupBy(*keys).applyInPandas(_model_group(keys, min_days, holiday_calendar(holidays)), schema))
 
 
 # --------------------------------------------------------------------------- backtests
@@ -430,7 +442,7 @@ def _fold_rows(daily: DataFrame, cutoffs: DataFrame, horizon: int, keys=()) -> D
             .withColumn("is_test", F.col("ds") > F.col("cutoff")))
 
 
-def _backtest_group_for(keys):
+def _backtest_group_for(keys, calendar):
     columns = list(keys) + ["cutoff", "ds", "y", "yhat", "yhat_lower", "yhat_upper"]
 
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
@@ -439,8 +451,8 @@ def _backtest_group_for(keys):
         test = pdf[pdf["is_test"]]
         if len(train) < 2 or test.empty:
             return pd.DataFrame(columns=columns)
-        model = fit_series(_days(train["ds"]), train["y"].to_numpy(dtype=float), _holiday_lists(train))
-        yhat, lower, upper = model.predict(_days(test["ds"]), _holiday_lists(test))
+        model = fit_series(_days(train["ds"]), train["y"].to_numpy(dtype=float), _active(train["ds"], calendar))
+        yhat, lower, upper = model.predict(_days(test["ds"]), _active(test["ds"], calendar))
         out = pd.DataFrame({"cutoff": test["cutoff"].to_numpy(), "ds": test["ds"].to_numpy(),
                             "y": test["y"].to_numpy(dtype=float), "yhat": yhat, "yhat_lower": lower,
                             "yhat_upper": upper})
@@ -450,9 +462,6 @@ def _backtest_group_for(keys):
     return run
 
 
-_backtest_group = _backtest_group_for(())
-
-
 def backtest_series(daily: DataFrame, holidays: DataFrame, keys=(), initial: int = 730, period: int = 30,
                     horizon: int = 30) -> DataFrame:
     """Refit per series and cutoff on the days up to the cutoff; predict the next ``horizon`` days.
@@ -463,16 +472,13 @@ def backtest_series(daily: DataFrame, holidays: DataFrame, keys=(), initial: int
     """
     keys = list(keys)
     cutoffs = backtest_cutoffs(daily, keys, initial, period, horizon).select(*keys, "cutoff")
-    windows = holiday_windows(holidays).select(
-        "day", F.concat_ws("|", "holiday", F.col("day_offset").cast("string")).alias("feature"))
-    active = (daily.select("ds").distinct().join(windows, F.col("ds") == F.col("day"), "inner")
-              .groupBy("ds").agg(F.sort_array(F.collect_set("feature")).alias("holidays")))
-    rows = _fold_rows(daily.select(*keys, "ds", "y").join(active, "ds", "left"), cutoffs, horizon, keys)
+    rows = _fold_rows(daily.select(*keys, "ds", "y"), cutoffs, horizon, keys)
     fields = [daily.schema[k] for k in keys] + [
         T.StructField(name, kind) for name, kind in
         (("cutoff", T.DateType()), ("ds", T.DateType()), ("y", T.DoubleType()), ("yhat", T.DoubleType()),
          ("yhat_lower", T.DoubleType()), ("yhat_upper", T.DoubleType()))]
-    return rows.groupBy(*keys, "cutoff").applyInPandas(_backtest_group_for(keys), T.StructType(fields))
+    run = _backtest_group_for(keys, holiday_calendar(holidays))
+    return rows.groupBy(*keys, "cutoff").applyInPandas(run, T.StructType(fields))
 
 
 def backtest_of(tx: DataFrame, holidays: DataFrame, initial: int = 730, period: int = 30,
