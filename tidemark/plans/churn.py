@@ -9,8 +9,8 @@ up (see :func:`tidemark.functions.columns.round_div`). Segment values are kept
 exactly as stored: case, white space and nulls all form their own segments.
 
 Scale notes: each job is one scan with map-side partial aggregation; the
-overall rate beside every segment is an uncorrelated scalar subquery, so no
-cross join is planned. Usage facts are pre-aggregated per customer before they
+overall rate beside every segment comes from one small aggregate job and is
+applied as a literal, so no cross join is planned. Usage facts are pre-aggregated per customer before they
 meet the subscriber table.
 """
 
@@ -49,10 +49,9 @@ DEFAULT_AS_OF = _dt.date(2024, 7, 1)
 # --------------------------------------------------------------------------- overview
 
 def _overall_counts(subs: DataFrame):
-    """Scalar subqueries for the row count and churned count of all subscribers."""
-    total = subs.agg(F.count(F.lit(1))).scalar()
-    churned = subs.agg(F.count_if(F.col("churn"))).scalar()
-    return total, churned
+    """The row count and churned count of all subscribers, from one small aggregate job, as literals."""
+    counts = subs.agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("churn")).alias("c")).first()
+    return F.lit(counts["n"]).cast("long"), F.lit(counts["c"]).cast("long")
 
 
 def churn_overview_of(subs: DataFrame) -> DataFrame:

@@ -471,8 +471,11 @@ def backtest_series(daily: DataFrame, holidays: DataFrame, keys=(), initial: int
     cutoff when fitting. Series too short for a cutoff have no rows.
     """
     keys = list(keys)
+    # The daily series (one row per series and day) feeds the cutoffs and the folds;
+    # it is materialized once so the sales feed is reduced only once.
+    daily = daily.select(*keys, "ds", "y").checkpoint(eager=True)
     cutoffs = backtest_cutoffs(daily, keys, initial, period, horizon).select(*keys, "cutoff")
-    rows = _fold_rows(daily.select(*keys, "ds", "y"), cutoffs, horizon, keys)
+    rows = _fold_rows(daily, cutoffs, horizon, keys)
     fields = [daily.schema[k] for k in keys] + [
         T.StructField(name, kind) for name, kind in
         (("cutoff", T.DateType()), ("ds", T.DateType()), ("y", T.DoubleType()), ("yhat", T.DoubleType()),
@@ -604,17 +607,22 @@ def holiday_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trend_basis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trend hinge terms for the observed days."""
-    return trend_basis_of(daily_revenue_of(_tx(spark, data_dir)))
+    return trend_basis_of(_daily_once(spark, data_dir))
+
+
+def _daily_once(spark, data_dir):
+    """The total daily series, materialized once for jobs that read it several times."""
+    return daily_revenue_of(_tx(spark, data_dir)).checkpoint(eager=True)
 
 
 def backtest_folds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Backtest cutoffs, their test days and training-day counts."""
-    return backtest_folds_of(daily_revenue_of(_tx(spark, data_dir)))
+    return backtest_folds_of(_daily_once(spark, data_dir))
 
 
 def seasonal_naive_backtest_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-horizon error metrics of the same-weekday naive forecast in the backtest folds."""
-    return horizon_metrics(seasonal_naive_backtest(daily_revenue_of(_tx(spark, data_dir))))
+    return horizon_metrics(seasonal_naive_backtest(_daily_once(spark, data_dir)))
 
 
 def forecast_vs_actual(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -35,14 +35,16 @@ SEGMENT_NAMES = ["Champions", "Loyal Customers", "At-Risk", "Lost", "New Custome
 def standardize(df: DataFrame, columns=FEATURES, names=Z_FEATURES) -> DataFrame:
     """Z-scores with the population deviation; 0 for every row when a column is constant.
 
-    The means and deviations are one global aggregate, attached as scalar subqueries.
+    The means and deviations are one global aggregate (one small job); the few
+    resulting numbers are applied as literals, so the input is not re-read per
+    column.
     """
     stats = df.agg(*[F.avg(F.col(c).cast("double")).alias(f"m{i}") for i, c in enumerate(columns)],
-                   *[F.stddev_pop(F.col(c).cast("double")).alias(f"s{i}") for i, c in enumerate(columns)])
+                   *[F.stddev_pop(F.col(c).cast("double")).alias(f"s{i}") for i, c in enumerate(columns)]).first()
     out = []
     for i, (c, name) in enumerate(zip(columns, names)):
-        mean = stats.select(f"m{i}").scalar()
-        std = stats.select(f"s{i}").scalar()
+        mean = F.lit(stats[f"m{i}"]).cast("double")
+        std = F.lit(stats[f"s{i}"] or 0.0).cast("double")
         z = F.when(std > 0, (F.col(c).cast("double") - mean) / std).otherwise(F.lit(0.0))
         out.append(z.alias(name))
     return df.select("customer_id", *out)
