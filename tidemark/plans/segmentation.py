@@ -2,9 +2,11 @@
 
 Features are the z-scores of raw recency, frequency and monetary value (mean and
 population deviation over all customers; a constant column gives 0). Clusters
-come from MLlib k-means (best of several seeded starts by within-cluster sum of
-squares), then Lloyd iterations run as DataFrame jobs until no customer changes
-cluster, so every customer is nearest to its own cluster's mean.
+come from k-means with several k-means++ starts run together: each Lloyd
+iteration is one pass in which every task assigns its points for all starts
+with NumPy and emits per-cluster partial sums. The start with the smallest
+within-cluster sum of squares is refined until no center moves, so every
+customer is nearest to its own cluster's mean.
 
 Clusters are renumbered by the mean RFM total of their members, best first, and
 named. The silhouette is exact while every cluster fits a bounded reference set
@@ -60,42 +62,101 @@ def _nearest(centers: list[list[float]], columns=Z_FEATURES) -> tuple[Column, Co
     return index, best
 
 
-def kmeans_fit(points: DataFrame, k: int = 5, seed: int = 42, starts: int = 10, max_iter: int = 100,
-               columns=Z_FEATURES, tol: float = 1e-4) -> list[list[float]]:
-    """Cluster centers: the best of ``starts`` seeded MLlib runs, refined to a Lloyd fixpoint.
+def _kmeans_plus_plus(x: np.ndarray, k: int, rng: np.random.Generator) -> np.ndarray:
+    """k-means++ seeding: each new center drawn with probability proportional to squared distance."""
+    centers = [x[rng.integers(len(x))]]
+    d2 = ((x - centers[0]) ** 2).sum(axis=1)
+    for _ in range(1, k):
+        total = d2.sum()
+        idx = rng.integers(len(x)) if total <= 0 else rng.choice(len(x), p=d2 / total)
+        centers.append(x[idx])
+        d2 = np.minimum(d2, ((x - x[idx]) ** 2).sum(axis=1))
+    return np.array(centers)
+
 
-    The starts stop at MLlib's tolerance; the refinement then iterates
-    assignment and means as DataFrame jobs until no center moves, so every point
-    ends nearest to its own cluster's mean.
+def _all_starts_step(points: DataFrame, centers: np.ndarray, columns) -> dict:
+    """One Lloyd step for every start in one pass: {(start, cluster): (count, sums, squared distance)}.
+
+    Each task assigns its points to the nearest center of every start with
+    NumPy and emits only per-(start, cluster) partial sums; Spark adds those up.
     """
-    from pyspark.ml.clustering import KMeans
-    from pyspark.ml.feature import VectorAssembler
-
-    vectors = VectorAssembler(inputCols=list(columns), outputCol="features").transform(points)
-    vectors = vectors.select("features").checkpoint(eager=True)
-
-    def start(offset):
-        model = KMeans(k=k, seed=seed + offset, maxIter=max_iter, tol=tol, featuresCol="features").fit(vectors)
-        return model.summary.trainingCost, offset, [list(map(float, c)) for c in model.clusterCenters()]
-
-    # The starts are independent Spark jobs; running a few at once keeps the
-    # executors busy between the small per-iteration stages.
-    from concurrent.futures import ThreadPoolExecutor
-    with ThreadPoolExecutor(max_workers=min(starts, 8)) as pool:
-        runs = list(pool.map(start, range(starts)))
-    best = min(runs, key=lambda r: (r[0], r[1]))
-    best = (best[0], best[2])
-    centers = best[1]
+    n_starts, k, dims = centers.shape
+    fields = ["start", "cluster", "n", *[f"s{i}" for i in range(dims)], "sq"]
+
+    def partial(batches):
+        count = np.zeros((n_starts, k))
+        sums = np.zeros((n_starts, k, dims))
+        sq = np.zeros((n_starts, k))
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            x = pdf[list(columns)].to_numpy(dtype=float)
+            d2 = ((x[None, :, None, :] - centers[:, None, :, :]) ** 2).sum(axis=3)
+            nearest = d2.argmin(axis=2)
+            best = np.take_along_axis(d2, nearest[:, :, None], axis=2)[:, :, 0]
+            for s in range(n_starts):
+                np.add.at(count[s], nearest[s], 1.0)
+                np.add.at(sq[s], nearest[s], best[s])
+                for j in range(dims):
+                    np.add.at(sums[s, :, j], nearest[s], x[:, j])
+        starts_idx, clusters_idx = np.meshgrid(np.arange(n_starts), np.arange(k), indexing="ij")
+        out = {"start": starts_idx.ravel(), "cluster": clusters_idx.ravel(), "n": count.ravel()}
+        for j in range(dims):
+            out[f"s{j}"] = sums[:, :, j].ravel()
+        out["sq"] = sq.ravel()
+        yield pd.DataFrame(out, columns=fields)
+
+    schema = "start int, cluster int, n double, " + ", ".join(f"s{i} double" for i in range(dims)) + ", sq double"
+    rows = (points.select(*columns).mapInPandas(partial, schema)
+            .groupBy("start", "cluster").agg(*[F.sum(c).alias(c) for c in fields[2:]]).collect())
+    return {(r["start"], r["cluster"]): (r["n"], [r[f"s{i}"] for i in range(dims)], r["sq"])
+            for r in rows if r["n"] > 0}
+
+
+def kmeans_fit(points: DataFrame, k: int = 5, seed: int = 42, starts: int = 10, max_iter: int = 100,
+               columns=Z_FEATURES, seed_sample: int = 20000, tol: float = 1e-4) -> list[list[float]]:
+    """Cluster centers: the best of ``starts`` k-means runs by within-cluster sum of squares.
+
+    Each start is seeded by k-means++ on a bounded random sample of the points
+    (all of them when few). All starts then run Lloyd iterations together: one
+    aggregation pass per iteration assigns every point for every start and sums
+    the clusters, so the cost per iteration does not grow with the number of
+    starts' jobs. The best start is refined by Lloyd iterations until no center
+    moves, so every point ends nearest to its own cluster's mean.
+    """
+    points = points.select(*columns)
+    n = points.count()
+    fraction = min(1.0, seed_sample / max(n, 1))
+    sample = np.array([[r[c] for c in columns] for r in
+                       (points.sample(fraction=fraction, seed=seed).collect() if fraction < 1.0 else points.collect())],
+                      dtype=float)
+    if len(sample) == 0:
+        return []
+    rng = np.random.default_rng(seed)
+    centers = np.stack([_kmeans_plus_plus(sample, k, rng) for _ in range(starts)])
+    inertia = np.full(starts, np.inf)
+    for _ in range(max_iter):
+        step = _all_starts_step(points, centers, columns)
+        updated = centers.copy()
+        inertia = np.zeros(starts)
+        for (s, c), (count, sums, sq) in step.items():
+            updated[s, c] = np.array(sums, dtype=float) / count
+            inertia[s] += sq
+        moved = np.max(np.abs(updated - centers))
+        centers = updated
+        if moved <= tol:
+            break
+    best = [list(map(float, c)) for c in centers[int(np.argmin(inertia))]]
     for _ in range(max_iter):
-        index, _ = _nearest(centers, columns)
+        index, _ = _nearest(best, columns)
         means = {r["c"]: [r[f"m{i}"] for i in range(len(columns))] for r in
                  points.groupBy(index.alias("c")).agg(*[F.avg(c).alias(f"m{i}") for i, c in enumerate(columns)])
                  .collect()}
-        updated = [means.get(j, centers[j]) for j in range(len(centers))]
-        if updated == centers:
+        updated = [means.get(j, best[j]) for j in range(len(best))]
+        if updated == best:
             break
-        centers = updated
-    return centers
+        best = updated
+    return best
 
 
 def assign_clusters(points: DataFrame, centers: list[list[float]], columns=Z_FEATURES) -> DataFrame:
