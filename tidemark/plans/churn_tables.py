@@ -9,7 +9,7 @@ the rest are written unchanged. :func:`churn_constraint_violations` only counts.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.columns import month_start
@@ -115,10 +115,18 @@ def orphan_child_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --------------------------------------------------------------------------- loading
 
-def _key_rules(df: DataFrame, key: str) -> list[Rule]:
-    """Primary-key rules: the key is present and occurs once."""
-    occurrences = F.count(F.lit(1)).over(Window.partitionBy(key))
-    return [(f"{key}_not_null", F.col(key).isNull()), (f"{key}_unique", occurrences > 1)]
+def _with_key_flags(df: DataFrame, key: str) -> tuple[DataFrame, list[Rule]]:
+    """Primary-key rules: the key is present and occurs once.
+
+    Repeated keys come from a grouped count (combined map-side, so even a key
+    holding a large share of the rows is counted in parallel) joined back to
+    the rows; no window gathers a key's rows into one task.
+    """
+    repeated = (df.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > 1)
+                .select(key, F.lit(True).alias(f"_{key}_repeated")))
+    flagged = df.join(repeated, key, "left").select(*df.columns, f"_{key}_repeated")
+    rules = [(f"{key}_not_null", F.col(key).isNull()), (f"{key}_unique", F.col(f"_{key}_repeated"))]
+    return flagged, rules
 
 
 def _split(flagged: DataFrame):
@@ -145,16 +153,18 @@ def load_churn_tables_into(spark: SparkSession, data_dir: str, target_dir: str,
         replace_table(spark, good, namespace, name, f"{base}/{name}")
         replace_table(spark, bad, namespace, f"{name}_quarantine", f"{base}/{name}_quarantine")
 
-    subs = raw["subscribers"]
-    good, bad = _split(flag_rules(subs, _key_rules(subs, "customer_id") + subscriber_rules()))
+    subs, key_rules = _with_key_flags(raw["subscribers"], "customer_id")
+    good, bad = _split(flag_rules(subs, key_rules + subscriber_rules()))
+    good, bad = good.drop("_customer_id_repeated"), bad.drop("_customer_id_repeated")
     write("subscribers", good, bad)
     written = spark.table(f"{namespace}.subscribers").select(F.col("customer_id").alias("_parent"))
 
     def referenced(df, key, rules):
         known = written.withColumn("_known", F.lit(True))
-        joined = df.join(known, df["customer_id"] == known["_parent"], "left").drop("_parent")
+        keyed, key_rules = _with_key_flags(df, key)
+        joined = keyed.join(known, keyed["customer_id"] == known["_parent"], "left").drop("_parent")
         ref_rule = ("customer_reference", F.col("_known").isNull())
-        return flag_rules(joined, _key_rules(df, key) + rules + [ref_rule]).drop("_known")
+        return flag_rules(joined, key_rules + rules + [ref_rule]).drop("_known", f"_{key}_repeated")
 
     good, bad = _split(referenced(raw["usage_events"], "event_id", usage_rules()))
     write("usage_events", good, bad)
