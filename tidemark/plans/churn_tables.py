@@ -130,8 +130,11 @@ def _with_key_flags(df: DataFrame, key: str) -> tuple[DataFrame, list[Rule]]:
 
 
 def _split(flagged: DataFrame):
+    """(valid rows, quarantined rows) of a flagged table, which stays persisted while both are written."""
+    from pyspark import StorageLevel
+    flagged = flagged.persist(StorageLevel.MEMORY_AND_DISK)
     ok = F.size("broken_rules") == 0
-    return flagged.filter(ok).drop("broken_rules"), flagged.filter(~ok)
+    return flagged.filter(ok).drop("broken_rules"), flagged.filter(~ok), flagged
 
 
 def load_churn_tables_into(spark: SparkSession, data_dir: str, target_dir: str,
@@ -149,14 +152,14 @@ def load_churn_tables_into(spark: SparkSession, data_dir: str, target_dir: str,
     }
     base = target_dir.rstrip("/")
 
-    def write(name, good, bad):
+    def write(name, good, bad, flagged):
         replace_table(spark, good, namespace, name, f"{base}/{name}")
         replace_table(spark, bad, namespace, f"{name}_quarantine", f"{base}/{name}_quarantine")
+        flagged.unpersist()
 
     subs, key_rules = _with_key_flags(raw["subscribers"], "customer_id")
-    good, bad = _split(flag_rules(subs, key_rules + subscriber_rules()))
-    good, bad = good.drop("_customer_id_repeated"), bad.drop("_customer_id_repeated")
-    write("subscribers", good, bad)
+    good, bad, flagged = _split(flag_rules(subs, key_rules + subscriber_rules()))
+    write("subscribers", good.drop("_customer_id_repeated"), bad.drop("_customer_id_repeated"), flagged)
     written = spark.table(f"{namespace}.subscribers").select(F.col("customer_id").alias("_parent"))
 
     def referenced(df, key, rules):
@@ -166,10 +169,8 @@ def load_churn_tables_into(spark: SparkSession, data_dir: str, target_dir: str,
         ref_rule = ("customer_reference", F.col("_known").isNull())
         return flag_rules(joined, key_rules + rules + [ref_rule]).drop("_known", f"_{key}_repeated")
 
-    good, bad = _split(referenced(raw["usage_events"], "event_id", usage_rules()))
-    write("usage_events", good, bad)
-    good, bad = _split(referenced(raw["support_tickets"], "ticket_id", ticket_rules()))
-    write("support_tickets", good, bad)
+    write("usage_events", *_split(referenced(raw["usage_events"], "event_id", usage_rules())))
+    write("support_tickets", *_split(referenced(raw["support_tickets"], "ticket_id", ticket_rules())))
 
     counts = None
     for name in ("subscribers", "usage_events", "support_tickets"):
