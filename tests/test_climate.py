@@ -88,3 +88,17 @@ def test_table_profile_and_null_counts(spark, sf001):
     assert prof[0].column_type == "string" and prof[0].columns == 8
     nulls = {(r.stage, r.column_name): r.missing for r in climate.null_counts(spark, sf001).collect()}
     assert nulls[("raw", "rain_mm")] == 0 and nulls[("clean", "sun_hours")] <= nulls[("raw", "sun_hours")]
+
+
+def test_station_report_covers_every_station(spark, odd, scratch):
+    report = climate.climate_station_report(spark, odd, scratch).toPandas()
+    stations = {r.station_id for r in climate.station_months(
+        spark.read.parquet(f"{odd}/observations.parquet")).select("station_id").distinct().collect()}
+    assert set(report.station_id) == stations
+    sections = set(report.section)
+    assert {"missing_before_cleaning", "season_mean", "record", "extreme_observation", "extreme_month",
+            "extreme_year", "correlation"} <= sections
+    extremes = report[report.section == "extreme_observation"]
+    lows = extremes[extremes["item"] == "lowest_tmin"].set_index("station_id")["value"]
+    expected = climate.extreme_observations(spark, odd).filter("measure = 'lowest_tmin'").toPandas()
+    assert dict(lows) == dict(zip(expected.station_id, expected.value))

@@ -142,3 +142,14 @@ def test_series_backtest_metrics_cover_long_series(spark, sf001):
     assert not out.empty and (out.mse >= 0).all() and ((out.coverage >= 0) & (out.coverage <= 1)).all()
     assert (abs(out.rmse - np.sqrt(out.mse)) < 1e-9).all()
     assert out.groupby(["region", "category"]).horizon.is_monotonic_increasing.all()
+
+
+def test_fitted_models_store_consistent_coefficients(spark, sf001, scratch):
+    models = fc.fit_revenue_models(spark, sf001, scratch).toPandas()
+    assert set(models.status) <= {"ok", "too_short"}
+    ok = models[models.status == "ok"]
+    assert not ok.empty
+    for _, row in ok.iterrows():
+        assert len(row.deltas) == len(row.changepoints) <= fc.N_CHANGEPOINTS
+        assert len(row.betas) == len(row.features) >= sum(2 * o for _, _, o in fc.SEASONALITIES)
+        assert row.sigma > 0 and row.y_scale > 0 and row.days >= 60
