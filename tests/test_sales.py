@@ -92,3 +92,25 @@ def test_approx_quantiles_within_rank_error(spark, sf001):
             target = math.ceil(q * n)
             ranks = [i + 1 for i, x in enumerate(vals) if x == v]
             assert ranks and min(abs(r - target) for r in ranks) <= 0.01 * n + 1
+
+
+def test_approx_scores_differ_only_near_class_boundaries(spark):
+    import os
+    from tidemark.operators.ranking import quintile_cut_ranks
+    data_dir = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    metrics = rfm.rfm_metrics(spark, data_dir).checkpoint(eager=True)
+    exact = rfm.rfm_scores_of(metrics).toPandas().set_index("customer_id")
+    approx = rfm.approx_rfm_scores_of(metrics).toPandas().set_index("customer_id").loc[exact.index]
+    n = len(exact)
+    cuts = quintile_cut_ranks(n)
+    ranks = {
+        "r_score": exact["recency"].rank(method="min"),
+        "m_score": exact["monetary"].astype(float).rank(method="min"),
+        "f_score": exact.reset_index().sort_values(["frequency", "customer_id"])
+        .assign(r=range(1, n + 1)).set_index("customer_id")["r"].loc[exact.index],
+    }
+    for score, rank in ranks.items():
+        differ = (approx[score] - exact[score]).abs()
+        assert differ.max() <= 1
+        for customer in differ[differ > 0].index:
+            assert min(abs(rank[customer] - c) for c in cuts) <= 0.01 * n + 1
