@@ -112,3 +112,17 @@ def test_observation_stream_equals_batch_ingest(spark, odd, scratch):
                                         spark.read.parquet(f"{odd}/stations.parquet"))
     cols = ingest.OBSERVATION_COLUMNS
     assert _rows(sink.table(spark), cols) == _rows(good, cols)
+
+
+def test_continuous_stream_processes_and_stops(spark, sf0001, scratch):
+    from tidemark.sources.tables import TRANSACTIONS_SCHEMA
+    sink = feeds.TransactionBatches(f"{scratch}/tables")
+    stream = feeds.read_feed(spark, sf0001, "transactions.parquet", TRANSACTIONS_SCHEMA, 1)
+    query = feeds.start_continuous(stream, sink, f"{scratch}/cp", "1 second")
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    tx = spark.read.parquet(f"{sf0001}/transactions.parquet")
+    good, _ = ingest.clean_transactions(tx)
+    assert sink.table(spark).count() == good.count()
