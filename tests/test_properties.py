@@ -62,10 +62,12 @@ def test_scores_do_not_depend_on_partitioning(spark, sf001):
 
 
 @pytest.mark.parametrize("job", [churn.at_risk_customers, churn.cohort_retention, churn.top_churn_drivers,
-                                 churn.pre_churn_usage_signals, rfm.rfm_metrics, sales.daily_revenue_series,
-                                 climate.climate_correlations, climate.impute_temperatures],
+                                 churn.pre_churn_usage_signals, rfm.rfm_metrics, rfm.rfm_scores, rfm.rfm_by_region,
+                                 sales.daily_revenue_series, climate.climate_correlations,
+                                 climate.impute_temperatures, climate.describe_observations],
                          ids=lambda j: j.__name__)
 def test_plans_have_no_row_udfs_or_cross_products(spark, sf001, job):
     plan = job(spark, sf001)._jdf.queryExecution().executedPlan().toString()
-    for bad in ("BatchEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):
+    for bad in ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "CartesianProduct",
+                "BroadcastNestedLoopJoin"):
         assert bad not in plan
