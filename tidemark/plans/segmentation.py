@@ -333,7 +333,7 @@ def rfm_segmentation(spark: SparkSession, data_dir: str, target_dir: str | None
     clusters = assign_clusters(points, centers).select("customer_id", *Z_FEATURES, "cluster")
     segmented = label_clusters(scores.join(clusters.select("customer_id", "cluster"), "customer_id", "inner"))
     segmented = segmented.select(*SCORE_COLUMNS, "cluster", "segment").checkpoint(eager=True)
-    write_csv(segmented.orderBy("customer_id"), f"{target}/scored_customers")
+    write_csv(segmented, f"{target}/scored_customers")
     segment_summary_of(segmented).write.mode("overwrite").parquet(f"{target}/segment_summary")
     silhouette_score(clusters).write.mode("overwrite").parquet(f"{target}/silhouette")
     return segmented
