@@ -12,33 +12,59 @@ from pyspark.sql import functions as F
 from tidemark.llm import tables
 
 
-def components(links: DataFrame, one: str = "a", other: str = "b") -> DataFrame:
+#: Links that one task can surely hold; once no more are left, one task finishes.
+LINKS_IN_TASK = 2_000_000
+
+
+def components(links: DataFrame, one: str = "a", other: str = "b", in_task: int = LINKS_IN_TASK) -> DataFrame:
     """The connected component of every id in ``links``: columns ``id`` and ``component``, its smallest id.
 
     Each round moves every node to the neighbour, or itself, that comes first in a fresh
     random order, and joins the links of nodes that have met. The links left shrink by a
     constant factor a round, whatever the shape of the graph, and no node's links are ever
-    gathered in one place.
+    gathered in one place. The last ``in_task`` links are followed up in a single task.
     """
-    left = links.select(F.col(one).alias("a"), F.col(other).alias("b")).distinct()
-    left = tables.saved(left)
-    nodes = left.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    at = tables.saved(nodes.select("id", F.col("id").alias("at")))
-    left, turn = left.filter("a != b"), 0
-    while not left.isEmpty():
+    left = tables.saved(links.select(F.col(one).alias("a"), F.col(other).alias("b")).distinct())
+    at, turn = None, 0
+    while left.count() > in_task:
+        if at is None:
+            at = tables.saved(left.select(F.explode(F.array("a", "b")).alias("id")).distinct().select("id", F.col("id").alias("at")))
         turn += 1
         order = lambda node: F.struct(F.xxhash64(F.col(node), F.lit(turn)).alias("order"), F.col(node).alias("node"))
         both = left.select("a", "b").union(left.select("b", "a"))
-        moves = both.groupBy("a").agg(F.min(order("b")).alias("next")).select(
-            F.col("a").alias("from"), F.least("next", order("a"))["node"].alias("to"))
-        moves = tables.saved(moves)
-        at = tables.saved(at.join(moves, F.col("at") == F.col("from"), "left").select(
-            "id", F.coalesce("to", "at").alias("at")))
+        moves = tables.saved(both.groupBy("a").agg(F.min(order("b")).alias("next")).select(
+            F.col("a").alias("from"), F.least("next", order("a"))["node"].alias("to")))
+        at = tables.saved(at.join(moves, F.col("at") == F.col("from"), "left").select("id", F.coalesce("to", "at").alias("at")))
         left = left.join(moves, F.col("a") == F.col("from")).select(F.col("to").alias("a"), "b")
         left = left.join(moves, F.col("b") == F.col("from")).select("a", F.col("to").alias("b"))
         left = tables.saved(left.filter("a != b").distinct())
-    first = at.groupBy("at").agg(F.min("id").alias("component"))
-    return at.join(first, "at").select("id", "component")
+    ends = left.repartition(1).mapInArrow(united, "id long, component long")
+    if at is None:
+        return ends
+    joined = at.join(ends.withColumnRenamed("id", "at"), "at", "left").select("id", F.coalesce("component", "at").alias("root"))
+    first = joined.groupBy("root").agg(F.min("id").alias("component"))
+    return joined.join(first, "root").select("id", "component")
+
+
+def united(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The smallest id that each id is connected with over all links (a, b) of the batches."""
+    held = [(np.asarray(x.column("a")), np.asarray(x.column("b"))) for x in batches if x.num_rows]
+    if not held:
+        return
+    one, other = (np.concatenate(x) for x in zip(*held))
+    ids, ends = np.unique(np.r_[one, other], return_inverse=True)
+    one, other = ends[: len(one)], ends[len(one):]
+    least = np.arange(len(ids))
+    while True:
+        low = np.minimum(least[one], least[other])
+        new = least.copy()
+        np.minimum.at(new, least[one], low)
+        np.minimum.at(new, least[other], low)
+        new = new[new]
+        if (new == least).all() and (new[one] == new[other]).all():
+            break
+        least = new
+    yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(ids[least])], ["id", "component"])
 
 
 def in_blocks(rows: DataFrame, group: str, member: str, size: int) -> DataFrame:
