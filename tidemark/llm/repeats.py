@@ -103,7 +103,7 @@ def dealt(length: int, parts: int):
                             "stop": found["stop"] - ends[text]}
             rows, again = repeated(rows)
             to = (rows["key"].view(np.uint64) % np.uint64(parts)).astype(np.int64)
-            order = np.lexsort((to, again))
+            order = np.lexsort((rows["start"], rows["doc"], to, again))
             cuts = np.flatnonzero(np.r_[True, np.diff(to[order]) != 0, True])
             bounds = np.unique(np.r_[cuts, np.flatnonzero(np.diff(again[order].astype(int))) + 1])
             cells = [order[a:b] for a, b in zip(bounds[:-1], bounds[1:])]
@@ -135,15 +135,27 @@ def matched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                              ["other", "key", "doc", "start", "stop"])
 
 
+def small(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Texts compressed, as they are about to be moved."""
+    for part in tables.pieces(batches, "text", 4 << 20):
+        raw = [(t or "").encode() for t in part.column("text").to_pylist()]
+        yield pa.RecordBatch.from_arrays(
+            [part.column("id"), pa.array([len(x) for x in raw], pa.int64()),
+             pa.array([pa.compress(x, "zstd", asbytes=True) if x else x for x in raw], pa.binary())], ["id", "size", "text"])
+
+
+def whole(text: bytes, size: int) -> bytes:
+    return pa.decompress(text, size, "zstd", asbytes=True) if size else b""
+
+
 def cut(length: int):
     """The bytes of stretches to compare, or for those of very frequent anchors the hashes of their windows."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in tables.pieces(batches, "text", 2 << 20):
+        for part in tables.pieces(batches, "text", 1 << 19):
             out = []
-            for doc, text, wanted in zip(*(part.column(c).to_pylist() for c in ("id", "text", "wanted"))):
-                raw = (text or "").encode()
-                made = None
+            for doc, size, text, wanted in zip(*(part.column(c).to_pylist() for c in ("id", "size", "text", "wanted"))):
+                raw, made = whole(text, size), None
                 for w in wanted:
                     if w["other"] == 1:
                         out.append((w["key"], 0, doc, w["start"], raw[w["start"]:w["stop"]]))
@@ -287,7 +299,8 @@ def without_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", le
         matched, "other int, key long, doc long, start int, stop int"))
     wanted = found.filter("other > 0").groupBy(F.col("doc").alias("id")).agg(
         F.collect_list(F.struct("other", "key", "start", "stop")).alias("wanted"))
-    pieces = known.join(wanted, "id").mapInArrow(cut(length), "key long, half long, doc long, start int, bytes binary")
+    texts = rows.mapInArrow(small, "id long, size long, text binary")
+    pieces = texts.join(wanted, "id").mapInArrow(cut(length), "key long, half long, doc long, start int, bytes binary")
     pieces = tables.saved(pieces)
     by_suffixes = pieces.filter("bytes IS NOT NULL").select("key", "doc", "start", "bytes").repartition("key")
     by_suffixes = by_suffixes.sortWithinPartitions("key").mapInArrow(compared(length), "doc long, start int, stop int")
@@ -298,7 +311,7 @@ def without_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", le
     spans = found.filter("other = 0").select("doc", "start", "stop").union(by_suffixes).union(by_windows)
     spans = spans.groupBy(F.col("doc").alias("id")).agg(
         F.collect_list(F.shiftleft(F.col("start").cast("long"), 32) + F.col("stop")).alias("spans"))
-    out = rows.join(spans, "id", "left").mapInArrow(
+    out = texts.join(spans, "id", "left").mapInArrow(
         removed(whole_characters), "id long, n_bytes long, spans array<struct<start: int, stop: int>>, kept binary")
     return out.withColumnRenamed("id", key)
 
@@ -307,10 +320,10 @@ def removed(whole_characters: bool):
     """Each text without the union of its spans."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in tables.pieces(batches, "text", 4 << 20):
-            sizes, runs, kept = [], [], []
-            for text, spans in zip(part.column("text").to_pylist(), part.column("spans").to_pylist()):
-                raw, own = (text or "").encode(), []
+        for part in tables.pieces(batches, "text", 1 << 20):
+            runs, kept = [], []
+            for size, text, spans in zip(*(part.column(c).to_pylist() for c in ("size", "text", "spans"))):
+                raw, own = whole(text, size), []
                 for value in sorted(set(spans or ())):
                     start, stop = value >> 32, min(value & 0xFFFFFFFF, len(raw))
                     if own and start <= own[-1]["stop"]:
@@ -319,12 +332,11 @@ def removed(whole_characters: bool):
                         own.append({"start": start, "stop": stop})
                 bounds = [0, *(x for r in own for x in (r["start"], r["stop"])), len(raw)]
                 rest = b"".join(raw[a:b] for a, b in zip(bounds[::2], bounds[1::2]))
-                sizes.append(len(raw))
                 runs.append(own)
                 kept.append(rest.decode("utf-8", "ignore").encode() if whole_characters else rest)
             kind = pa.list_(pa.struct([("start", pa.int32()), ("stop", pa.int32())]))
             yield pa.RecordBatch.from_arrays(
-                [part.column("id"), pa.array(sizes, pa.int64()), pa.array(runs, kind), pa.array(kept, pa.binary())],
+                [part.column("id"), part.column("size"), pa.array(runs, kind), pa.array(kept, pa.binary())],
                 ["id", "n_bytes", "spans", "kept"])
 
     return run
