@@ -114,3 +114,11 @@ def test_approx_scores_differ_only_near_class_boundaries(spark):
         assert differ.max() <= 1
         for customer in differ[differ > 0].index:
             assert min(abs(rank[customer] - c) for c in cuts) <= 0.01 * n + 1
+
+
+def test_kept_sales_drops_copies_with_one_shuffle_and_no_sort(spark, sf0001):
+    from tidemark.plans.sales import kept_sales
+    from tidemark.sources.tables import read_table
+
+    plan = kept_sales(read_table(spark, sf0001, "transactions"), ["date", "revenue"])._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1 and "SortAggregate" not in plan

@@ -126,3 +126,16 @@ def test_continuous_stream_processes_and_stops(spark, sf0001, scratch):
     tx = spark.read.parquet(f"{sf0001}/transactions.parquet")
     good, _ = ingest.clean_transactions(tx)
     assert sink.table(spark).count() == good.count()
+
+
+def test_slow_stream_raises_instead_of_returning(spark, scratch):
+    import time
+
+    import pytest
+
+    from tidemark.streaming.feeds import run_available
+
+    spark.range(5).write.parquet(f"{scratch}/in")
+    stream = spark.readStream.schema("id long").parquet(f"{scratch}/in")
+    with pytest.raises(TimeoutError):
+        run_available(stream, lambda rows, batch: time.sleep(30), f"{scratch}/checkpoint", timeout_s=2)

@@ -36,7 +36,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidemark.plans.sales import daily_revenue_of, kept_sales, normalized_category
-from tidemark.session import ship_with_tasks, work_dir
+from tidemark.session import checkpointed, ship_with_tasks, work_dir
 from tidemark.sources.tables import read_csv, read_table, write_csv
 
 ship_with_tasks(sys.modules[__name__])
@@ -473,7 +473,7 @@ def backtest_series(daily: DataFrame, holidays: DataFrame, keys=(), initial: int
     keys = list(keys)
     # The daily series (one row per series and day) feeds the cutoffs and the folds;
     # it is materialized once so the sales feed is reduced only once.
-    daily = daily.select(*keys, "ds", "y").checkpoint(eager=True)
+    daily = daily.select(*keys, "ds", "y").transform(checkpointed)
     cutoffs = backtest_cutoffs(daily, keys, initial, period, horizon).select(*keys, "cutoff")
     rows = _fold_rows(daily, cutoffs, horizon, keys)
     fields = [daily.schema[k] for k in keys] + [
@@ -612,7 +612,7 @@ def trend_basis(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _daily_once(spark, data_dir):
     """The total daily series, materialized once for jobs that read it several times."""
-    return daily_revenue_of(_tx(spark, data_dir)).checkpoint(eager=True)
+    return daily_revenue_of(_tx(spark, data_dir)).transform(checkpointed)
 
 
 def backtest_folds(spark: SparkSession, data_dir: str) -> DataFrame:

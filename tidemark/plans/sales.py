@@ -23,11 +23,11 @@ TRANSACTION_COLUMNS = [f.name for f in TRANSACTIONS_SCHEMA.fields]
 
 
 def kept_sales(tx: DataFrame, columns=None) -> DataFrame:
-    """Non-returned lines, one per transaction_id (copies share every value)."""
+    """Non-returned lines without copies, which share every value with the line they copy."""
     cols = list(columns) if columns else TRANSACTION_COLUMNS
     if "transaction_id" not in cols:
         cols = ["transaction_id"] + cols
-    return tx.filter(F.col("is_returned") == 0).select(*cols).dropDuplicates(["transaction_id"])
+    return tx.filter(F.col("is_returned") == 0).select(*cols).distinct()
 
 
 def normalized_category(column: str = "category"):

@@ -25,7 +25,7 @@ from pyspark.sql import types as T
 
 from tidemark.plans.rfm import SCORE_COLUMNS, rfm_metrics_of, rfm_scores_of
 from tidemark.operators.stats import equal_width_histogram
-from tidemark.session import work_dir
+from tidemark.session import checkpointed, work_dir
 from tidemark.sources.tables import read_table, write_csv
 
 FEATURES = ["recency", "frequency", "monetary"]
@@ -253,11 +253,13 @@ def label_clusters(clustered: DataFrame, names=SEGMENT_NAMES) -> DataFrame:
 
 def segment_summary_of(segmented: DataFrame) -> DataFrame:
     """Customers, mean recency, frequency and spend, revenue and its share per segment."""
+    # rint goes by the double itself: 1.035 lies below the tie and gives 1.03.
+    mean = lambda column: F.rint(F.avg(F.col(column).cast("double")) * 100) / 100
     agg = segmented.groupBy("segment").agg(
         F.count(F.lit(1)).alias("customers"),
-        F.bround(F.avg("recency").cast("double"), 2).alias("avg_recency"),
-        F.bround(F.avg("frequency").cast("double"), 2).alias("avg_frequency"),
-        F.bround(F.avg("monetary").cast("double"), 2).alias("avg_monetary"),
+        mean("recency").alias("avg_recency"),
+        mean("frequency").alias("avg_frequency"),
+        mean("monetary").alias("avg_monetary"),
         F.bround(F.sum("monetary").cast("double"), 2).alias("total_revenue"))
     share = F.bround(F.col("total_revenue") * 100 / F.sum("total_revenue").over(Window.partitionBy()), 1)
     return agg.withColumn("revenue_pct", share).orderBy(F.col("total_revenue").desc())
@@ -290,14 +292,14 @@ def standardized_rfm(spark: SparkSession, data_dir: str) -> DataFrame:
 def kmeans_rfm_clusters(spark: SparkSession, data_dir: str, k: int = 5, seed: int = 42,
                         starts: int = 10) -> DataFrame:
     """Five k-means clusters of standardized RFM values, best of ten starts."""
-    points = standardize(_metrics(spark, data_dir)).checkpoint(eager=True)
+    points = standardize(_metrics(spark, data_dir)).transform(checkpointed)
     centers = kmeans_fit(points, k, seed, starts)
     return assign_clusters(points, centers).select("customer_id", "cluster", "distance", "inertia")
 
 
 def rfm_silhouette(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silhouette of the rule-based RFM clustering on standardized values."""
-    metrics = _metrics(spark, data_dir).checkpoint(eager=True)
+    metrics = _metrics(spark, data_dir).transform(checkpointed)
     clusters = stand_in_clusters(rfm_scores_of(metrics)).select("customer_id", "cluster")
     points = standardize(metrics).join(clusters, "customer_id", "inner")
     return silhouette_score(points).select("silhouette", "customers", "clusters")
@@ -326,13 +328,13 @@ def rfm_segmentation(spark: SparkSession, data_dir: str, target_dir: str | None
     ``segment_summary`` and ``silhouette`` (Parquet tables).
     """
     target = (target_dir or work_dir(spark, "rfm-segmentation")).rstrip("/")
-    metrics = _metrics(spark, data_dir).checkpoint(eager=True)
+    metrics = _metrics(spark, data_dir).transform(checkpointed)
     scores = rfm_scores_of(metrics)
-    points = standardize(metrics).checkpoint(eager=True)
+    points = standardize(metrics).transform(checkpointed)
     centers = kmeans_fit(points, k, seed, starts)
     clusters = assign_clusters(points, centers).select("customer_id", *Z_FEATURES, "cluster")
     segmented = label_clusters(scores.join(clusters.select("customer_id", "cluster"), "customer_id", "inner"))
-    segmented = segmented.select(*SCORE_COLUMNS, "cluster", "segment").checkpoint(eager=True)
+    segmented = segmented.select(*SCORE_COLUMNS, "cluster", "segment").transform(checkpointed)
     write_csv(segmented, f"{target}/scored_customers")
     segment_summary_of(segmented).write.mode("overwrite").parquet(f"{target}/segment_summary")
     silhouette_score(clusters).write.mode("overwrite").parquet(f"{target}/silhouette")

@@ -25,7 +25,7 @@ from tidemark.operators.quality import merge_latest
 from tidemark.plans.churn_tables import USAGE_VALUES
 from tidemark.plans.ingest import OBSERVATION_COLUMNS, TRANSACTION_COLUMNS, clean_observations, clean_transactions
 from tidemark.plans.sales import normalized_category
-from tidemark.session import checkpoint_dir, work_dir
+from tidemark.session import checkpoint_dir, checkpointed, work_dir
 from tidemark.sources.tables import (
     OBSERVATIONS_SCHEMA, TRANSACTIONS_SCHEMA, USAGE_EVENTS_SCHEMA, read_table,
 )
@@ -39,11 +39,19 @@ def read_feed(spark: SparkSession, source_dir: str, pattern: str, schema, max_fi
     return reader.parquet(source_dir)
 
 
-def run_available(stream: DataFrame, handler, checkpoint: str, timeout_s: int = 3600) -> None:
-    """Process everything available now in as many micro-batches as the source allows, then stop."""
+def run_available(stream: DataFrame, handler, checkpoint: str, timeout_s: float | None = None) -> None:
+    """Process everything available now in as many micro-batches as the source allows, then stop.
+
+    With ``timeout_s``, a stream that takes longer is stopped and ``TimeoutError`` raised;
+    a later call with the same checkpoint goes on after its last full batch.
+    """
     query = (stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())
-    query.awaitTermination(timeout_s)
+    if timeout_s is None:
+        query.awaitTermination()
+    elif not query.awaitTermination(timeout_s):
+        query.stop()
+        raise TimeoutError(f"the stream did not finish within {timeout_s} seconds")
     if query.exception() is not None:
         raise query.exception()
 
@@ -114,7 +122,7 @@ class TransactionBatches:
         load_dates = [r[0] for r in rows.select("load_date").distinct().collect()]
         seen = self._earlier_ids(spark, batch_id, load_dates)
         new = rows if seen is None else rows.join(seen, "transaction_id", "left_anti")
-        new = new.checkpoint(eager=True)
+        new = new.transform(checkpointed)
         good, bad = clean_transactions(new.drop("load_date"))
         _write_batch(good.withColumn("load_date", F.to_date("loaded_at")).sortWithinPartitions("load_date"),
                      self.clean, batch_id)
@@ -138,7 +146,7 @@ class TransactionBatches:
                 .groupBy("month", "date", "category")
                 .agg(F.sum("lines").cast("bigint").alias("lines"),
                      F.sum("revenue").cast("decimal(28,2)").alias("revenue"))
-                .checkpoint(eager=True))
+                .transform(checkpointed))
         (days.repartition("month").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("month").parquet(self.daily_table))
 
@@ -259,7 +267,7 @@ class ObservationBatches:
                     .select("station_id", "yyyy", "mm"))
             seen = keys if seen is None else seen.unionByName(keys)
         new = rows if seen is None else rows.join(seen, ["station_id", "yyyy", "mm"], "left_anti")
-        good, bad = clean_observations(new.checkpoint(eager=True), self.stations)
+        good, bad = clean_observations(new.transform(checkpointed), self.stations)
         _write_batch(good, self.valid, batch_id)
         _write_batch(bad, self.quarantine, batch_id)
 
