@@ -11,7 +11,7 @@ import pyarrow as pa
 import pyarrow.compute
 from pyspark.sql import DataFrame, SparkSession
 
-from tidemark.session import checkpoint_dir
+from tidemark.session import checkpointed as saved
 
 
 PACKAGE_FOLDER = str(Path(__file__).resolve().parents[2])
@@ -29,12 +29,6 @@ def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
-def saved(df: DataFrame) -> DataFrame:
-    """``df`` computed once and kept in the session's shared checkpoint folder."""
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint()
-
-
 def pieces(batches: Iterator[pa.RecordBatch], column: str, max_bytes: int) -> Iterator[pa.RecordBatch]:
     """The rows of ``batches`` in slices whose ``column`` holds about ``max_bytes`` at most.
 
