@@ -114,25 +114,29 @@ def dealt(length: int, parts: int):
     return run
 
 
-def matched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Repeated stretches (``other`` is 0), and those whose anchor has others (1, or 2 if it has very many)."""
-    cells = pa.Table.from_batches(batches, pa.schema([("part", pa.int32()), ("settled", pa.bool_()), ("rows", pa.binary())]))
-    for part in np.unique(np.asarray(cells["part"])) if cells.num_rows else []:
-        own = cells.filter(pa.compute.equal(cells["part"], int(part)))
-        done = unpacked(own.filter(own["settled"])["rows"].to_pylist())
-        rows, again = repeated(unpacked(own.filter(pa.compute.invert(own["settled"]))["rows"].to_pylist()))
-        firsts = {f: v[~again] for f, v in rows.items()}
-        different = np.r_[True, firsts["name"][1:] != firsts["name"][:-1]] | np.r_[True, firsts["key"][1:] != firsts["key"][:-1]]
-        _, at = np.unique(firsts["key"], return_inverse=True)
-        count = np.bincount(at, different)[at] if len(at) else np.zeros(0)
-        kind = np.where(count > STRETCHES, 2, 1)
-        keep = count > 1
-        out = {f: np.r_[done[f], rows[f][again], firsts[f][keep]] for f, _ in FIELDS}
-        kinds = np.r_[np.zeros(len(done["key"]) + again.sum(), np.int32), kind[keep].astype(np.int32)]
-        for a in range(0, len(kinds), 100_000):
-            b = slice(a, a + 100_000)
-            yield pa.RecordBatch.from_arrays([pa.array(kinds[b]), *(pa.array(out[f][b]) for f in ("key", "doc", "start", "stop"))],
-                                             ["other", "key", "doc", "start", "stop"])
+def matched(most: int):
+    """Repeated stretches (``other`` is 0), and those whose anchor has others (1, or 2 if it has over ``most``)."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        cells = pa.Table.from_batches(batches, pa.schema([("part", pa.int32()), ("settled", pa.bool_()), ("rows", pa.binary())]))
+        for part in np.unique(np.asarray(cells["part"])) if cells.num_rows else []:
+            own = cells.filter(pa.compute.equal(cells["part"], int(part)))
+            done = unpacked(own.filter(own["settled"])["rows"].to_pylist())
+            rows, again = repeated(unpacked(own.filter(pa.compute.invert(own["settled"]))["rows"].to_pylist()))
+            firsts = {f: v[~again] for f, v in rows.items()}
+            different = np.r_[True, firsts["name"][1:] != firsts["name"][:-1]] | np.r_[True, firsts["key"][1:] != firsts["key"][:-1]]
+            _, at = np.unique(firsts["key"], return_inverse=True)
+            count = np.bincount(at, different)[at] if len(at) else np.zeros(0)
+            kind = np.where(count > most, 2, 1)
+            keep = count > 1
+            out = {f: np.r_[done[f], rows[f][again], firsts[f][keep]] for f, _ in FIELDS}
+            kinds = np.r_[np.zeros(len(done["key"]) + again.sum(), np.int32), kind[keep].astype(np.int32)]
+            for a in range(0, len(kinds), 100_000):
+                b = slice(a, a + 100_000)
+                yield pa.RecordBatch.from_arrays([pa.array(kinds[b]), *(pa.array(out[f][b]) for f in ("key", "doc", "start", "stop"))],
+                                                 ["other", "key", "doc", "start", "stop"])
+
+    return run
 
 
 def small(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -278,7 +282,7 @@ def compared(length: int):
 
 
 def without_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", length: int = LENGTH,
-                    whole_characters: bool = False) -> DataFrame:
+                    whole_characters: bool = False, most_stretches: int = STRETCHES) -> DataFrame:
     """Every text without the bytes of strings that start earlier in the corpus.
 
     A byte goes if a string of ``length`` bytes covers it that also starts in a row with a
@@ -287,6 +291,9 @@ def without_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", le
     of start and stop in bytes) and ``kept`` (the other bytes, as binary). A cut may fall inside
     a character; with ``whole_characters`` what is left of it goes too, so that ``kept`` is text.
 
+    ``most_stretches`` only decides how windows are compared: by suffix arrays, or by
+    their hashes where more stretches than this share an anchor.
+
     Keys are integers. A null text counts as empty. A row with a null key is returned
     whole and not compared. Rows that share a key are taken for one text, so a row given
     twice does not lose its bytes to its copy. Other columns are ignored.
@@ -296,7 +303,7 @@ def without_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", le
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     cells = known.mapInArrow(dealt(length, parts), "part int, settled boolean, rows binary")
     found = tables.saved(cells.repartition(parts, "part").mapInArrow(
-        matched, "other int, key long, doc long, start int, stop int"))
+        matched(most_stretches), "other int, key long, doc long, start int, stop int"))
     wanted = found.filter("other > 0").groupBy(F.col("doc").alias("id")).agg(
         F.collect_list(F.struct("other", "key", "start", "stop")).alias("wanted"))
     texts = rows.mapInArrow(small, "id long, size long, text binary")
