@@ -26,7 +26,7 @@ TERMS = 2000
 #: Least chi-squared value of a word's table of label and occurrence, and least examples that have it.
 LEAST_CHI2, LEAST_EXAMPLES = 25.0, 5
 NEAREST = 15
-BLOCK = 64
+BLOCK = 512
 WORD = re.compile(r"\w+")
 
 
