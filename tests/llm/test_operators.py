@@ -131,6 +131,14 @@ def test_benchmark_items_are_found_whole_and_clean_texts_left_alone(spark, odd_t
     assert {(r["doc_id"], r["item_id"]) for r in got} == {(200, 1), (201, 2)}
 
 
+def test_benchmark_items_are_found_in_capitals_and_without_punctuation(spark):
+    item = "Où est la forêt près du château ? Elle était à côté, là-bas — derrière l'étang gelé."
+    docs = [(1, f"{prose(70)} {item.upper()}!! {prose(71)}"), (2, f"{prose(72)} où est la forêt près du château elle était à côté là bas derrière l étang gelé"),
+            (3, f"{prose(73)} où est la forêt"), (4, item.upper().replace(" ", "!! "))]
+    got = decontamination.contaminated(frame(spark, docs), frame(spark, [(1, item)], "item_id long, text string")).collect()
+    assert {r["doc_id"] for r in got} == {1, 2, 4}
+
+
 def test_languages_of_held_out_documents(spark, sf001):
     rows = languages.document_languages(spark, sf001).join(spark.read.parquet(f"{sf001}/documents.parquet"), "doc_id")
     tested = rows.filter("held_out AND lang IS NOT NULL")

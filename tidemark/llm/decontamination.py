@@ -9,10 +9,12 @@ words of the item's question and answer.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,10 +32,16 @@ BLOCK = 16
 QUESTION = 5
 
 
+def plain(texts: pa.Array) -> pa.Array:
+    """``texts`` in lower case, with one space for whatever is not a letter, mark or digit."""
+    return pa.compute.replace_substring_regex(pa.compute.utf8_lower(texts), r"[^\p{L}\p{M}\p{N}]+", " ")
+
+
 def question_and_answer(text: str) -> tuple[str, str]:
-    """The first sentence and the rest, which is empty if it has no run of words."""
-    words = text.split()
-    cut = next((k for k in range(QUESTION, len(words) - RUN + 1) if words[k - 1][-1] in "?.!"), len(words))
+    """The first sentence and the rest, both plain; the rest is empty if it has no run of words."""
+    sentences = [x.split() for x in plain(pa.array(re.split(r"(?<=[?.!])\s+", text), pa.string())).to_pylist()]
+    words, ends = sum(sentences, []), np.cumsum([len(x) for x in sentences])
+    cut = next((k for k in ends.tolist() if QUESTION <= k <= len(words) - RUN), len(words))
     return " ".join(words[:cut]), " ".join(words[cut:])
 
 
@@ -49,7 +57,7 @@ class ItemIndex:
     """An inverted index of benchmark items with the highest weights of its blocks."""
 
     def __init__(self, ids: list[int], texts: list[str]):
-        hashes, ends = word_hashes(pa.array(texts, pa.string()))
+        hashes, ends = word_hashes(plain(pa.array(texts, pa.string())))
         cuts = [(i, a, min(a + PART, ends[i + 1])) for i in range(len(ids)) for a in range(ends[i], ends[i + 1], PART)]
         self.item = np.array([i for i, _, _ in cuts], np.int64)
         self.ids = np.array(ids, np.int64)
@@ -105,7 +113,7 @@ def contaminated(docs: DataFrame, items: DataFrame, key: str = "doc_id", text: s
     Returns ``key``, ``item_key``, ``score`` (the highest share of the item's BM25 score),
     ``question_overlap`` and ``answer_overlap`` (shares of their three-word runs in the
     document). An item's first sentence is its question, the rest its answer. Both must
-    overlap by half. Items of fewer than three words are not found.
+    overlap by half. Case and punctuation do not matter.
 
     Null and empty texts, of documents or items, match nothing. Repeated documents are
     reported each; repeated items are told apart by their keys. The benchmark has to fit
@@ -117,7 +125,8 @@ def contaminated(docs: DataFrame, items: DataFrame, key: str = "doc_id", text: s
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         index = shared.value
         for part in tables.pieces(batches, "text", 2 << 20):
-            hashes, ends = word_hashes(part.column("text"))
+            texts = plain(part.column("text"))
+            hashes, ends = word_hashes(texts)
             if not len(index.terms) or not len(hashes):
                 continue
             term = np.minimum(np.searchsorted(index.terms, hashes), len(index.terms) - 1)
@@ -134,7 +143,7 @@ def contaminated(docs: DataFrame, items: DataFrame, key: str = "doc_id", text: s
             out = []
             for (d, i), s in rows.items():
                 if d not in runs:
-                    runs[d] = np.unique(shingle_hashes(part.column("text").slice(d, 1), RUN)[0])
+                    runs[d] = np.unique(shingle_hashes(texts.slice(d, 1), RUN)[0])
                 question, answer = index.overlaps(i, runs[d])
                 if min(question, answer) >= OVERLAP:
                     out.append((d, int(index.ids[i]), s, question, answer))
