@@ -23,6 +23,8 @@ LENGTH = 100
 ANCHOR = 24
 #: An anchor with more different stretches than this has its windows compared one by one, by their hashes.
 STRETCHES = 500
+#: Windows of very frequent anchors that a task holds at a time, about.
+WINDOWS = 1_000_000
 SEPARATOR = 255  # not a byte of UTF-8
 PLACE_BITS = np.uint64(26)
 FIELDS = (("key", np.int64), ("name", np.int64), ("doc", np.int64), ("start", np.int32), ("stop", np.int32))
@@ -152,27 +154,63 @@ def whole(text: bytes, size: int) -> bytes:
     return pa.decompress(text, size, "zstd", asbytes=True) if size else b""
 
 
+def spans_of(doc: np.ndarray, place: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The (doc, start, stop) of the runs that windows at these places make up."""
+    order = np.lexsort((place, doc))
+    doc, place = doc[order], place[order]
+    new = np.r_[True, (doc[1:] != doc[:-1]) | (place[1:] > place[:-1] + 1)] if len(doc) else np.zeros(0, bool)
+    first = np.flatnonzero(new)
+    last = np.r_[first[1:], len(doc)][: len(first)] - 1
+    return doc[first], place[first], place[last] + length
+
+
+def piece_rows(doc, start, key=None, half=None, stop=None, raw=None) -> pa.RecordBatch:
+    given = {"key": (key, pa.int64()), "half": (half, pa.int64()), "doc": (doc, pa.int64()), "start": (start, pa.int32()),
+             "stop": (stop, pa.int32()), "bytes": (raw, pa.binary())}
+    return pa.RecordBatch.from_arrays([pa.nulls(len(doc), t) if v is None else pa.array(v, t) for v, t in given.values()], list(given))
+
+
+def settled_windows(windows: list[np.ndarray], length: int) -> Iterator[pa.RecordBatch]:
+    """The first of each group of equal windows, by its hashes, and the runs that the others make up."""
+    one, half, doc, start = np.concatenate(windows, axis=1)
+    order = np.lexsort((start, doc, half, one))
+    one, half, doc, start = one[order], half[order], doc[order], start[order]
+    new = np.r_[True, (one[1:] != one[:-1]) | (half[1:] != half[:-1])]
+    first = np.maximum.accumulate(np.where(new, np.arange(len(new)), 0))
+    later = (doc != doc[first]) | (start != start[first])
+    yield piece_rows(doc[new], start[new], one[new], half[new])
+    runs = spans_of(doc[later], start[later], length)
+    yield piece_rows(runs[0], runs[1], stop=runs[2])
+
+
 def cut(length: int):
-    """The bytes of stretches to compare, or for those of very frequent anchors the hashes of their windows."""
+    """The bytes of stretches to compare, or for those of very frequent anchors the hashes of their windows.
+
+    Windows that repeat within a task are settled there, so that few of a frequent passage's windows move on.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        windows: list[np.ndarray] = []
         for part in tables.pieces(batches, "text", 1 << 19):
             out = []
             for doc, size, text, wanted in zip(*(part.column(c).to_pylist() for c in ("id", "size", "text", "wanted"))):
                 raw, made = whole(text, size), None
                 for w in wanted:
                     if w["other"] == 1:
-                        out.append((w["key"], 0, doc, w["start"], raw[w["start"]:w["stop"]]))
+                        out.append((doc, w["start"], w["key"], raw[w["start"]:w["stop"]]))
                     else:
                         made = made or prefix_sums(np.frombuffer(raw, np.uint8))
                         at = np.arange(w["start"], w["stop"] - length + 1)
-                        one = string_hashes(made, at, at + length).view(np.int64).tolist()
-                        half = string_hashes(made, at, at + length // 2).view(np.int64).tolist()
-                        out += [(a, b, doc, int(i), None) for a, b, i in zip(one, half, at)]
-            columns = list(zip(*out)) or [[]] * 5
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.binary()))],
-                ["key", "half", "doc", "start", "bytes"])
+                        windows.append(np.stack([string_hashes(made, at, at + length).view(np.int64),
+                                                 string_hashes(made, at, at + length // 2).view(np.int64), np.full(len(at), doc), at]))
+            if out:
+                doc, start, key, raw = zip(*out)
+                yield piece_rows(doc, start, key, raw=raw)
+            if sum(w.shape[1] for w in windows) > WINDOWS:
+                yield from settled_windows(windows, length)
+                windows = []
+        if windows:
+            yield from settled_windows(windows, length)
 
     return run
 
@@ -262,13 +300,8 @@ def compared(length: int):
         def settle() -> pa.RecordBatch:
             rows = pa.concat_tables(held)
             doc, place = earlier_windows(rows["bytes"].to_pylist(), np.asarray(rows["doc"]), np.asarray(rows["start"]), length)
-            order = np.lexsort((place, doc))
-            doc, place = doc[order], place[order]
-            new = np.r_[True, (doc[1:] != doc[:-1]) | (place[1:] > place[:-1] + 1)] if len(doc) else np.zeros(0, bool)
-            first = np.flatnonzero(new)
-            last = np.r_[first[1:], len(doc)][: len(first)] - 1
-            return pa.RecordBatch.from_arrays([pa.array(doc[first]), pa.array(place[first], pa.int32()),
-                                               pa.array(place[last] + length, pa.int32())], ["doc", "start", "stop"])
+            doc, start, stop = spans_of(doc, place, length)
+            return pa.RecordBatch.from_arrays([pa.array(doc), pa.array(start, pa.int32()), pa.array(stop, pa.int32())], ["doc", "start", "stop"])
 
         for met in groups.meetings(batches, ["key"]):
             held.append(met)
@@ -307,15 +340,17 @@ def without_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", le
     wanted = found.filter("other > 0").groupBy(F.col("doc").alias("id")).agg(
         F.collect_list(F.struct("other", "key", "start", "stop")).alias("wanted"))
     texts = rows.mapInArrow(small, "id long, size long, text binary")
-    pieces = texts.join(wanted, "id").mapInArrow(cut(length), "key long, half long, doc long, start int, bytes binary")
+    pieces = texts.join(wanted, "id").mapInArrow(
+        cut(length), "key long, half long, doc long, start int, stop int, bytes binary")
     pieces = tables.saved(pieces)
     by_suffixes = pieces.filter("bytes IS NOT NULL").select("key", "doc", "start", "bytes").repartition("key")
     by_suffixes = by_suffixes.sortWithinPartitions("key").mapInArrow(compared(length), "doc long, start int, stop int")
-    windows = pieces.filter("bytes IS NULL").select("key", "half", F.struct("doc", "start").alias("at"))
+    windows = pieces.filter("half IS NOT NULL").select("key", "half", F.struct("doc", "start").alias("at"))
     firsts = windows.groupBy("key", "half").agg(F.min("at").alias("first"), F.count("*").alias("n")).filter("n > 1")
     by_windows = windows.join(firsts, ["key", "half"]).filter("at != first").select(
         "at.doc", "at.start", (F.col("at.start") + length).alias("stop"))
-    spans = found.filter("other = 0").select("doc", "start", "stop").union(by_suffixes).union(by_windows)
+    here = pieces.filter("stop IS NOT NULL").select("doc", "start", "stop")
+    spans = found.filter("other = 0").select("doc", "start", "stop").union(here).union(by_suffixes).union(by_windows)
     spans = spans.groupBy(F.col("doc").alias("id")).agg(
         F.collect_list(F.shiftleft(F.col("start").cast("long"), 32) + F.col("stop")).alias("spans"))
     out = texts.join(spans, "id", "left").mapInArrow(
