@@ -7,7 +7,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from tidemark.plans import churn, churn_sql
+from tidemark.plans import churn, churn_sql, churn_tables, churn_tables_sql
 from tests.oracle import assert_same_rows
 
 CASES = [
@@ -31,6 +31,9 @@ CASES = [
     (churn.pre_churn_usage_signals, churn_sql.PRE_CHURN_USAGE_SIGNALS_SQL, None),
     (churn.support_ticket_summary, churn_sql.SUPPORT_TICKET_SUMMARY_SQL, None),
     (churn.cohort_revenue_retention, churn_sql.COHORT_REVENUE_RETENTION_SQL, ["cohort_month", "month_number"]),
+    (churn.cohort_survival_curve, churn_sql.COHORT_SURVIVAL_CURVE_SQL, None),
+    (churn.quarterly_churn_rates, churn_sql.QUARTERLY_CHURN_RATES_SQL, None),
+    (churn_tables.describe_categorical_columns, churn_tables_sql.DESCRIBE_CATEGORICAL_COLUMNS_SQL, None),
 ]
 
 

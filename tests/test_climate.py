@@ -30,6 +30,7 @@ CASES = [
     (climate.sunshine_markers, climate_sql.SUNSHINE_MARKERS_SQL),
     (climate.describe_observations, climate_sql.DESCRIBE_OBSERVATIONS_SQL),
     (climate.station_monthly_anomalies, climate_sql.STATION_MONTHLY_ANOMALIES_SQL),
+    (climate.station_warming_rates, climate_sql.STATION_WARMING_RATES_SQL),
 ]
 
 

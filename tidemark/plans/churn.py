@@ -249,6 +249,54 @@ def cohort_matrix_of(subs: DataFrame, usage: DataFrame, months: int = 12) -> Dat
                       ).orderBy("cohort_month")
 
 
+def cohort_survival_of(subs: DataFrame, as_of: _dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """Share of each join-month cohort not yet churned at each tenure month that ended before ``as_of``.
+
+    A churned subscriber's lifetime runs to the month of the churn date, or over the
+    stored tenure where that date is missing or precedes the join date.
+    """
+    dated = F.col("churn_date") >= F.col("join_date")
+    lifetime = F.when(F.col("churn"), F.when(dated, months_between_starts("join_date", "churn_date"))
+                      .otherwise(F.greatest("tenure_months", F.lit(0))))
+    cells = subs.groupBy(month_start("join_date").alias("cohort_month"), lifetime.cast("int").alias("lifetime")).agg(
+        F.count(F.lit(1)).alias("n"))
+    cohorts = cells.groupBy("cohort_month").agg(
+        F.sum("n").alias("cohort_size"),
+        F.map_from_entries(F.collect_list(F.when(F.col("lifetime").isNotNull(), F.struct("lifetime", "n")))).alias("ends"))
+    last = months_between_starts("cohort_month", F.lit(as_of)) - 1
+    months = cohorts.filter(last >= 0).select("*", F.explode(F.sequence(F.lit(0), last)).alias("tenure_month"))
+    so_far = Window.partitionBy("cohort_month").orderBy("tenure_month")
+    return (months.withColumn("churned", F.coalesce(F.try_element_at("ends", "tenure_month"), F.lit(0).cast("long")))
+            .withColumn("survivors", F.col("cohort_size") - F.sum("churned").over(so_far))
+            .select("cohort_month", "tenure_month", "cohort_size", "churned", "survivors",
+                    rate_pct("survivors", "cohort_size", 1, 5).alias("survival_pct")))
+
+
+def quarterly_churn_of(subs: DataFrame, as_of: _dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """Share of the subscribers active at each quarter's start who left within it, for quarters over by ``as_of``.
+
+    Subscribers are first counted per pair of join and end quarter, so what is spread
+    over the quarters is bounded by the calendar.
+    """
+    end = F.when(F.col("churn_date") >= F.col("join_date"), F.col("churn_date")).otherwise(
+        F.add_months("join_date", F.greatest("tenure_months", F.lit(0))))
+    cells = subs.groupBy(F.trunc("join_date", "quarter").alias("joined"),
+                         F.trunc(F.when(F.col("churn"), end), "quarter").alias("ended")).agg(F.count(F.lit(1)).alias("n"))
+    last = F.add_months(F.trunc(F.lit(as_of), "quarter"), -3)
+
+    def spread(rows: DataFrame, first, to, n, churned) -> DataFrame:
+        quarters = F.when(first <= to, F.sequence(first, to, F.expr("INTERVAL 3 MONTHS")))
+        return rows.select("*", F.explode(quarters).alias("quarter_start")).select(
+            "quarter_start", n.cast("long").alias("n"), churned.cast("long").alias("churned"))
+
+    active = spread(cells, F.add_months("joined", 3), F.least("ended", last), F.col("n"),
+                    F.when(F.col("ended") == F.col("quarter_start"), F.col("n")).otherwise(0))
+    every = spread(cells.agg(F.min("joined").alias("joined")), F.col("joined"), last, F.lit(0), F.lit(0))
+    return (active.union(every).groupBy("quarter_start")
+            .agg(F.sum("n").alias("customers_at_start"), F.sum("churned").alias("churned"))
+            .select("*", rate_pct("churned", "customers_at_start").alias("churn_rate_pct")))
+
+
 def cohort_revenue_retention_of(subs: DataFrame, usage: DataFrame) -> DataFrame:
     """Share of each join-month cohort's monthly charges held by members with usage in each later month.
 
@@ -528,3 +576,13 @@ def pre_churn_usage_signals(spark: SparkSession, data_dir: str) -> DataFrame:
 def support_ticket_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ticket counts, resolution mix, days to close and satisfaction per category."""
     return support_ticket_summary_of(read_table(spark, data_dir, "support_tickets"))
+
+
+def cohort_survival_curve(spark: SparkSession, data_dir: str, as_of: _dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """Share of each join-month cohort not yet churned at each tenure month."""
+    return cohort_survival_of(read_table(spark, data_dir, "subscribers"), as_of)
+
+
+def quarterly_churn_rates(spark: SparkSession, data_dir: str, as_of: _dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """Share of subscribers active at each quarter's start who left during it."""
+    return quarterly_churn_of(read_table(spark, data_dir, "subscribers"), as_of)

@@ -242,3 +242,38 @@ SELECT c.cohort_month, CAST(t.total AS DECIMAL(20,2)) AS cohort_charges, c.month
 FROM cells c JOIN totals t USING (cohort_month)
 ORDER BY c.cohort_month, c.month_number
 """
+
+COHORT_SURVIVAL_CURVE_SQL = """
+WITH lives AS (
+  SELECT date_trunc('month', join_date)::DATE AS cohort_month,
+         CASE WHEN NOT churn THEN NULL
+              WHEN churn_date >= join_date
+              THEN date_diff('month', date_trunc('month', join_date), date_trunc('month', churn_date))
+              ELSE greatest(tenure_months, 0) END AS life
+  FROM subscribers),
+months AS (
+  SELECT cohort_month, unnest(range(0, date_diff('month', cohort_month, DATE '2024-07-01'))) AS t
+  FROM (SELECT DISTINCT cohort_month FROM lives)),
+counted AS (
+  SELECT cohort_month, t::INTEGER AS tenure_month, count(*) AS cohort_size, count(*) FILTER (life = t) AS churned,
+         count(*) FILTER (life IS NULL OR life > t) AS survivors
+  FROM months JOIN lives USING (cohort_month) GROUP BY ALL)
+SELECT *, ((2000 * survivors + cohort_size) // (2 * cohort_size) / 10)::DECIMAL(5,1) AS survival_pct FROM counted
+"""
+
+QUARTERLY_CHURN_RATES_SQL = """
+WITH lives AS (
+  SELECT join_date, CASE WHEN NOT churn THEN NULL WHEN churn_date >= join_date THEN churn_date
+                         ELSE (join_date + to_months(greatest(tenure_months, 0)))::DATE END AS ended
+  FROM subscribers),
+quarters AS (
+  SELECT unnest(generate_series(date_trunc('quarter', min(join_date)), TIMESTAMP '2024-04-01', INTERVAL 3 MONTH))::DATE AS q
+  FROM lives),
+counted AS (
+  SELECT q AS quarter_start, count(*) FILTER (join_date < q AND (ended IS NULL OR ended >= q)) AS customers_at_start,
+         count(*) FILTER (join_date < q AND ended >= q AND ended < q + INTERVAL 3 MONTH) AS churned
+  FROM quarters, lives GROUP BY q)
+SELECT *, CASE WHEN customers_at_start > 0 THEN
+  ((20000 * churned + customers_at_start) // (2 * customers_at_start) / 100)::DECIMAL(5,2) END AS churn_rate_pct
+FROM counted
+"""

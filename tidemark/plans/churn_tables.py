@@ -16,6 +16,7 @@ from tidemark.functions.columns import month_start
 from tidemark.operators.quality import (
     Rule, duplicate_keys, flag_rules, orphan_rows, violation_counts, latest_per_key, merge_latest,
 )
+from tidemark.operators.stats import describe_categories
 from tidemark.session import work_dir
 from tidemark.sources.tables import (
     SUBSCRIBERS_SCHEMA, SUPPORT_TICKETS_SCHEMA, USAGE_EVENTS_SCHEMA, conform, read_table, replace_table,
@@ -214,3 +215,8 @@ def usage_month_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge all usage reports into a stored table with one current row per subscriber-month."""
     table = f"{work_dir(spark, 'usage-months')}/usage_months"
     return merge_usage_batch(spark, read_table(spark, data_dir, "usage_events"), table)
+
+
+def describe_categorical_columns(spark: SparkSession, data_dir: str, table: str = "subscribers") -> DataFrame:
+    """Values, distinct values and the most frequent value of every text and boolean column of a table."""
+    return describe_categories(read_table(spark, data_dir, table))

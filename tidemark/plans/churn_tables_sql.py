@@ -80,3 +80,14 @@ FROM (SELECT *, CAST(date_trunc('month', event_month) AS DATE) AS usage_month,
       FROM usage_events)
 WHERE rn = 1
 """
+
+_CATEGORIES = ("gender senior_citizen partner dependents phone_service multiple_lines internet_service online_security "
+               "online_backup device_protection tech_support streaming_tv streaming_movies contract_type "
+               "paperless_billing payment_method churn").split()
+
+DESCRIBE_CATEGORICAL_COLUMNS_SQL = "\nUNION ALL ".join(f"""
+SELECT '{c}' AS column_name, count({c}) AS count, count(DISTINCT {c}) AS unique,
+       (SELECT {c}::VARCHAR FROM subscribers WHERE {c} IS NOT NULL GROUP BY {c}
+        ORDER BY count(*) DESC, {c}::VARCHAR LIMIT 1) AS top,
+       (SELECT count(*) FROM subscribers WHERE {c} IS NOT NULL GROUP BY {c} ORDER BY 1 DESC LIMIT 1) AS freq
+FROM subscribers""" for c in _CATEGORIES)

@@ -168,6 +168,31 @@ def observation_histograms_of(obs: DataFrame) -> DataFrame:
     return equal_width_histogram(long, ["station_id", "measure"], "value", 10)
 
 
+def warming_rates_of(obs: DataFrame) -> DataFrame:
+    """Least-squares trend of the annual mean temperatures per station, in degrees per decade.
+
+    Only years with twelve observed values count; nothing is filled, as that would
+    distort the trend. The rate needs two such years, its standard error three.
+    """
+    months = obs.filter(F.col("mm").between(1, 12)).dropDuplicates(["station_id", "yyyy", "mm"])
+    measures = {"tmax": "tmax_degc", "tmin": "tmin_degc"}
+    values = {m: F.when(~F.isnan(c) & (F.abs(c) < F.lit(float("inf"))), F.col(c)) for m, c in measures.items()}
+    years = months.groupBy("station_id", "yyyy").agg(
+        *[F.when(F.count(v) == 12, F.avg(v)).alias(m) for m, v in values.items()])
+    long = years.select("station_id", "yyyy", F.explode(F.array(*[
+        F.struct(F.lit(m).alias("measure"), F.col(m).alias("mean")) for m in measures])).alias("p")).select(
+        "station_id", "p.measure", "p.mean", F.when(F.col("p.mean").isNotNull(), F.col("yyyy")).alias("year"))
+    x = F.col("year").cast("double")
+    lines = long.groupBy("station_id", "measure").agg(
+        F.count("year").alias("years"), F.min("year").alias("first_year"), F.max("year").alias("last_year"),
+        F.regr_sxx("mean", x).alias("sxx"), F.regr_sxy("mean", x).alias("sxy"), F.regr_syy("mean", x).alias("syy"))
+    left = F.greatest(F.col("syy") - F.col("sxy") * F.col("sxy") / F.col("sxx"), F.lit(0.0))
+    return lines.select(
+        "station_id", "measure", "years", "first_year", "last_year",
+        F.when(F.col("years") >= 2, 10 * F.col("sxy") / F.col("sxx")).alias("degc_per_decade"),
+        F.when(F.col("years") >= 3, 10 * F.sqrt(left / ((F.col("years") - 2) * F.col("sxx")))).alias("std_error"))
+
+
 def sunshine_markers_of(obs: DataFrame) -> DataFrame:
     """Station-months per sunshine marker, with the first and last year it occurs."""
     once = obs.dropDuplicates(["station_id", "yyyy", "mm"])
@@ -311,6 +336,11 @@ def station_decade_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     return decade_trends_of(clean_observations_of(_obs(spark, data_dir)))
 
 
+def station_warming_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trend of annual mean temperatures per station, in degrees per decade with its standard error."""
+    return warming_rates_of(_obs(spark, data_dir))
+
+
 def observation_years(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distinct years of record per station."""
     return observation_years_of(_obs(spark, data_dir))

@@ -198,3 +198,21 @@ SELECT station_id, obs_date, yyyy, mm,
        tmax_degc - avg(tmax_degc) OVER w AS tmax_anomaly, tmin_degc - avg(tmin_degc) OVER w AS tmin_anomaly,
        rain_mm - avg(rain_mm) OVER w AS rain_anomaly, sun_hours - avg(sun_hours) OVER w AS sun_anomaly
 FROM clean WINDOW w AS (PARTITION BY station_id, mm)"""
+
+STATION_WARMING_RATES_SQL = """
+WITH months AS (SELECT DISTINCT station_id, yyyy, mm, tmax_degc, tmin_degc FROM observations WHERE mm BETWEEN 1 AND 12),
+long AS (SELECT station_id, yyyy, 'tmax' AS measure, tmax_degc AS v FROM months
+         UNION ALL SELECT station_id, yyyy, 'tmin', tmin_degc FROM months),
+years AS (SELECT station_id, measure, yyyy, avg(v) FILTER (isfinite(v)) AS y, count(*) FILTER (isfinite(v)) AS n
+          FROM long GROUP BY ALL),
+full_years AS (SELECT station_id, measure, yyyy, y FROM years WHERE n = 12),
+line AS (SELECT station_id, measure, count(*) AS n, min(yyyy) AS a, max(yyyy) AS b, regr_slope(y, yyyy) AS slope,
+                regr_intercept(y, yyyy) AS base, regr_sxx(y, yyyy) AS sxx FROM full_years GROUP BY ALL),
+errors AS (SELECT station_id, measure, sum(power(y - base - slope * yyyy, 2)) AS r
+           FROM full_years JOIN line USING (station_id, measure) GROUP BY ALL)
+SELECT s.station_id, s.measure, coalesce(n, 0)::BIGINT AS years, a AS first_year, b AS last_year,
+       CASE WHEN n >= 2 THEN 10 * slope END AS degc_per_decade,
+       CASE WHEN n >= 3 THEN 10 * sqrt(r / ((n - 2) * sxx)) END AS std_error
+FROM (SELECT DISTINCT station_id, measure FROM long) s LEFT JOIN line USING (station_id, measure)
+LEFT JOIN errors USING (station_id, measure)
+"""
