@@ -153,3 +153,16 @@ def test_fitted_models_store_consistent_coefficients(spark, sf001, scratch):
         assert len(row.deltas) == len(row.changepoints) <= fc.N_CHANGEPOINTS
         assert len(row.betas) == len(row.features) >= sum(2 * o for _, _, o in fc.SEASONALITIES)
         assert row.sigma > 0 and row.y_scale > 0 and row.days >= 60
+
+
+def test_components_make_up_the_forecast(spark, sf001):
+    parts = fc.forecast_components(spark, sf001).toPandas()
+    whole = fc.revenue_forecast(spark, sf001).toPandas()
+    assert list(parts["ds"]) == list(whole["ds"]) and np.allclose(parts["yhat"], whole["yhat"])
+    effects = parts[["yearly", "weekly", "monthly", "holidays"]].sum(axis=1)
+    assert np.allclose(np.log1p(parts["yhat"]), parts["trend"] * (1 + effects), atol=1e-6)
+    future = parts[parts["is_future"]]
+    assert abs(future["weekly"][:7].sum()) < 1e-6 and abs(future["monthly"][:61].sum()) < 1e-6
+    assert np.allclose(np.diff(future["trend"], 2), 0, atol=1e-6)
+    days = {r.day for r in fc.holiday_windows(spark.read.parquet(f"{sf001}/holidays.parquet")).collect()}
+    assert (parts.loc[~parts["ds"].isin(days), "holidays"] == 0).all()

@@ -182,11 +182,24 @@ class SeriesModel:
         span = self.day1 - self.day0
         return (days - self.day0) / span if span > 0 else np.zeros(len(days))
 
-    def predict(self, days, holiday_lists):
-        """(yhat, lower, upper) on the log scale for the given days (days since 1970-01-01)."""
+    def trend(self, days):
+        """The piecewise-linear trend, as a share of the series' scale."""
         t = self.scaled_time(days)
         hinge = np.maximum(t[:, None] - self.s[None, :], 0.0) if len(self.s) else np.zeros((len(t), 0))
-        g = self.k * t + self.m + hinge @ self.delta
+        return self.k * t + self.m + hinge @ self.delta
+
+    def components(self, days, holiday_lists):
+        """The trend on the log scale, and each seasonal effect and all holiday effects as fractions of it."""
+        effects = _design(days, holiday_lists, self.names) * self.beta
+        parts, start = {"trend": self.trend(days) * self.y_scale}, 0
+        for name, _, order in SEASONALITIES:
+            parts[name] = effects[:, start:start + 2 * order].sum(axis=1)
+            start += 2 * order
+        return parts | {"holidays": effects[:, start:].sum(axis=1)}
+
+    def predict(self, days, holiday_lists):
+        """(yhat, lower, upper) on the log scale for the given days (days since 1970-01-01)."""
+        t, g = self.scaled_time(days), self.trend(days)
         w = 1.0 + _design(days, holiday_lists, self.names) @ self.beta
         yhat = g * w
         rate = float(len(self.s))
@@ -268,10 +281,11 @@ def _active(days, calendar) -> list:
     return [calendar.get(d) for d in pd.to_datetime(pd.Series(days)).dt.date]
 
 
+COMPONENTS = ("trend", *(name for name, _, _ in SEASONALITIES), "holidays")
 FORECAST_FIELDS = [T.StructField("ds", T.DateType()), T.StructField("revenue", T.DecimalType(28, 2)),
                    T.StructField("yhat_log", T.DoubleType()), T.StructField("lower_log", T.DoubleType()),
                    T.StructField("upper_log", T.DoubleType()), T.StructField("is_future", T.BooleanType()),
-                   T.StructField("status", T.StringType())]
+                   T.StructField("status", T.StringType()), *(T.StructField(c, T.DoubleType()) for c in COMPONENTS)]
 
 
 def _forecast_group(keys, min_days, horizon, calendar):
@@ -280,14 +294,16 @@ def _forecast_group(keys, min_days, horizon, calendar):
         key_values = {k: observed[k].iloc[0] for k in keys}
         if len(observed) < min_days:
             return pd.DataFrame([{**key_values, "ds": None, "revenue": None, "yhat_log": None, "lower_log": None,
-                                  "upper_log": None, "is_future": None, "status": "too_short"}])
+                                  "upper_log": None, "is_future": None, "status": "too_short",
+                                  **dict.fromkeys(COMPONENTS)}])
         model = fit_series(_days(observed["ds"]), observed["y"].to_numpy(dtype=float),
                            _active(observed["ds"], calendar))
         last = pd.Timestamp(observed["ds"].iloc[-1])
         future = pd.date_range(last + pd.Timedelta(days=1), periods=horizon, freq="D").date
         days = list(observed["ds"]) + list(future)
-        yhat, lower, upper = model.predict(_days(pd.Series(days)), _active(days, calendar))
-        out = pd.DataFrame({"ds": days,
+        numbers, active = _days(pd.Series(days)), _active(days, calendar)
+        yhat, lower, upper = model.predict(numbers, active)
+        out = pd.DataFrame({"ds": days, **model.components(numbers, active),
                             "revenue": list(observed["revenue"]) + [None] * len(future),
                             "yhat_log": yhat, "lower_log": lower, "upper_log": upper,
                             "is_future": [False] * len(observed) + [True] * len(future), "status": "ok"})
@@ -327,6 +343,13 @@ def revenue_forecast_of(tx: DataFrame, holidays: DataFrame, horizon: int = HORIZ
             .orderBy("ds"))
 
 
+def forecast_components_of(tx: DataFrame, holidays: DataFrame, horizon: int = HORIZON_DAYS) -> DataFrame:
+    """The revenue forecast taken apart: ln(1 + yhat) is the trend times 1 plus all effects of the day."""
+    fc = forecast_series(daily_revenue_of(tx), holidays, (), horizon)
+    return fc.select("ds", *COMPONENTS, _to_revenue("yhat_log").alias("yhat"), _to_revenue("lower_log").alias("yhat_lower"),
+                     _to_revenue("upper_log").alias("yhat_upper"), "is_future").orderBy("ds")
+
+
 def series_daily(tx: DataFrame) -> DataFrame:
     """Daily revenue per (region, category) series: region trimmed and present, category normalized."""
     rows = (tx.filter(F.col("region").isNotNull())
@@ -638,6 +661,14 @@ def revenue_forecast(spark: SparkSession, data_dir: str, target_dir: str | None
     return read_csv(spark, path, fc.schema).orderBy("ds")
 
 
+def forecast_components(spark: SparkSession, data_dir: str, target_dir: str | None = None) -> DataFrame:
+    """Trend, seasonal and holiday effects behind each day's forecast, also written with bounds as headered CSV."""
+    parts = forecast_components_of(_tx(spark, data_dir), _holidays(spark, data_dir))
+    path = (target_dir or work_dir(spark, "forecast-components")).rstrip("/") + "/components_csv"
+    write_csv(parts.coalesce(1), path)
+    return read_csv(spark, path, parts.schema).drop("yhat_lower", "yhat_upper").orderBy("ds")
+
+
 def forecast_backtest(spark: SparkSession, data_dir: str, target_dir: str | None = None) -> DataFrame:
     """Expanding-window backtest of the revenue model; per-horizon metrics are written beside it."""
     cv = backtest_of(_tx(spark, data_dir), _holidays(spark, data_dir))
