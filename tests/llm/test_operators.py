@@ -154,6 +154,14 @@ def test_toxic_examples_vote(spark):
     assert got[0]["score"] > 0.5 and got[0]["evidence"] and all(r["score"] < 0.5 for r in got[1:])
 
 
+def test_rare_toxic_words_count_beside_many_copies(spark):
+    examples = [(i, prose(i, 30) + (" vile" if i < 3 else ""), int(i < 3)) for i in range(80)]
+    copies = [(i, "foul " + prose(500, 200), 1) for i in range(100, 300)]
+    index = toxicity.fit(frame(spark, examples + copies, "id long, text string, label int"))
+    got = toxicity.score(frame(spark, [(1, "vile " + prose(600, 5)), (2, prose(601, 30))]), index).orderBy("doc_id").collect()
+    assert got[0]["score"] > 0.5 > got[1]["score"] and set(got[0]["evidence"][:3]) == {0, 1, 2}
+
+
 def test_grades_rise_with_the_text(spark):
     texts = pa.array([prose(i, 40) + " good" * (3 * (i % 3)) for i in range(150)])
     model = ratings.fit_grades(texts, np.arange(150) % 3)

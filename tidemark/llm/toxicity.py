@@ -1,16 +1,18 @@
 """Toxicity of texts from their nearest labelled examples.
 
-Examples and texts are TF-IDF vectors over the words that go with the label. A text's
-nearest examples by exact cosine are found in an inverted index whose postings lie in
-blocks with their highest weights: blocks that cannot hold a nearer example are skipped.
-The nearest examples vote, nearer ones with more weight.
+Examples and texts are TF-IDF vectors over all words of the examples. Words that go with
+the label weigh more. A text's nearest examples by exact cosine are found in an inverted
+index, which lists the examples of every word. The nearest examples vote, nearer ones with
+more weight.
 """
 
 from __future__ import annotations
 
+import pickle
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -19,109 +21,128 @@ from pyspark.sql import functions as F
 
 from tidemark.llm import tables
 
-#: Labelled examples that the index holds, about; more are sampled.
+#: Different labelled texts that the index holds, about; more are sampled.
 EXAMPLES = 20_000
-#: Words of the vectors: those whose share of examples differs most between the labels.
-TERMS = 2000
-#: Least chi-squared value of a word's table of label and occurrence, and least examples that have it.
-LEAST_CHI2, LEAST_EXAMPLES = 25.0, 5
+#: Weight of a word without any link to the label, where 1 is that of a word that decides it.
+UNLINKED = 0.01
+#: Weight of a component that all texts share. Texts without telling words are near each other by it.
+SHARED = 0.15
 NEAREST = 15
-BLOCK = 512
+#: The most frequent words, whose weights in all examples are kept as a matrix, and texts that are compared at a time.
+FREQUENT, TOGETHER = 512, 64
 WORD = re.compile(r"\w+")
 
 
 class ExampleIndex:
     """Labelled TF-IDF vectors, searched exactly for the nearest by cosine."""
 
-    def __init__(self, terms: list[str], idf: np.ndarray, texts: list[str], labels: np.ndarray, ids: np.ndarray):
-        self.terms, self.idf = {t: i for i, t in enumerate(terms)}, idf
-        vectors = [self.vector(t) for t in texts]
-        some = [i for i, v in enumerate(vectors) if v is not None]
-        none = np.array([v is None for v in vectors], bool)
-        #: What a text without any of the words is likely to be, and any text.
-        self.without = float((labels[none].sum() + labels.mean()) / (none.sum() + 1)) if len(labels) else 0.0
-        self.share = float(labels.mean()) if len(labels) else 0.0
-        # Examples with the same strongest word are neighbours, so that blocks differ in their highest weights.
-        some.sort(key=lambda i: (int(vectors[i][0][vectors[i][1].argmax()]), i))
-        self.labels, self.ids = labels[some].astype(float), ids[some]
-        self.weights = np.zeros((len(terms), -(-len(some) // BLOCK) * BLOCK), np.float32)
-        for place, i in enumerate(some):
-            self.weights[vectors[i][0], place] = vectors[i][1]
-        self.highest = self.weights.reshape(len(terms), -1, BLOCK).max(axis=2) if some else np.zeros((len(terms), 0))
-        self._known: dict = {}
-
-    def vector(self, text: str | None) -> tuple[np.ndarray, np.ndarray] | None:
-        """Term numbers and weights of unit length, or None without any of the terms."""
-        words = WORD.findall((text or "").lower())
-        if self.terms.keys().isdisjoint(words):
-            return None
-        counts = sorted(Counter(self.terms[w] for w in words if w in self.terms).items())
-        at, n = np.array(counts).T
-        weight = (1 + np.log(n)) * self.idf[at]
-        return at, weight / np.linalg.norm(weight)
-
-    def nearest(self, at: np.ndarray, weight: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Places and cosines of the nearest examples; of equally near ones those first in the index."""
-        bounds = weight @ self.highest[at]
-        places, cosines = np.zeros(0, np.int64), np.zeros(0)
-        for block in np.argsort(-bounds, kind="stable"):
-            if bounds[block] <= 0 or len(cosines) >= NEAREST and bounds[block] < cosines[-1] - 1e-6:
-                break
-            start = block * BLOCK
-            found = weight @ self.weights[at, start:start + BLOCK]
-            hits = np.flatnonzero(found > 0)
-            places, cosines = np.r_[places, start + hits], np.r_[cosines, found[hits]]
-            order = np.lexsort((places, -cosines.round(6)))[:NEAREST]
-            places, cosines = places[order], cosines[order]
-        return places, cosines
-
-    def score(self, text: str | None) -> tuple[float, list[int]]:
-        """The weighted share of toxic examples among the nearest, and the ids of these examples."""
-        vector = self.vector(text)
-        if vector is None:
-            return self.without, []
-        key = (vector[0].tobytes(), vector[1].tobytes())
-        if key not in self._known:
-            if len(self._known) > 100_000:
-                self._known.clear()
-            places, cosines = self.nearest(*vector)
-            votes = cosines / (1.05 - np.minimum(cosines, 1))
-            score = (votes @ self.labels[places] + self.share) / (votes.sum() + 1)
-            self._known[key] = float(score), self.ids[places].tolist()
-        return self._known[key]
+    def __init__(self, texts: Iterable[str], labels: np.ndarray, ids: np.ndarray):
+        """``texts`` are different from each other; a label is the share of its text's copies that have the label 1."""
+        terms: dict[str, int] = {}
+        counted = []
+        for text in texts:
+            counts = Counter(WORD.findall(text.lower()))
+            counted.append((np.array([terms.setdefault(w, len(terms)) for w in counts], np.int32),
+                            np.fromiter(counts.values(), np.int32, len(counts))))
+        term, often = (np.concatenate([np.zeros(0, np.int32), *x]) for x in (zip(*counted) if counted else ((), ())))
+        place = np.repeat(np.arange(len(counted), dtype=np.int32), [len(t) for t, _ in counted])
+        del counted
+        # Words are numbered from the most frequent on.
+        df = np.bincount(term, minlength=len(terms))
+        by_df = np.argsort(-df, kind="stable")
+        order = np.argsort(np.argsort(by_df).astype(np.int32)[term], kind="stable")
+        # Weights follow on first use, which spares the memory of a process that only sends the index on.
+        self.strength = None
+        self._given = np.array(list(terms), object)[by_df].tolist(), df[by_df], place[order], often[order], labels.astype(float), ids
+
+    def _weigh(self, *given) -> None:
+        """Weights of all words, from the examples of each and how often they have it."""
+        words, df, self.places, often, self.labels, self.ids = given
+        n, every = len(self.ids), self.labels.sum()
+        self.share = float(every / max(n, 1))
+        self.terms, self.ends = {w: i for i, w in enumerate(words)}, np.r_[0, np.cumsum(df)]
+        toxic = np.add.reduceat(self.labels[self.places], self.ends[:-1]) if len(df) else np.zeros(0)
+        # The correlation of a word's occurrence with the label, as far as it is above two standard errors.
+        link = np.abs(toxic * n - df * every) / np.sqrt(df * (n - df + 0.5) * (every + 0.5) * (n - every + 0.5))
+        self.strength = np.log((1 + n) / df) * (np.maximum(link - 2 / np.sqrt(max(n, 1)), 0) + UNLINKED)
+        weights = (1 + np.log(often)) * np.repeat(self.strength, df)
+        length = np.sqrt(np.bincount(self.places, weights * weights, minlength=n) + SHARED ** 2)
+        self.shared = SHARED / length
+        weights /= length[self.places]
+        self.weights = weights.astype(np.float32)
+        self.frequent = np.zeros((FREQUENT, n))
+        for row, start, stop in zip(self.frequent, self.ends, self.ends[1:]):
+            row[self.places[start:stop]] = weights[start:stop]
+
+    def __getstate__(self) -> tuple[int, bytes]:
+        """Only the counts travel, compressed; weights follow from them."""
+        raw = pickle.dumps(self._given)
+        return len(raw), pa.compress(raw, "zstd", asbytes=True)
+
+    def __setstate__(self, state: tuple[int, bytes]) -> None:
+        self.strength, self._given = None, pickle.loads(pa.decompress(state[1], state[0], "zstd", asbytes=True))
+
+    def cosines(self, texts: list[str | None]) -> np.ndarray:
+        """The cosine of each text with every example."""
+        frequent, lengths, rest = np.zeros((len(texts), FREQUENT)), np.full(len(texts), SHARED), []
+        for i, text in enumerate(texts):
+            counts = Counter(WORD.findall((text or "").lower()))
+            at = np.fromiter(map(self.terms.get, counts, repeat(-1)), np.int64, len(counts))
+            weight = (1 + np.log(np.fromiter(counts.values(), np.int64, len(counts))))[at >= 0]
+            at = at[at >= 0]
+            weight *= self.strength[at]
+            lengths[i] = np.sqrt(weight @ weight + SHARED ** 2)
+            few = at >= FREQUENT
+            frequent[i, at[~few]] = weight[~few]
+            rest.append((at[few], weight[few]))
+        found = frequent @ self.frequent + SHARED * self.shared
+        for row, (at, weight) in zip(found, rest):
+            if len(at):
+                starts, sizes = self.ends[at], self.ends[at + 1] - self.ends[at]
+                where = np.arange(sizes.sum()) + np.repeat(starts - np.cumsum(sizes) + sizes, sizes)
+                row += np.bincount(self.places[where], self.weights[where] * np.repeat(weight, sizes), minlength=len(row))
+        return found / lengths[:, None]
+
+    def scores(self, texts: list[str | None]) -> Iterator[tuple[float, list[int]]]:
+        """For each text the weighted share of toxic examples among the nearest, and the ids of these examples."""
+        if self.strength is None:
+            self._weigh(*self._given)
+        for start in range(0, len(texts), TOGETHER):
+            for cosines in self.cosines(texts[start:start + TOGETHER]):
+                least = np.partition(cosines, -NEAREST)[-NEAREST] if len(cosines) > NEAREST else 0
+                places = np.flatnonzero(cosines >= least - 1e-6)
+                places = places[np.lexsort((places, -cosines[places].round(6)))][:NEAREST]
+                near = np.minimum(cosines[places], 1)
+                votes = near / (1.05 - near)
+                yield float((votes @ self.labels[places] + self.share) / (votes.sum() + 1)), self.ids[places].tolist()
 
 
 def fit(examples: DataFrame, limit: int = EXAMPLES) -> ExampleIndex:
-    """An index of rows (id, text, label); about ``limit`` of them if there are more."""
-    known = examples.filter("label IS NOT NULL AND text IS NOT NULL")
-    total = known.count()
+    """An index of rows (id, text, label); about ``limit`` different texts if there are more.
+
+    Equal texts are one example with their smallest id, so that copies do not outvote others.
+    """
+    known, name = examples.filter("label IS NOT NULL AND text IS NOT NULL"), F.xxhash64("text")
+    total = known.agg(F.count_distinct(name)).first()[0]
     if total > limit:
-        known = known.filter(F.pmod(F.xxhash64("id"), F.lit(1_000_000)) < int(1_000_000 * limit / total))
-    known = tables.saved(known)
-    words = known.select("label", F.explode(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"(?U)(\w+)")))).alias("word"))
-    n, toxic = known.agg(F.count("*"), F.coalesce(F.sum("label"), F.lit(0))).first()
-    both = words.groupBy("word").agg(F.count("*").alias("df"), F.sum("label").alias("toxic")).filter(F.col("df") >= LEAST_EXAMPLES)
-    apart = F.col("toxic").cast("double") * n - F.col("df") * F.lit(toxic)
-    chi2 = apart * apart * n / (F.col("df") * (n - F.col("df") + 0.5) * F.lit(toxic + 0.5) * F.lit(n - toxic + 0.5))
-    terms = both.withColumn("chi2", chi2).filter(F.col("chi2") >= LEAST_CHI2).orderBy(F.desc("chi2"), "word").limit(TERMS).collect()
-    rows = known.orderBy("id").toArrow()
-    return ExampleIndex([t["word"] for t in terms], np.log((1 + n) / np.array([t["df"] for t in terms], float)),
-                        rows["text"].to_pylist(), np.asarray(rows["label"]), np.asarray(rows["id"]))
+        known = known.filter(F.pmod(name, F.lit(1_000_000)) < int(1_000_000 * limit / total))
+    rows = known.groupBy("text").agg(F.min("id").alias("id"), F.avg("label").alias("label")).toArrow().sort_by("id")
+    return ExampleIndex((t.as_py() for t in rows["text"]), np.asarray(rows["label"]), np.asarray(rows["id"]))
 
 
 def score(docs: DataFrame, index: ExampleIndex) -> DataFrame:
     """``docs`` (with a column ``text``, which is dropped), with ``score`` and ``evidence``.
 
     ``score`` is between 0 and 1, higher if the label 1 is likelier; ``evidence`` has the
-    ids of the nearest examples. A text without any word that goes with the label, as a
-    null or empty one, gets the share of toxic examples among those without any.
+    ids of the nearest examples. A text without any word of the examples, as a null or
+    empty one, is nearest to the examples with the fewest telling words.
     """
     shared = docs.sparkSession.sparkContext.broadcast(index)
     kept = [c for c in docs.columns if c != "text"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in tables.pieces(batches, "text", 4 << 20):
-            found = [shared.value.score(t) for t in part.column("text").to_pylist()]
+            found = list(shared.value.scores(part.column("text").to_pylist()))
             yield pa.RecordBatch.from_arrays(
                 [*(part.column(c) for c in kept), pa.array([s for s, _ in found], pa.float64()),
                  pa.array([e for _, e in found], pa.list_(pa.int64()))], [*kept, "score", "evidence"])
