@@ -182,6 +182,13 @@ def test_article_text_without_the_rest(spark):
     assert got == {1: f"T & U\n{text}\n{text}", 2: "", 3: ""}
 
 
+@pytest.mark.parametrize("head", ["<head><meta charset=x><title>T</title>", "<head><noscript><img src=x></noscript><style>p {}</style>"])
+def test_head_without_end_tag_or_body(head):
+    parts = [p for x in page_text.parsed(f"<html>{head}<p>One.<p>Two.") for p in x.parts if isinstance(p, str)]
+    assert parts == ["One.", "Two."]
+    assert [p for x in page_text.parsed(f"{head} Plain text.") for p in x.parts] == ["Plain text."]
+
+
 def test_empty_tables(spark):
     none = frame(spark, [])
     assert repeats.without_repeats(none).count() == 0 and near_duplicates.near_duplicate_groups(none).count() == 0

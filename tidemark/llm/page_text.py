@@ -29,6 +29,8 @@ INLINE = set("a abbr b bdi bdo big cite code data del dfn em font i img ins kbd
              "strong sub sup time tt u var wbr br input".split())
 VOID = set("area base br col embed hr img input link meta source track wbr".split())
 SILENT = {"script", "style", "template", "title", "head", "noscript", "svg", "iframe", "textarea", "select", "button"}
+#: Elements that can stand in a head. Any other ends it, as the tags around a head may be left out.
+IN_HEAD = set("base link meta title script style template noscript".split())
 #: Elements that a new element of the same kind ends.
 ENDED = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
 LISTS = {"ul", "ol", "dl", "table"}
@@ -56,7 +58,7 @@ class PageParser(HTMLParser):
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.root = self.at = Element("html", set(), None)
-        self.silent, self.text, self.in_link = "", [], False
+        self.silent, self.text, self.in_link, self.in_head = "", [], False, False
 
     def end_text(self) -> None:
         text = " ".join("".join(self.text).split())
@@ -65,16 +67,21 @@ class PageParser(HTMLParser):
             self.at.parts.append(text)
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
-        if self.silent:
+        if self.silent == "head":
+            self.in_head = tag in IN_HEAD
+            self.silent = "head" * self.in_head
+            if self.in_head and tag in VOID:
+                return
+        elif self.silent:
             return
+        else:
+            self.in_head = False
         if tag in SILENT:
             self.silent = tag
         elif tag in INLINE:
             self.in_link |= tag == "a"
             self.text += [" "] * (tag == "br")
         else:
-            if tag == "body":  # ends a head left open
-                self.silent = ""
             self.end_text()
             self._close(ENDED.get(tag, {"p"}), LISTS if tag in ENDED else set())
             words = {w for k, v in attrs if k in ("class", "id", "role", "itemprop") and v for w in WORD.findall(v.lower())}
@@ -96,7 +103,8 @@ class PageParser(HTMLParser):
 
     def handle_endtag(self, tag: str) -> None:
         if self.silent:
-            self.silent = "" if tag in (self.silent, "head") else self.silent
+            if tag == "head" or tag == self.silent:
+                self.silent = "head" if self.in_head and self.silent != "head" != tag else ""
         elif tag in INLINE:
             self.in_link &= tag != "a"
         else:
@@ -104,6 +112,8 @@ class PageParser(HTMLParser):
             self._close({tag}, set())
 
     def handle_data(self, data: str) -> None:
+        if self.silent == "head" and data.strip():
+            self.silent = ""
         if not self.silent:
             self.text.append(data)
             self.at.links += len(data) * self.in_link
