@@ -55,6 +55,14 @@ def test_very_frequent_anchor_gives_the_same_result(spark):
     assert one == other and all(passage.encode() not in kept for key, kept in one.items() if key)
 
 
+def test_places_beyond_the_bits_of_an_anchor(monkeypatch):
+    data = np.frombuffer(prose(8, 2000).encode(), np.uint8)
+    want = repeats.stretches(data, np.array([0, len(data)]), 100)
+    monkeypatch.setattr(repeats, "PLACE_BITS", np.uint64(10))
+    got = repeats.stretches(data, np.array([0, len(data)]), 100)
+    assert len(data) > 5000 and all((got[k] == want[k]).all() for k in want)
+
+
 def test_suffix_order_is_that_of_the_suffixes():
     source = random.Random(4)
     for _ in range(20):

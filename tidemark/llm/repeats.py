@@ -42,6 +42,21 @@ def string_hashes(made: tuple[np.ndarray, np.ndarray], starts: np.ndarray | slic
     return mixed((sums[stops] - sums[starts]) * back[starts])
 
 
+def anchors(grams: np.ndarray, span: int) -> np.ndarray:
+    """The place of the smallest of every ``span`` hashes in a row, found in slices whose places fit in ``PLACE_BITS``."""
+    most, found = 1 << int(PLACE_BITS), []
+    for start in range(0, len(grams) - span + 1, most - span + 1):
+        part = grams[start:start + most]
+        low = (part >> PLACE_BITS << PLACE_BITS) | np.arange(len(part), dtype=np.uint64)
+        width = 1
+        while width * 2 <= span:
+            low = np.minimum(low[:-width], low[width:])
+            width *= 2
+        low = np.minimum(low[: len(low) - (span - width)], low[span - width:])
+        found.append((low & np.uint64(most - 1)).astype(np.int64) + start)
+    return np.concatenate(found)
+
+
 def stretches(data: np.ndarray, ends: np.ndarray, length: int) -> dict[str, np.ndarray]:
     """The stretches of all texts: anchor hash, own hash, text number, start and stop within ``data``."""
     span = length - ANCHOR + 1
@@ -49,13 +64,7 @@ def stretches(data: np.ndarray, ends: np.ndarray, length: int) -> dict[str, np.n
         return {k: np.zeros(0, np.int64) for k in ("key", "name", "text", "start", "stop")}
     made = prefix_sums(data)
     grams = string_hashes(made, slice(0, len(data) - ANCHOR + 1), slice(ANCHOR, None))
-    low = (grams >> PLACE_BITS << PLACE_BITS) | np.arange(len(grams), dtype=np.uint64)
-    width = 1
-    while width * 2 <= span:
-        low = np.minimum(low[:-width], low[width:])
-        width *= 2
-    low = np.minimum(low[: len(low) - (span - width)], low[span - width:])
-    place = (low & ((np.uint64(1) << PLACE_BITS) - np.uint64(1))).astype(np.int64)
+    place = anchors(grams, span)
     # Windows that run over the end of a text do not count.
     counts = np.maximum(np.diff(ends) - length + 1, 0)
     text = np.repeat(np.arange(len(counts)), counts)
