@@ -14,6 +14,20 @@ from tidemark.llm import decontamination, near_duplicates, pieces, repeats, tabl
 from tidemark.session import work_dir
 
 
+def with_own_keys(docs: DataFrame) -> DataFrame:
+    """``docs`` with a column ``row_key``: different in every row, and in the order of ``doc_id``.
+
+    Rows without an id come last. Rows that share an id get keys of their own.
+    """
+    rows, ids = docs.agg(F.count("*"), F.count_distinct("doc_id")).first()
+    if rows == ids:
+        return docs.withColumn("row_key", F.col("doc_id"))
+    placed = tables.saved(docs.withColumn("place", F.monotonically_increasing_id()))
+    ordered = placed.select("doc_id", "place").orderBy(F.asc_nulls_last("doc_id"), "place")
+    keys = tables.saved(ordered.select("place", F.monotonically_increasing_id().alias("row_key")))
+    return placed.join(keys, "place").drop("place")
+
+
 def keep_not_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents whose nearest labelled examples are mostly not toxic."""
     known = docs.select("doc_id", F.lit(False).alias("held_out"), "text")
@@ -24,23 +38,26 @@ def keep_not_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near-duplicates, the one with the smallest id."""
-    rest = near_duplicates.near_duplicate_groups(docs).filter("NOT kept").select("doc_id")
-    return docs.join(rest, "doc_id", "left_anti").select(docs.columns)
+    keyed = with_own_keys(docs)
+    rest = near_duplicates.near_duplicate_groups(keyed, "row_key").filter("NOT kept").select("row_key")
+    return keyed.join(rest, "row_key", "left_anti").select(docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without the passages that occurred earlier; one that is left without text goes."""
-    cut = repeats.without_repeats(docs, whole_characters=True).filter(F.size("spans") > 0)
-    changed = cut.select("doc_id", F.lit(True).alias("changed"), F.col("kept").cast("string").alias("kept_text"))
-    joined = docs.join(changed, "doc_id", "left").withColumn("text", F.when(F.col("changed"), F.col("kept_text")).otherwise(F.col("text")))
+    keyed = with_own_keys(docs)
+    cut = repeats.without_repeats(keyed, "row_key", whole_characters=True).filter(F.size("spans") > 0)
+    changed = cut.select("row_key", F.lit(True).alias("changed"), F.col("kept").cast("string").alias("kept_text"))
+    joined = keyed.join(changed, "row_key", "left").withColumn("text", F.when(F.col("changed"), F.col("kept_text")).otherwise(F.col("text")))
     joined = joined.filter("changed IS NULL OR trim(text) != ''")
     return joined.withColumn("n_chars", F.when(F.col("changed"), F.length("text")).otherwise(F.col("n_chars"))).select(docs.columns)
 
 
 def keep_without_benchmark_items(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that hold no benchmark item."""
-    found = decontamination.contaminated(docs, tables.read(spark, sf_dir, "benchmark")).select("doc_id").distinct()
-    return docs.join(found, "doc_id", "left_anti").select(docs.columns)
+    keyed = with_own_keys(docs)
+    found = decontamination.contaminated(keyed, tables.read(spark, sf_dir, "benchmark"), "row_key").select("row_key").distinct()
+    return keyed.join(found, "row_key", "left_anti").select(docs.columns)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -9,7 +9,9 @@ import random
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
+import corpus_pipeline
 from tidemark.llm import (
     chats, decontamination, groups, languages, near_duplicates, near_vectors, page_text, pieces, ratings, repeats, toxicity,
 )
@@ -197,6 +199,19 @@ def test_head_without_end_tag_or_body(head):
     assert [p for x in page_text.parsed(f"{head} Plain text.") for p in x.parts] == ["Plain text."]
 
 
+def test_corpus_rows_without_an_id_or_with_a_shared_one(spark, sf001):
+    item = spark.read.parquet(f"{sf001}/benchmark.parquet").orderBy("item_id").first()["text"]
+    texts = [(None, prose(80)), (None, prose(80)), (1, prose(81)), (1, prose(81)), (1, prose(82) + prose(83)), (2, prose(84)),
+             (None, prose(85, 100) + prose(84)), (None, f"{prose(86)} {item} {prose(87)}")]
+    docs = frame(spark, [(i, t, len(t)) for i, t in texts], "doc_id long, text string, n_chars long")
+    kept = corpus_pipeline.keep_one_of_near_duplicates(spark, docs, sf001)
+    assert sorted(r["text"] for r in kept.collect()) == sorted({t for _, t in texts})
+    cut = corpus_pipeline.cut_repeated_passages(spark, kept, sf001)
+    assert sorted(r["text"] for r in cut.collect()) == sorted({t for _, t in texts} - {texts[6][1]} | {prose(85, 100)})
+    clean = corpus_pipeline.keep_without_benchmark_items(spark, cut, sf001)
+    assert clean.count() == 5 and clean.filter(F.col("text").contains(item)).isEmpty()
+
+
 def test_empty_tables(spark):
     none = frame(spark, [])
     assert repeats.without_repeats(none).count() == 0 and near_duplicates.near_duplicate_groups(none).count() == 0
