@@ -7,10 +7,12 @@ import math
 
 import numpy as np
 import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
 from tidemark.plans import forecast as fc
 from tidemark.plans.sales import daily_revenue_of
+from tests.oracle import duckdb_rows
 
 
 def _daily(spark, start, end, skip=()):
@@ -166,3 +168,74 @@ def test_components_make_up_the_forecast(spark, sf001):
     assert np.allclose(np.diff(future["trend"], 2), 0, atol=1e-6)
     days = {r.day for r in fc.holiday_windows(spark.read.parquet(f"{sf001}/holidays.parquet")).collect()}
     assert (parts.loc[~parts["ds"].isin(days), "holidays"] == 0).all()
+
+
+def _revenue_by_day(data_dir):
+    """Observed days with revenue and its log, from plain SQL."""
+    rows = duckdb_rows("""SELECT date, coalesce(sum(revenue), 0)::DOUBLE FROM
+        (SELECT DISTINCT transaction_id, date, revenue FROM transactions WHERE is_returned = 0) GROUP BY 1 ORDER BY 1""", data_dir)[1]
+    return {day: revenue for day, revenue in rows}
+
+
+def _folds(days):
+    """(cutoff, test day) of all folds, by looking at every day."""
+    span, found = dt.timedelta(days=30), []
+    cutoff = max(days) - span
+    while cutoff >= min(days) + dt.timedelta(days=730):
+        found += [(cutoff, day) for day in days if cutoff < day <= cutoff + span]
+        cutoff -= span
+        if not any(cutoff < day <= cutoff + span for day in days):
+            cutoff = max((day for day in days if day <= cutoff), default=dt.date.min + span) - span
+    return found
+
+
+def test_folds_equal_a_plain_version(spark, sf001):
+    days = list(_revenue_by_day(sf001))
+    gaps = [d for d in days if not dt.date(2023, 3, 1) <= d <= dt.date(2023, 6, 20)]  # a long closure, made up
+    for observed in (days, gaps, days[:100]):
+        df = spark.createDataFrame([(d, 1.0) for d in observed], "ds date, y double")
+        found = sorted(map(tuple, fc.backtest_folds_of(df).collect()))
+        assert found == sorted((c, d, (d - c).days, sum(x <= c for x in observed)) for c, d in _folds(observed))
+    assert sorted(map(tuple, fc.backtest_folds(spark, sf001).collect()))[0][0] == min(c for c, _ in _folds(days))
+
+
+def test_forecast_beside_actuals_equals_a_plain_version(spark, sf001):
+    daily = _revenue_by_day(sf001)
+    last = max(daily)
+    days = sorted(daily) + [last + dt.timedelta(days=k) for k in range(1, 91)]
+    rows = fc.forecast_vs_actual(spark, sf001).collect()
+    assert [r.ds for r in rows] == days
+    for r in rows:
+        earlier = [d for d in daily if d < r.ds and d.weekday() == r.ds.weekday()]
+        wanted = daily[max(earlier)] if earlier else None
+        assert r.is_future == (r.ds > last) and (r.actual is None) == r.is_future and r.yhat == wanted
+        if wanted is not None:
+            assert (r.yhat_lower, r.yhat_upper) == pytest.approx((0.9 * wanted, 1.1 * wanted))
+            assert r.is_future or r.error == pytest.approx(daily[r.ds] - wanted)
+
+
+def test_naive_backtest_metrics_equal_a_plain_version(spark, sf001):
+    y = {d: math.log1p(r) for d, r in _revenue_by_day(sf001).items()}
+    by_horizon = {}
+    for cutoff, day in _folds(list(y)):
+        guess = y[max(d for d in y if d <= cutoff and d.weekday() == day.weekday())]
+        error = abs(y[day] - guess)
+        by_horizon.setdefault((day - cutoff).days, []).append(
+            (error ** 2, error, error / abs(y[day]), float(0.9 * guess <= y[day] <= 1.1 * guess)))
+    w = max(1, sum(map(len, by_horizon.values())) // 10)
+    expected = {}
+    for horizon in sorted(by_horizon):
+        sums, left = [0.0] * 4, w
+        for h in range(horizon, 0, -1):
+            rows = by_horizon.get(h, [])
+            if rows and left:
+                taken = min(left, len(rows))
+                sums = [s + taken * sum(r[k] for r in rows) / len(rows) for k, s in enumerate(sums)]
+                left -= taken
+        if not left:
+            expected[horizon] = [s / w for s in sums]
+    found = {r.horizon: r for r in fc.seasonal_naive_backtest_metrics(spark, sf001).collect()}
+    assert set(found) == set(expected)
+    for h, (mse, mae, mape, coverage) in expected.items():
+        r = found[h]
+        assert (r.mse, r.rmse, r.mae, r.mape, r.coverage) == pytest.approx((mse, mse ** 0.5, mae, mape, coverage))

@@ -63,10 +63,28 @@ def test_silhouette_estimate_within_tolerance(spark):
     df = spark.createDataFrame(rows, "customer_id string, z_recency double, z_frequency double, "
                                      "z_monetary double, cluster int")
     exact = segmentation.silhouette_score(df).first()
-    estimate = segmentation.silhouette_score(df, reference_per_cluster=300).first()
+    estimate = segmentation.silhouette_score(df, most_cells=300).first()
     assert exact.exact and not estimate.exact and abs(exact.silhouette - estimate.silhouette) < 0.01
 
 
+def test_silhouette_of_skewed_clusters(spark):
+    rng = np.random.default_rng(11)
+    # Made-up heavy-tailed points: most close together, few far away, one cluster tiny.
+    x = np.c_[rng.exponential(1, 4000), rng.lognormal(0, 1.2, 4000), rng.lognormal(0, 1.5, 4000)]
+    labels = np.where(x[:, 2] > 3, 1, np.where(x[:, 0] > 4, 2, 0))
+    rows = [(f"p{i}", *map(float, p), int(c)) for i, (p, c) in enumerate(zip(x, labels))]
+    df = spark.createDataFrame(rows, "customer_id string, z_recency double, z_frequency double, z_monetary double, cluster int")
+    brute = _brute_silhouette(x, labels)
+    for cells, error in ((400, 0.01), (20_000, 1e-9)):
+        assert abs(segmentation.silhouette_score(df, most_cells=cells).first().silhouette - brute) < error
+
+
+def test_kmeans_finds_all_of_few_points(spark):
+    rows = [(f"c{i}", float(i % 5), 0.0, float(i % 5 == 4) * 50) for i in range(200)]
+    df = spark.createDataFrame(rows, "customer_id string, z_recency double, z_frequency double, z_monetary double")
+    assert len({tuple(c) for c in segmentation.kmeans_fit(df)}) == 5
+    assert segmentation.kmeans_fit(df.limit(0)) == []
+
 
 def test_kmeans_laws(spark, sf001):
     out = segmentation.kmeans_rfm_clusters(spark, sf001, starts=3)
@@ -108,7 +126,7 @@ def test_silhouette_on_sampled_points_stays_within_tolerance(spark):
             for i, c in enumerate(labels)]
     df = spark.createDataFrame(rows, "customer_id string, z_recency double, z_frequency double, "
                                      "z_monetary double, cluster int").repartition(8)
-    exact = segmentation.silhouette_score(df, reference_per_cluster=12000).first()
-    sampled = segmentation.silhouette_score(df, reference_per_cluster=2000, max_scored=15000).first()
+    exact = segmentation.silhouette_score(df, most_cells=40_000).first()
+    sampled = segmentation.silhouette_score(df, most_cells=2000).first()
     assert exact.exact and not sampled.exact and sampled.customers == 30000
     assert abs(exact.silhouette - sampled.silhouette) < 0.01

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import pytest
+
+from tidemark.sources import tables
 from tidemark.sources.tables import (
     TRANSACTIONS_SCHEMA, conform, read_csv, read_table, replace_table, write_csv,
 )
@@ -29,3 +32,17 @@ def test_replace_table_reruns_without_duplicates(spark, sf0001, scratch):
     name = replace_table(spark, subs, "profiling", "subscribers", f"{scratch}/profiling/subscribers")
     replace_table(spark, subs, "profiling", "subscribers", f"{scratch}/profiling/subscribers")
     assert spark.table(name).count() == subs.count()
+
+
+def test_absent_columns_take_their_defaults(spark):
+    newer = spark.createDataFrame([(2, 7, None, "x")], "customer_id long, event_id long, support_tickets int, other string")
+    newer = newer.selectExpr("*", "DATE '2023-01-01' AS event_month")
+    older = spark.createDataFrame([(1, 5)], "event_id long, customer_id long").selectExpr("*", "DATE '2020-01-01' AS event_month")
+    rows = {r.event_id: r for r in tables.merged_extracts([older, newer], "usage_events").collect()}
+    assert (rows[1].customer_id, rows[1].support_tickets, rows[1].payment_late, rows[1].loaded_at) == (5, 0, False, None)
+    assert (rows[7].customer_id, rows[7].support_tickets, rows[7].calls_made) == (2, None, 0)
+    with pytest.raises(ValueError, match="customer_id"):
+        tables.merged_extracts([newer, older.drop("customer_id")], "usage_events")
+    people = spark.createDataFrame([(1, 3, 9.5)], "customer_id long, tenure_months int, monthly_charges double").selectExpr("*", "current_date() AS join_date")
+    person = tables.merged_extracts([people], "subscribers").first()
+    assert person.phone_service is True and person.churn is False and person.contract_type is None

@@ -86,3 +86,20 @@ def tenure_band(months) -> Column:
     return (F.when(m <= 3, "0–3 months").when(m <= 6, "4–6 months")
             .when(m <= 12, "7–12 months").when(m <= 24, "13–24 months")
             .otherwise("24+ months"))
+
+
+def weighted_label(key, shares: dict[str, float], seed: int) -> Column:
+    """One of the labels of ``shares``, drawn for each key with these shares by a hash of key and seed.
+
+    A key keeps its label whatever other rows there are. Shares must add up to 1.
+    """
+    if abs(sum(shares.values()) - 1) > 1e-9 or min(shares.values()) < 0:
+        raise ValueError("shares must be positive and add up to 1")
+    steps = 2 ** 40
+    place = F.pmod(F.xxhash64(F.lit(seed), _col(key)), F.lit(steps))
+    *firsts, last = shares
+    label, bound = F.lit(last), 1.0 - shares[last]
+    for name in reversed(firsts):
+        label = F.when(place < int(bound * steps), F.lit(name)).otherwise(label)
+        bound -= shares[name]
+    return label

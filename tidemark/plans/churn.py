@@ -272,16 +272,23 @@ def cohort_survival_of(subs: DataFrame, as_of: _dt.date = DEFAULT_AS_OF) -> Data
                     rate_pct("survivors", "cohort_size", 1, 5).alias("survival_pct")))
 
 
+def service_end() -> F.Column:
+    """The day a churned subscriber's service ended, null for others.
+
+    A churn date that is missing or before the join date gives way to the join date plus the tenure.
+    """
+    return F.when(F.col("churn"), F.when(F.col("churn_date") >= F.col("join_date"), F.col("churn_date")).otherwise(
+        F.add_months("join_date", F.greatest("tenure_months", F.lit(0)))))
+
+
 def quarterly_churn_of(subs: DataFrame, as_of: _dt.date = DEFAULT_AS_OF) -> DataFrame:
     """Share of the subscribers active at each quarter's start who left within it, for quarters over by ``as_of``.
 
     Subscribers are first counted per pair of join and end quarter, so what is spread
     over the quarters is bounded by the calendar.
     """
-    end = F.when(F.col("churn_date") >= F.col("join_date"), F.col("churn_date")).otherwise(
-        F.add_months("join_date", F.greatest("tenure_months", F.lit(0))))
     cells = subs.groupBy(F.trunc("join_date", "quarter").alias("joined"),
-                         F.trunc(F.when(F.col("churn"), end), "quarter").alias("ended")).agg(F.count(F.lit(1)).alias("n"))
+                         F.trunc(service_end(), "quarter").alias("ended")).agg(F.count(F.lit(1)).alias("n"))
     last = F.add_months(F.trunc(F.lit(as_of), "quarter"), -3)
 
     def spread(rows: DataFrame, first, to, n, churned) -> DataFrame:
@@ -323,7 +330,8 @@ def cohort_revenue_retention_of(subs: DataFrame, usage: DataFrame) -> DataFrame:
 
 # --------------------------------------------------------------------------- risk
 
-def _profile_points() -> F.Column:
+def profile_points() -> F.Column:
+    """Risk points of a subscriber's contract, tenure and service; null for an unknown contract."""
     contract = F.col("contract_type")
     contract_points = None
     for label, points in CONTRACT_POINTS.items():
@@ -341,6 +349,12 @@ def _profile_points() -> F.Column:
     return contract_points + tenure_points + fiber
 
 
+def risk_tier(score: str) -> F.Column:
+    """The tier of a risk score; a null score is low."""
+    return (F.when(F.col(score) >= HIGH_RISK, "High")
+            .when(F.col(score) >= MEDIUM_RISK, "Medium").otherwise("Low"))
+
+
 def usage_risk_points(usage: DataFrame, as_of) -> DataFrame:
     """Per customer: ticket points over the last 3 months and late-payment points over 6.
 
@@ -372,11 +386,9 @@ def at_risk_customers_of(subs: DataFrame, usage: DataFrame, as_of=DEFAULT_AS_OF)
     scored = active.join(points, "customer_id", "left").select(
         "customer_id", "contract_type", "tenure_months", "monthly_charges",
         F.round(F.col("monthly_charges") * 12, 0).cast("decimal(11,0)").alias("annual_value"),
-        (_profile_points() + F.coalesce(F.col("usage_points"), F.lit(0))).cast("int").alias("risk_score"),
+        (profile_points() + F.coalesce(F.col("usage_points"), F.lit(0))).cast("int").alias("risk_score"),
     )
-    tier = (F.when(F.col("risk_score") >= HIGH_RISK, "High")
-            .when(F.col("risk_score") >= MEDIUM_RISK, "Medium").otherwise("Low"))
-    return (scored.withColumn("risk_tier", tier)
+    return (scored.withColumn("risk_tier", risk_tier("risk_score"))
             .orderBy(F.col("risk_score").desc_nulls_first(), F.col("annual_value").desc(),
                      F.col("customer_id").asc()))
 

@@ -277,3 +277,36 @@ SELECT *, CASE WHEN customers_at_start > 0 THEN
   ((20000 * churned + customers_at_start) // (2 * customers_at_start) / 100)::DECIMAL(5,2) END AS churn_rate_pct
 FROM counted
 """
+
+# Every subscriber in every quarter, scored with the usage reports loaded before it.
+RISK_SCORE_BACKTEST_SQL = f"""
+WITH lives AS (
+  SELECT *, CASE WHEN NOT churn THEN NULL WHEN churn_date >= join_date THEN churn_date
+                 ELSE (join_date + to_months(greatest(tenure_months, 0)))::DATE END AS ended
+  FROM subscribers),
+quarters AS (
+  SELECT unnest(generate_series(date_trunc('quarter', min(join_date)), TIMESTAMP '2024-04-01', INTERVAL 3 MONTH))::DATE AS q
+  FROM lives),
+at_start AS (
+  SELECT q, l.*, datediff('month', join_date, q) AS months FROM quarters, lives l
+  WHERE join_date < q AND (ended IS NULL OR ended >= q)),
+usage AS (
+  SELECT q, customer_id,
+         3 * coalesce(sum(support_tickets) FILTER (event_month >= q - INTERVAL 3 MONTH), 0)
+         + 5 * count(*) FILTER (payment_late AND event_month >= q - INTERVAL 6 MONTH) AS points
+  FROM quarters, usage_events WHERE loaded_at < q GROUP BY ALL),
+scored AS (
+  SELECT q, ended, CASE contract_type WHEN 'Month-to-month' THEN 40 WHEN 'One year' THEN 15 WHEN 'Two year' THEN 5 END
+         + CASE WHEN months <= 3 THEN 25 WHEN months <= 6 THEN 20 WHEN months <= 12 THEN 10 ELSE 0 END
+         + CASE WHEN internet_service = 'Fiber optic' AND tech_support IN ('No', 'No internet service') THEN 20 ELSE 0 END
+         + coalesce(points, 0) AS score
+  FROM at_start LEFT JOIN usage USING (q, customer_id)),
+tiers AS (
+  SELECT q, CASE WHEN score >= 70 THEN 'High' WHEN score >= 40 THEN 'Medium' ELSE 'Low' END AS risk_tier,
+         count(*) AS customers, count(*) FILTER (ended < q + INTERVAL 3 MONTH) AS churned
+  FROM scored GROUP BY ALL),
+totals AS (SELECT q, sum(customers) AS n, sum(churned) AS c FROM tiers GROUP BY q)
+SELECT q AS quarter_start, risk_tier, customers, churned, {_pct("churned", "customers")} AS churn_rate_pct,
+       {_lift("churned", "customers", "n", "c")} AS churn_lift
+FROM tiers JOIN totals USING (q)
+"""

@@ -19,7 +19,8 @@ from tidemark.operators.quality import (
 from tidemark.operators.stats import describe_categories
 from tidemark.session import work_dir
 from tidemark.sources.tables import (
-    SUBSCRIBERS_SCHEMA, SUPPORT_TICKETS_SCHEMA, USAGE_EVENTS_SCHEMA, conform, read_table, replace_table,
+    DEFAULTS, SUBSCRIBERS_SCHEMA, SUPPORT_TICKETS_SCHEMA, USAGE_EVENTS_SCHEMA, conform, merged_extracts, read_table,
+    replace_table,
 )
 
 # Allowed values of the list rules.
@@ -147,9 +148,9 @@ def load_churn_tables_into(spark: SparkSession, data_dir: str, target_dir: str,
     semi join). A rerun replaces every table rather than appending.
     """
     raw = {
-        "subscribers": conform(read_table(spark, data_dir, "subscribers"), SUBSCRIBERS_SCHEMA),
-        "usage_events": conform(read_table(spark, data_dir, "usage_events"), USAGE_EVENTS_SCHEMA),
-        "support_tickets": conform(read_table(spark, data_dir, "support_tickets"), SUPPORT_TICKETS_SCHEMA),
+        "subscribers": conform(read_table(spark, data_dir, "subscribers"), SUBSCRIBERS_SCHEMA, DEFAULTS["subscribers"]),
+        "usage_events": conform(read_table(spark, data_dir, "usage_events"), USAGE_EVENTS_SCHEMA, DEFAULTS["usage_events"]),
+        "support_tickets": conform(read_table(spark, data_dir, "support_tickets"), SUPPORT_TICKETS_SCHEMA, DEFAULTS["support_tickets"]),
     }
     base = target_dir.rstrip("/")
 
@@ -187,6 +188,16 @@ def load_churn_tables_into(spark: SparkSession, data_dir: str, target_dir: str,
     return counts
 
 
+def load_extracts(spark: SparkSession, extracts: list[DataFrame], name: str, target_dir: str | None = None) -> DataFrame:
+    """Write extracts of one churn table, older ones with fewer columns too, as one table and read it back.
+
+    A rerun into the same folder replaces the table.
+    """
+    path = f"{target_dir or work_dir(spark, 'extracts')}/{name}"
+    merged_extracts(extracts, name).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
 def load_churn_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the churn tables into a fresh folder under the shared checkpoint folder."""
     return load_churn_tables_into(spark, data_dir, work_dir(spark, "churn-tables"))

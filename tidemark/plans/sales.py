@@ -54,15 +54,22 @@ def category_seasonality_of(tx: DataFrame) -> DataFrame:
 
 
 def return_rates_of(tx: DataFrame) -> DataFrame:
-    """Lines, returned lines, return rate and units returned per category and region."""
-    once = tx.select("transaction_id", "category", "region", "is_returned", "quantity") \
-             .dropDuplicates(["transaction_id"])
+    """Share of lines and of their list value returned, per category and region.
+
+    List value is price times quantity, as returned lines have no revenue. Lines without a
+    price count for neither value; the share is null where all values add up to 0.
+    """
+    once = tx.select("transaction_id", "category", "region", "is_returned", "quantity", "unit_price").distinct()
     returned = F.col("is_returned") == 1
+    value = F.col("unit_price") * F.col("quantity")
+    total = lambda c: F.coalesce(F.sum(c), F.lit(0))
     agg = once.groupBy(normalized_category().alias("category"), F.trim("region").alias("region")).agg(
         F.count(F.lit(1)).alias("lines"), F.count_if(returned).alias("returned_lines"),
-        F.coalesce(F.sum(F.when(returned, F.col("quantity"))), F.lit(0)).cast("bigint").alias("units_returned"))
+        total(F.when(returned, F.col("quantity"))).cast("bigint").alias("units_returned"),
+        total(F.when(returned, value)).cast("double").alias("returned_value"), total(value).cast("double").alias("value"))
     return agg.select("category", "region", "lines", "returned_lines",
-                      (F.col("returned_lines") / F.col("lines")).alias("return_rate"), "units_returned")
+                      (F.col("returned_lines") / F.col("lines")).alias("return_rate"), "units_returned",
+                      F.when(F.col("value") != 0, F.col("returned_value") / F.col("value")).alias("returned_value_rate"))
 
 
 def sample_transactions(tx: DataFrame, n: int = 1000, seed: int = 42) -> DataFrame:

@@ -80,7 +80,9 @@ WITH once AS (SELECT DISTINCT ON (transaction_id) * FROM transactions)
 SELECT lower(trim(category)) AS category, trim(region) AS region, count(*)::BIGINT AS lines,
        count(*) FILTER (WHERE is_returned = 1)::BIGINT AS returned_lines,
        (count(*) FILTER (WHERE is_returned = 1))::DOUBLE / count(*) AS return_rate,
-       coalesce(sum(quantity) FILTER (WHERE is_returned = 1), 0)::BIGINT AS units_returned
+       coalesce(sum(quantity) FILTER (WHERE is_returned = 1), 0)::BIGINT AS units_returned,
+       coalesce(sum(unit_price * quantity) FILTER (WHERE is_returned = 1), 0)::DOUBLE
+         / nullif(coalesce(sum(unit_price * quantity), 0)::DOUBLE, 0) AS returned_value_rate
 FROM once GROUP BY 1, 2"""
 
 _SEGMENTS = "WITH " + _KEPT + "," + _metrics() + """,
@@ -154,3 +156,16 @@ kept_before AS (SELECT k.* FROM kept k, marks WHERE k.date < marks.earlier),"""
 SELECT o.segment AS from_segment, n.segment AS to_segment, count(*)::BIGINT AS customers
 FROM now_seg n LEFT JOIN old_seg o USING (customer_id)
 GROUP BY 1, 2""")
+
+CUSTOMER_REVENUE_CONCENTRATION_SQL = "WITH " + _KEPT + "," + _metrics() + """
+SELECT customer_id, monetary, revenue_rank, 100.0 * revenue_rank / count(*) OVER ()::DOUBLE AS customer_pct,
+       cumulative_revenue, 100 * cumulative_revenue::DOUBLE / nullif(sum(monetary) OVER ()::DOUBLE, 0) AS revenue_pct
+FROM (SELECT customer_id, monetary, row_number() OVER (ORDER BY monetary DESC, customer_id) AS revenue_rank,
+             sum(monetary) OVER (ORDER BY monetary DESC, customer_id ROWS UNBOUNDED PRECEDING) AS cumulative_revenue
+      FROM metrics)"""
+
+SALES_STAR_SCHEMA_SQL = """
+WITH lines AS (SELECT customer_id, count(DISTINCT transaction_id) AS sales_lines FROM transactions GROUP BY 1)
+SELECT row_number() OVER (ORDER BY join_date NULLS LAST, customer_id) AS customer_key, customer_id,
+       lower(trim(region)) AS region, join_date, age_band, coalesce(sales_lines, 0)::BIGINT AS sales_lines
+FROM retail_customers FULL JOIN lines USING (customer_id)"""

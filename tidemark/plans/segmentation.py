@@ -1,24 +1,24 @@
 """Customer segmentation on standardized RFM values: k-means, silhouette, labels, summaries.
 
 Features are the z-scores of raw recency, frequency and monetary value (mean and
-population deviation over all customers; a constant column gives 0). Clusters
-come from k-means with several k-means++ starts run together: each Lloyd
-iteration is one pass in which every task assigns its points for all starts
-with NumPy and emits per-cluster partial sums. The start with the smallest
-within-cluster sum of squares is refined until no center moves, so every
-customer is nearest to its own cluster's mean.
+population deviation over all customers; a constant column gives 0). Clusters are fitted
+by Spark ML's k-means from several starts at once; the start with the smallest
+within-cluster sum of squares is kept.
 
 Clusters are renumbered by the mean RFM total of their members, best first, and
-named. The silhouette is exact while every cluster fits a bounded reference set
-and otherwise estimated against a bounded random sample of each cluster; all
-points are scored in Arrow batches against that broadcast reference set, so no
-pairs are materialized.
+named. For the silhouette, neighbouring customers of a cluster are merged into cells, as
+small as a fixed number of cells allows; every cell is then compared with all others.
 """
 
 from __future__ import annotations
 
+from multiprocessing.pool import ThreadPool
+
 import numpy as np
 import pandas as pd
+from pyspark import StorageLevel, inheritable_thread_target
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -62,101 +62,30 @@ def _nearest(centers: list[list[float]], columns=Z_FEATURES) -> tuple[Column, Co
     return index, best
 
 
-def _kmeans_plus_plus(x: np.ndarray, k: int, rng: np.random.Generator) -> np.ndarray:
-    """k-means++ seeding: each new center drawn with probability proportional to squared distance."""
-    centers = [x[rng.integers(len(x))]]
-    d2 = ((x - centers[0]) ** 2).sum(axis=1)
-    for _ in range(1, k):
-        total = d2.sum()
-        idx = rng.integers(len(x)) if total <= 0 else rng.choice(len(x), p=d2 / total)
-        centers.append(x[idx])
-        d2 = np.minimum(d2, ((x - x[idx]) ** 2).sum(axis=1))
-    return np.array(centers)
-
+def kmeans_fit(points: DataFrame, k: int = 5, seed: int = 42, starts: int = 10, columns=Z_FEATURES) -> list[list[float]]:
+    """Cluster centers: the best of ``starts`` k-means fits by within-cluster sum of squares.
 
-def _all_starts_step(points: DataFrame, centers: np.ndarray, columns) -> dict:
-    """One Lloyd step for every start in one pass: {(start, cluster): (count, sums, squared distance)}.
-
-    Each task assigns its points to the nearest center of every start with
-    NumPy and emits only per-(start, cluster) partial sums; Spark adds those up.
+    The fits run at the same time on one vector column. The best one is carried on until
+    its centers rest, so that every point ends nearest to its own cluster's mean. A start
+    that found fewer clusters than another one is never the best.
     """
-    n_starts, k, dims = centers.shape
-    fields = ["start", "cluster", "n", *[f"s{i}" for i in range(dims)], "sq"]
+    vectors = VectorAssembler(inputCols=list(columns), outputCol="features").transform(points).select("features")
+    vectors = vectors.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        if vectors.isEmpty():
+            return []
+        estimator = KMeans(k=k, initSteps=5, maxIter=100)
 
-    def partial(batches):
-        count = np.zeros((n_starts, k))
-        sums = np.zeros((n_starts, k, dims))
-        sq = np.zeros((n_starts, k))
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            x = pdf[list(columns)].to_numpy(dtype=float)
-            d2 = ((x[None, :, None, :] - centers[:, None, :, :]) ** 2).sum(axis=3)
-            nearest = d2.argmin(axis=2)
-            best = np.take_along_axis(d2, nearest[:, :, None], axis=2)[:, :, 0]
-            for s in range(n_starts):
-                np.add.at(count[s], nearest[s], 1.0)
-                np.add.at(sq[s], nearest[s], best[s])
-                for j in range(dims):
-                    np.add.at(sums[s, :, j], nearest[s], x[:, j])
-        starts_idx, clusters_idx = np.meshgrid(np.arange(n_starts), np.arange(k), indexing="ij")
-        out = {"start": starts_idx.ravel(), "cluster": clusters_idx.ravel(), "n": count.ravel()}
-        for j in range(dims):
-            out[f"s{j}"] = sums[:, :, j].ravel()
-        out["sq"] = sq.ravel()
-        yield pd.DataFrame(out, columns=fields)
-
-    schema = "start int, cluster int, n double, " + ", ".join(f"s{i} double" for i in range(dims)) + ", sq double"
-    rows = (points.select(*columns).mapInPandas(partial, schema)
-            .groupBy("start", "cluster").agg(*[F.sum(c).alias(c) for c in fields[2:]]).collect())
-    return {(r["start"], r["cluster"]): (r["n"], [r[f"s{i}"] for i in range(dims)], r["sq"])
-            for r in rows if r["n"] > 0}
-
-
-def kmeans_fit(points: DataFrame, k: int = 5, seed: int = 42, starts: int = 10, max_iter: int = 100,
-               columns=Z_FEATURES, seed_sample: int = 20000, tol: float = 1e-4) -> list[list[float]]:
-    """Cluster centers: the best of ``starts`` k-means runs by within-cluster sum of squares.
-
-    Each start is seeded by k-means++ on a bounded random sample of the points
-    (all of them when few). All starts then run Lloyd iterations together: one
-    aggregation pass per iteration assigns every point for every start and sums
-    the clusters, so the cost per iteration does not grow with the number of
-    starts' jobs. The best start is refined by Lloyd iterations until no center
-    moves, so every point ends nearest to its own cluster's mean.
-    """
-    points = points.select(*columns)
-    n = points.count()
-    fraction = min(1.0, seed_sample / max(n, 1))
-    sample = np.array([[r[c] for c in columns] for r in
-                       (points.sample(fraction=fraction, seed=seed).collect() if fraction < 1.0 else points.collect())],
-                      dtype=float)
-    if len(sample) == 0:
-        return []
-    rng = np.random.default_rng(seed)
-    centers = np.stack([_kmeans_plus_plus(sample, k, rng) for _ in range(starts)])
-    inertia = np.full(starts, np.inf)
-    for _ in range(max_iter):
-        step = _all_starts_step(points, centers, columns)
-        updated = centers.copy()
-        inertia = np.zeros(starts)
-        for (s, c), (count, sums, sq) in step.items():
-            updated[s, c] = np.array(sums, dtype=float) / count
-            inertia[s] += sq
-        moved = np.max(np.abs(updated - centers))
-        centers = updated
-        if moved <= tol:
-            break
-    best = [list(map(float, c)) for c in centers[int(np.argmin(inertia))]]
-    for _ in range(max_iter):
-        index, _ = _nearest(best, columns)
-        means = {r["c"]: [r[f"m{i}"] for i in range(len(columns))] for r in
-                 points.groupBy(index.alias("c")).agg(*[F.avg(c).alias(f"m{i}") for i, c in enumerate(columns)])
-                 .collect()}
-        updated = [means.get(j, best[j]) for j in range(len(best))]
-        if updated == best:
-            break
-        best = updated
-    return best
+        def cost(start: int) -> tuple[int, float, int]:
+            model = estimator.copy({estimator.seed: seed + start}).fit(vectors)
+            return -sum(size > 0 for size in model.summary.clusterSizes), model.summary.trainingCost, seed + start
+
+        with ThreadPool(starts) as pool:
+            *_, best = min(pool.map(inheritable_thread_target(points.sparkSession)(cost), range(starts)))
+        final = estimator.copy({estimator.seed: best, estimator.tol: 1e-10, estimator.maxIter: 1000}).fit(vectors)
+        return [list(map(float, center)) for center in final.clusterCenters()]
+    finally:
+        vectors.unpersist()
 
 
 def assign_clusters(points: DataFrame, centers: list[list[float]], columns=Z_FEATURES) -> DataFrame:
@@ -168,68 +97,73 @@ def assign_clusters(points: DataFrame, centers: list[list[float]], columns=Z_FEA
                            inertia.alias("inertia"))
 
 
-def silhouette_score(points: DataFrame, cluster: str = "cluster", columns=Z_FEATURES,
-                     reference_per_cluster: int = 5000, max_scored: int = 200000, seed: int = 42) -> DataFrame:
-    """Mean silhouette (Euclidean), exact when every cluster has at most ``reference_per_cluster`` points.
+def merged_cells(points: DataFrame, cluster: str, columns, most_cells: int) -> tuple[DataFrame, bool]:
+    """Points of each cluster merged into about ``most_cells`` cells in all, and whether only equal points were merged.
 
-    Each cluster contributes all its points, or a Bernoulli sample of about
-    ``reference_per_cluster`` of them, to a reference set that is broadcast to
-    the tasks; a point's mean distance to each cluster is computed against
-    that set in NumPy over Arrow batches. Above ``max_scored`` points, a seeded
-    Bernoulli sample of about that many points is scored, so the cost does not
-    grow with the customer base. A point alone in its cluster scores 0.
-    Returns one row: silhouette, customers, clusters, exact.
+    A cell has its cluster, number ``n`` of points, mean place ``x``, and ``spread``, the
+    sum of squared distances from that place. Cells are cubes of the smallest of the tried
+    sizes that gives no more cells; a size of 0 only merges equal points.
+    """
+    def corner(size: float) -> list[Column]:
+        return [F.col(c) if not size else F.floor(F.col(c) / size) for c in columns]
+
+    sizes = [0.0, *(2.0 ** k for k in range(-10, 12))]
+    counts = points.agg(*(F.approx_count_distinct(F.xxhash64(cluster, *corner(size))).alias(f"s{i}") for i, size in enumerate(sizes))).first()
+    size = next((size for i, size in enumerate(sizes) if counts[i] <= most_cells), sizes[-1])
+    spread = sum(F.var_pop(c) for c in columns) * F.count("*") if size else F.lit(0.0)
+    cells = points.groupBy(F.col(cluster).alias("cluster"), *(c.alias(f"k{i}") for i, c in enumerate(corner(size)))).agg(
+        F.count("*").alias("n"), F.array(*(F.avg(c) for c in columns)).alias("x"), spread.alias("spread"))
+    return cells.select("cluster", "n", "x", "spread"), not size
+
+
+def silhouette_score(points: DataFrame, cluster: str = "cluster", columns=Z_FEATURES, most_cells: int = 20_000) -> DataFrame:
+    """Mean silhouette (Euclidean) over all points.
+
+    Points are merged into cells (:func:`merged_cells`); the mean squared distance between
+    the points of two cells follows exactly from their means and spreads, and its root
+    stands for their distance. The cells, whose number is bounded, are known to every task,
+    and each is compared with all others. With up to ``most_cells`` different points the
+    result is exact. A point alone in its cluster scores 0.
+
+    Returns one row: silhouette (null with fewer than two clusters), customers, clusters, exact.
     """
-    sizes = {r[cluster]: r["n"] for r in points.groupBy(cluster).agg(F.count(F.lit(1)).alias("n")).collect()}
-    n_points = sum(sizes.values())
-    schema = "silhouette double, customers bigint, clusters int, exact boolean"
     spark = points.sparkSession
-    if len(sizes) < 2:
-        return spark.createDataFrame([(None, n_points, len(sizes), True)], schema)
-    fractions = {c: min(1.0, reference_per_cluster / n) for c, n in sizes.items()}
-    scored_fraction = min(1.0, max_scored / n_points)
-    exact = all(f >= 1.0 for f in fractions.values()) and scored_fraction >= 1.0
-    refs = points.sampleBy(cluster, fractions, seed) if not exact else points
-    ref_rows = refs.select("customer_id", cluster, *columns).collect()
-    labels = sorted(sizes)
-    ref_ids = np.array([r["customer_id"] for r in ref_rows], dtype=object)
-    ref_c = np.array([labels.index(r[cluster]) for r in ref_rows])
-    ref_x = np.array([[r[c] for c in columns] for r in ref_rows], dtype=float)
-    size_arr = np.array([sizes[c] for c in labels])
-
-    ref_sq = (ref_x ** 2).sum(axis=1)
-    masks = [ref_c == j for j in range(len(labels))]
-    counts = np.array([m.sum() for m in masks], dtype=float)
+    cells, exact = merged_cells(points, cluster, columns, most_cells)
+    cells = checkpointed(cells)
+    rows = cells.collect()
+    labels = sorted({r["cluster"] for r in rows})
+    n = np.array([r["n"] for r in rows], dtype=float)
+    schema = "silhouette double, customers bigint, clusters int, exact boolean"
+    if len(labels) < 2:
+        return spark.createDataFrame([(None, int(n.sum()), len(labels), exact)], schema)
+    x = np.array([r["x"] for r in rows])
+    variance = np.array([r["spread"] for r in rows]) / n
+    members = np.array([[r["cluster"] == label for label in labels] for r in rows]) * n[:, None]
+    known = spark.sparkContext.broadcast((labels, x, variance, members))
 
     def score(batches):
+        labels, x, variance, members = known.value
+        sizes = members.sum(axis=0)
         for pdf in batches:
-            out = []
             for start in range(0, len(pdf), 256):
                 part = pdf.iloc[start:start + 256]
-                x = part[list(columns)].to_numpy(dtype=float)
-                own = np.array([labels.index(c) for c in part[cluster]])
-                sq = (x ** 2).sum(axis=1)[:, None] + ref_sq[None, :] - 2.0 * x @ ref_x.T
-                d = np.sqrt(np.maximum(sq, 0.0))
-                sums = np.stack([d[:, m].sum(axis=1) for m in masks], axis=1)
-                self_in_ref = (ref_ids[None, :] == part["customer_id"].to_numpy(dtype=object)[:, None]).any(axis=1)
-                rows = np.arange(len(part))
-                own_counts = counts[own] - self_in_ref
-                a = np.divide(sums[rows, own], own_counts, out=np.zeros(len(part)), where=own_counts > 0)
-                means = np.divide(sums, counts[None, :], out=np.full_like(sums, np.inf),
-                                  where=counts[None, :] > 0)
-                means[rows, own] = np.inf
-                b = means.min(axis=1)
-                denom = np.maximum(a, b)
-                s = np.divide(b - a, denom, out=np.zeros(len(part)), where=denom > 0)
-                s[size_arr[own] <= 1] = 0.0
-                out.append(s)
-            yield pd.DataFrame({"s": np.concatenate(out) if out else np.zeros(0)})
-
-    scored = points.select("customer_id", cluster, *columns)
-    if scored_fraction < 1.0:
-        scored = scored.sample(fraction=scored_fraction, seed=seed)
-    total, count = scored.mapInPandas(score, "s double").agg(F.sum("s"), F.count(F.lit(1))).first()
-    return spark.createDataFrame([(total / count if count else None, n_points, len(sizes), exact)], schema)
+                own, own_n, own_spread = np.searchsorted(labels, part["cluster"]), part["n"].to_numpy(float), part["spread"].to_numpy()
+                at, each = np.stack(part["x"].to_list()), np.arange(len(part))
+                square = sum((at[:, [k]] - x[:, k]) ** 2 for k in range(x.shape[1]))
+                away = np.sqrt(square + (own_spread / own_n)[:, None] + variance) @ members
+                # The own cell was counted as a whole; a point has one neighbour less there.
+                within = own_n * np.sqrt(2 * own_spread / own_n)
+                others = (own_n - 1) * np.sqrt(2 * own_spread / np.maximum(own_n - 1, 1))
+                a = (away[each, own] - within + others) / np.maximum(sizes[own] - 1, 1)
+                away = away / sizes
+                away[each, own] = np.inf
+                b = away.min(axis=1)
+                most = np.maximum(a, b)
+                s = np.where((most > 0) & (sizes[own] > 1), (b - a) / np.where(most > 0, most, 1), 0.0)
+                yield pd.DataFrame({"s": s * own_n})
+
+    total = cells.repartition(spark.sparkContext.defaultParallelism).mapInPandas(score, "s double").agg(F.sum("s")).first()[0]
+    return spark.createDataFrame([(float(total / n.sum()), int(n.sum()), len(labels), exact)], schema)
 
 
 def stand_in_clusters(scores: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ so that no job ever infers types.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 TRANSACTIONS_SCHEMA = T.StructType([
@@ -101,16 +102,46 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
-def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
-    """Cast every declared column to its declared type; absent columns become typed nulls."""
-    from pyspark.sql import functions as F
+# What absent columns of an extract hold. A null default means that the column may be missing; columns without
+# any default must be there.
+DEFAULTS = {
+    "usage_events": {"calls_made": 0, "data_gb_used": 0, "support_tickets": 0, "payment_late": False, "plan_change": False,
+                     "loaded_at": None},
+    "subscribers": {"senior_citizen": False, "partner": False, "dependents": False, "phone_service": True,
+                    "paperless_billing": False, "churn": False, "gender": None, "multiple_lines": None, "internet_service": None,
+                    "online_security": None, "online_backup": None, "device_protection": None, "tech_support": None,
+                    "streaming_tv": None, "streaming_movies": None, "contract_type": None, "payment_method": None,
+                    "total_charges": None, "churn_date": None},
+    "support_tickets": {"closed_date": None, "category": None, "resolution": None, "satisfaction_score": None},
+}
+
+
+def conform(df: DataFrame, schema: T.StructType, defaults: dict[str, object] | None = None) -> DataFrame:
+    """Every declared column by name, cast to its declared type; others are left out.
+
+    An absent column takes its value in ``defaults``. If it has none there, the table is
+    refused. Nulls of columns that are there stay null. Without ``defaults``, absent
+    columns are null.
+    """
     present = set(df.columns)
+    if defaults is not None:
+        missing = [f.name for f in schema.fields if f.name not in present and f.name not in defaults]
+        if missing:
+            raise ValueError(f"required columns are missing: {', '.join(missing)}")
     return df.select([
-        (F.col(f.name) if f.name in present else F.lit(None)).cast(f.dataType).alias(f.name)
+        (F.col(f"`{f.name}`") if f.name in present else F.lit((defaults or {}).get(f.name))).cast(f.dataType).alias(f.name)
         for f in schema.fields
     ])
 
 
+def merged_extracts(extracts: list[DataFrame], name: str) -> DataFrame:
+    """Extracts of the table ``name`` with differing columns as one table, absent columns at their defaults."""
+    first, *others = (conform(extract, SCHEMAS[name], DEFAULTS[name]) for extract in extracts)
+    for other in others:
+        first = first.union(other)
+    return first
+
+
 # Text form of timestamps in CSV files: ISO 8601 with microseconds and offset, so a round trip is exact.
 CSV_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
