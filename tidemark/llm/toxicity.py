@@ -1,9 +1,12 @@
 """Toxicity of texts from their nearest labelled examples.
 
 Examples and texts are TF-IDF vectors over all words of the examples. Words that go with
-the label weigh more. A text's nearest examples by exact cosine are found in an inverted
-index, which lists the examples of every word. The nearest examples vote, nearer ones with
-more weight.
+the label weigh more. The most frequent words are in nearly all examples, so their share of
+all cosines is one product of matrices. All other words have lists in an inverted index,
+cut into blocks of neighbouring examples, each with the word's largest weight there. The
+largest weights bound what a block can still add; only the lists of blocks that can hold
+one of the nearest examples are read. The nearest examples vote, nearer ones with more
+weight.
 """
 
 from __future__ import annotations
@@ -18,6 +21,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tidemark.llm import tables
 
@@ -28,8 +32,10 @@ UNLINKED = 0.01
 #: Weight of a component that all texts share. Texts without telling words are near each other by it.
 SHARED = 0.15
 NEAREST = 15
-#: The most frequent words, whose weights in all examples are kept as a matrix, and texts that are compared at a time.
-FREQUENT, TOGETHER = 512, 64
+#: Examples of a block, the most frequent words, whose weights in all examples are a matrix, and texts compared at a time.
+BLOCK, FREQUENT, TOGETHER = 512, 512, 64
+#: Cosines that differ by less count as equal.
+TIE = 1e-6
 WORD = re.compile(r"\w+")
 
 
@@ -70,10 +76,21 @@ class ExampleIndex:
         self.shared = SHARED / length
         weights /= length[self.places]
         self.weights = weights.astype(np.float32)
-        self.frequent = np.zeros((FREQUENT, n))
+        self.blocks = -(-n // BLOCK)
+        self.frequent = np.zeros((FREQUENT, self.blocks * BLOCK), np.float32)
         for row, start, stop in zip(self.frequent, self.ends, self.ends[1:]):
             row[self.places[start:stop]] = weights[start:stop]
 
+        # Each word's list in blocks: where the block's part starts, and its largest weight.
+        rest = self.ends[min(FREQUENT, len(df))]
+        block = self.places[rest:] // BLOCK
+        new = np.r_[True, np.diff(block) != 0] if len(block) else np.zeros(0, bool)
+        new[self.ends[FREQUENT:-1] - rest] = True
+        starts = np.flatnonzero(new)
+        self.part_starts, self.part_blocks = np.r_[starts, len(block)] + rest, block[starts]
+        self.part_most = np.maximum.reduceat(self.weights[rest:], starts) if len(starts) else np.zeros(0, np.float32)
+        self.part_ends = np.searchsorted(starts + rest, self.ends)
+
     def __getstate__(self) -> tuple[int, bytes]:
         """Only the counts travel, compressed; weights follow from them."""
         raw = pickle.dumps(self._given)
@@ -82,51 +99,75 @@ class ExampleIndex:
     def __setstate__(self, state: tuple[int, bytes]) -> None:
         self.strength, self._given = None, pickle.loads(pa.decompress(state[1], state[0], "zstd", asbytes=True))
 
-    def cosines(self, texts: list[str | None]) -> np.ndarray:
-        """The cosine of each text with every example."""
-        frequent, lengths, rest = np.zeros((len(texts), FREQUENT)), np.full(len(texts), SHARED), []
+    def cosines(self, texts: list[str | None]) -> Iterator[np.ndarray]:
+        """For each text its cosines with all examples, exact for all that can be among the nearest and too low for others."""
+        asked, rest = np.zeros((len(texts), FREQUENT), np.float32), []
         for i, text in enumerate(texts):
             counts = Counter(WORD.findall((text or "").lower()))
             at = np.fromiter(map(self.terms.get, counts, repeat(-1)), np.int64, len(counts))
             weight = (1 + np.log(np.fromiter(counts.values(), np.int64, len(counts))))[at >= 0]
             at = at[at >= 0]
             weight *= self.strength[at]
-            lengths[i] = np.sqrt(weight @ weight + SHARED ** 2)
+            weight /= np.sqrt(weight @ weight + SHARED ** 2)
             few = at >= FREQUENT
-            frequent[i, at[~few]] = weight[~few]
-            rest.append((at[few], weight[few]))
-        found = frequent @ self.frequent + SHARED * self.shared
-        for row, (at, weight) in zip(found, rest):
-            if len(at):
-                starts, sizes = self.ends[at], self.ends[at + 1] - self.ends[at]
-                where = np.arange(sizes.sum()) + np.repeat(starts - np.cumsum(sizes) + sizes, sizes)
-                row += np.bincount(self.places[where], self.weights[where] * np.repeat(weight, sizes), minlength=len(row))
-        return found / lengths[:, None]
+            asked[i, at[~few]] = weight[~few]
+            rest.append((at[few], weight[few], np.sqrt(max(1 - weight @ weight, 0))))
+        n = len(self.ids)
+        for row, (at, weight, shared) in zip(asked @ self.frequent, rest):
+            row[:n] += shared * self.shared
+            if len(at) and n:
+                parts, sizes = ranges(self.part_ends[at], self.part_ends[at + 1])
+                weight, block = np.repeat(weight, sizes), self.part_blocks[parts]
+                most = row.reshape(-1, BLOCK).max(axis=1) + np.bincount(block, self.part_most[parts] * weight, self.blocks)
+                # What is known of the cosines so far can only grow, so the nearest ones are at least as near as this.
+                least = np.partition(row[:n], -NEAREST)[-NEAREST] if n > NEAREST else 0
+                read = (most >= least - TIE)[block]
+                where, sizes = ranges(self.part_starts[parts[read]], self.part_starts[parts[read] + 1])
+                row += np.bincount(self.places[where], self.weights[where] * np.repeat(weight[read], sizes), len(row))
+            yield row[:n]
 
     def scores(self, texts: list[str | None]) -> Iterator[tuple[float, list[int]]]:
         """For each text the weighted share of toxic examples among the nearest, and the ids of these examples."""
+        for places, cosines in self.nearest(texts):
+            near = np.minimum(cosines, 1)
+            votes = near / (1.05 - near)
+            yield float((votes @ self.labels[places] + self.share) / (votes.sum() + 1)), self.ids[places].tolist()
+
+    def nearest(self, texts: list[str | None]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For each text the places of the nearest examples, nearest first, and their cosines."""
         if self.strength is None:
             self._weigh(*self._given)
         for start in range(0, len(texts), TOGETHER):
             for cosines in self.cosines(texts[start:start + TOGETHER]):
                 least = np.partition(cosines, -NEAREST)[-NEAREST] if len(cosines) > NEAREST else 0
-                places = np.flatnonzero(cosines >= least - 1e-6)
+                places = np.flatnonzero(cosines >= least - TIE)
                 places = places[np.lexsort((places, -cosines[places].round(6)))][:NEAREST]
-                near = np.minimum(cosines[places], 1)
-                votes = near / (1.05 - near)
-                yield float((votes @ self.labels[places] + self.share) / (votes.sum() + 1)), self.ids[places].tolist()
+                yield places, cosines[places].astype(float)
+
+
+def ranges(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """All numbers from each start up to its end, and how many there are of each."""
+    sizes = ends - starts
+    return np.arange(sizes.sum()) + np.repeat(starts - np.cumsum(sizes) + sizes, sizes), sizes
 
 
-def fit(examples: DataFrame, limit: int = EXAMPLES) -> ExampleIndex:
-    """An index of rows (id, text, label); about ``limit`` different texts if there are more.
+def fit(docs: DataFrame, labels: DataFrame | None = None, limit: int = EXAMPLES) -> ExampleIndex:
+    """An index of labelled texts; about ``limit`` different ones if there are more.
 
-    Equal texts are one example with their smallest id, so that copies do not outvote others.
+    ``docs`` has the columns id and text, ``labels`` id and label; without ``labels``, the
+    column label is in ``docs``. Equal texts are one example with their smallest id, so that
+    copies do not outvote others. Texts are counted and drawn by their hashes; only those
+    drawn are fetched.
     """
-    known, name = examples.filter("label IS NOT NULL AND text IS NOT NULL"), F.xxhash64("text")
-    total = known.agg(F.count_distinct(name)).first()[0]
+    named = docs.filter("text IS NOT NULL AND id IS NOT NULL").withColumn("name", F.xxhash64("text")).drop("text")
+    known = (named if labels is None else named.join(labels, "id")).filter("label IS NOT NULL")
+    known = tables.saved(known.groupBy("name").agg(F.min("id").alias("id"), F.avg("label").alias("label")))
+    total = known.count()
     if total > limit:
-        known = known.filter(F.pmod(name, F.lit(1_000_000)) < int(1_000_000 * limit / total))
-    rows = known.groupBy("text").agg(F.min("id").alias("id"), F.avg("label").alias("label")).toArrow().sort_by("id")
+        known = known.filter(F.pmod("name", F.lit(1_000_000)) < int(1_000_000 * limit / total))
+    # About ``limit`` ids, so they can be known to every task.
+    drawn = docs.select("id", "text", F.xxhash64("text").alias("name")).join(F.broadcast(known), ["id", "name"])
+    rows = drawn.select("id", "text", "label").dropDuplicates(["id"]).toArrow().sort_by("id")
     return ExampleIndex((t.as_py() for t in rows["text"]), np.asarray(rows["label"]), np.asarray(rows["id"]))
 
 
@@ -147,14 +188,15 @@ def score(docs: DataFrame, index: ExampleIndex) -> DataFrame:
                 [*(part.column(c) for c in kept), pa.array([s for s, _ in found], pa.float64()),
                  pa.array([e for _, e in found], pa.list_(pa.int64()))], [*kept, "score", "evidence"])
 
-    schema = ", ".join([*(f"`{c}` {docs.schema[c].dataType.simpleString()}" for c in kept), "score double, evidence array<bigint>"])
-    return docs.mapInArrow(run, schema)
+    fields = [docs.schema[c] for c in kept]
+    return docs.mapInArrow(run, T.StructType([*fields, T.StructField("score", T.DoubleType()),
+                                              T.StructField("evidence", T.ArrayType(T.LongType()))]))
 
 
 def learned(docs: DataFrame, labels: DataFrame) -> ExampleIndex:
     """An index of the labelled documents that are not held out (column ``held_out``)."""
     toxic = labels.filter("toxic IS NOT NULL AND doc_id IS NOT NULL").groupBy("doc_id").agg(F.max("toxic").alias("label"))
-    return fit(docs.filter("NOT held_out").join(toxic, "doc_id").select(F.col("doc_id").alias("id"), "text", "label"))
+    return fit(docs.filter("NOT held_out").select(F.col("doc_id").alias("id"), "text"), toxic.withColumnRenamed("doc_id", "id"))
 
 
 def with_held_out(docs: DataFrame) -> DataFrame:
