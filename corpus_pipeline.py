@@ -15,49 +15,56 @@ from tidemark.session import work_dir
 
 
 def with_own_keys(docs: DataFrame) -> DataFrame:
-    """``docs`` with a column ``row_key``: different in every row, and in the order of ``doc_id``.
+    """The rows of ``docs`` as a column ``row`` beside ``text`` and ``row_key``: different in every row, in the order of ``doc_id``.
 
-    Rows without an id come last. Rows that share an id get keys of their own.
+    Rows without an id come last. Rows that share an id get keys of their own. Columns in
+    ``row`` cannot clash with those of an operator, whatever their names.
     """
+    packed = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row"))
     rows, ids = docs.agg(F.count("*"), F.count_distinct("doc_id")).first()
     if rows == ids:
-        return docs.withColumn("row_key", F.col("doc_id"))
-    placed = tables.saved(docs.withColumn("place", F.monotonically_increasing_id()))
-    ordered = placed.select("doc_id", "place").orderBy(F.asc_nulls_last("doc_id"), "place")
+        return packed.select("row", "row.text", F.col("row.doc_id").alias("row_key"))
+    placed = tables.saved(packed.withColumn("place", F.monotonically_increasing_id()))
+    ordered = placed.select("row.doc_id", "place").orderBy(F.asc_nulls_last("doc_id"), "place")
     keys = tables.saved(ordered.select("place", F.monotonically_increasing_id().alias("row_key")))
-    return placed.join(keys, "place").drop("place")
+    return placed.join(keys, "place").select("row", "row.text", "row_key")
 
 
 def keep_not_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents whose nearest labelled examples are mostly not toxic."""
     known = docs.select("doc_id", F.lit(False).alias("held_out"), "text")
     index = toxicity.learned(known, tables.read(spark, sf_dir, "labels"))
-    scored = toxicity.score(docs.withColumn("whole", F.col("text")), index).withColumnRenamed("whole", "text")
-    return scored.filter("score < 0.5").select(docs.columns)
+    packed = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row"), "text")
+    return toxicity.score(packed, index).filter("score < 0.5").select("row.*")
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near-duplicates, the one with the smallest id."""
     keyed = with_own_keys(docs)
     rest = near_duplicates.near_duplicate_groups(keyed, "row_key").filter("NOT kept").select("row_key")
-    return keyed.join(rest, "row_key", "left_anti").select(docs.columns)
+    return keyed.join(rest, "row_key", "left_anti").select("row.*")
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without the passages that occurred earlier; one that is left without text goes."""
+    """Documents without the passages that occurred earlier; one that is left without text goes.
+
+    The text comes from the operator, so whole texts are not joined again.
+    """
     keyed = with_own_keys(docs)
-    cut = repeats.without_repeats(keyed, "row_key", whole_characters=True).filter(F.size("spans") > 0)
-    changed = cut.select("row_key", F.lit(True).alias("changed"), F.col("kept").cast("string").alias("kept_text"))
-    joined = keyed.join(changed, "row_key", "left").withColumn("text", F.when(F.col("changed"), F.col("kept_text")).otherwise(F.col("text")))
-    joined = joined.filter("changed IS NULL OR trim(text) != ''")
-    return joined.withColumn("n_chars", F.when(F.col("changed"), F.length("text")).otherwise(F.col("n_chars"))).select(docs.columns)
+    cut = repeats.without_repeats(keyed, "row_key", whole_characters=True).select(
+        "row_key", (F.size("spans") > 0).alias("is_cut"), F.col("kept").cast("string").alias("kept_text"))
+    others = keyed.select("row_key", F.col("text").isNull().alias("no_text"), F.col("row").dropFields("text").alias("row"))
+    joined = others.join(cut, "row_key").filter("NOT is_cut OR trim(kept_text) != ''")
+    new = {"text": F.when(~F.col("no_text"), F.col("kept_text")),
+           "n_chars": F.when(F.col("is_cut"), F.length("kept_text")).otherwise(F.col("row.n_chars"))}
+    return joined.select(*(new.get(c, F.col(f"row.`{c}`")).cast(docs.schema[c].dataType).alias(c) for c in docs.columns))
 
 
 def keep_without_benchmark_items(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that hold no benchmark item."""
     keyed = with_own_keys(docs)
     found = decontamination.contaminated(keyed, tables.read(spark, sf_dir, "benchmark"), "row_key").select("row_key").distinct()
-    return keyed.join(found, "row_key", "left_anti").select(docs.columns)
+    return keyed.join(found, "row_key", "left_anti").select("row.*")
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
