@@ -153,7 +153,7 @@ def test_languages_of_held_out_documents(spark, sf001):
     rows = languages.document_languages(spark, sf001).join(spark.read.parquet(f"{sf001}/documents.parquet"), "doc_id")
     tested = rows.filter("held_out AND lang IS NOT NULL")
     assert tested.filter("lang = lang_pred").count() >= 0.97 * tested.count() > 0
-    odd = languages.predict(frame(spark, [(1, None), (2, ""), (3, "12 !")]), None).collect()
+    odd = languages.predict(frame(spark, [(1, None), (2, ""), (3, "12 !"), (4, "½ ² ①")]), None).collect()
     assert {(r["lang_pred"], r["score"]) for r in odd} == {("und", 0.0)}
 
 

@@ -9,7 +9,6 @@ shortest code wins.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -25,7 +24,6 @@ TEXTS_PER_LANGUAGE = 3000
 #: A context that occurred less often has no counts of its own.
 LEAST_SEEN = 8
 UNKNOWN = "und"
-LETTER = re.compile(r"[^\W\d_]")
 
 
 def gram_counts(texts: DataFrame) -> DataFrame:
@@ -141,7 +139,7 @@ def predict(docs: DataFrame, trees: ContextTrees | None) -> DataFrame:
         model = shared.value
         for part in tables.pieces(batches, "text", 1 << 20):
             text = part.column("text")
-            spoken = np.array([bool(t and LETTER.search(t)) for t in text.to_pylist()])
+            spoken = np.array([any(map(str.isalpha, t or "")) for t in text.to_pylist()])
             if model is None:
                 best, score = np.full(len(text), UNKNOWN, object), np.zeros(len(text))
             else:
