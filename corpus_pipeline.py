@@ -48,7 +48,7 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: st
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without the passages that occurred earlier; one that is left without text goes.
 
-    The text comes from the operator, so whole texts are not joined again.
+    The text is the operator's; only the other columns are joined to it.
     """
     keyed = with_own_keys(docs)
     cut = repeats.without_repeats(keyed, "row_key", whole_characters=True).select(
