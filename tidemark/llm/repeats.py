@@ -15,6 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tidemark.llm import groups, tables
 from tidemark.llm.shingles import STEP, STEP_BACK, mixed
@@ -156,7 +157,8 @@ def small(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         raw = [(t or "").encode() for t in part.column("text").to_pylist()]
         yield pa.RecordBatch.from_arrays(
             [part.column("id"), pa.array([len(x) for x in raw], pa.int64()),
-             pa.array([pa.compress(x, "zstd", asbytes=True) if x else x for x in raw], pa.binary())], ["id", "size", "text"])
+             pa.array([pa.compress(x, "zstd", asbytes=True) if x else x for x in raw], pa.binary()),
+             *(part.column(c) for c in part.schema.names if c == "carried")], ["id", "size", "text", *(c for c in part.schema.names if c == "carried")])
 
 
 def whole(text: bytes, size: int) -> bytes:
@@ -324,7 +326,7 @@ def compared(length: int):
 
 
 def without_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", length: int = LENGTH,
-                    whole_characters: bool = False, most_stretches: int = STRETCHES) -> DataFrame:
+                    whole_characters: bool = False, most_stretches: int = STRETCHES, carried: str | None = None) -> DataFrame:
     """Every text without the bytes of strings that start earlier in the corpus.
 
     A byte goes if a string of ``length`` bytes covers it that also starts in a row with a
@@ -338,18 +340,19 @@ def without_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", le
 
     Keys are integers. A null text counts as empty. A row with a null key is returned
     whole and not compared. Rows that share a key are taken for one text, so a row given
-    twice does not lose its bytes to its copy. Other columns are ignored.
+    twice does not lose its bytes to its copy. The column ``carried`` is returned as it is,
+    which saves joining it to the texts again; all others are ignored.
     """
-    rows = docs.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text"))
-    known = rows.filter("id IS NOT NULL")
+    rows = docs.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text"), *([F.col(carried).alias("carried")] if carried else []))
+    extra = [f for f in rows.schema.fields if f.name == "carried"]
+    known = rows.filter("id IS NOT NULL").select("id", "text")
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     cells = known.mapInArrow(dealt(length, parts), "part int, settled boolean, rows binary")
     found = tables.saved(cells.repartition(parts, "part").mapInArrow(
         matched(most_stretches), "other int, key long, doc long, start int, stop int"))
     wanted = found.filter("other > 0").groupBy(F.col("doc").alias("id")).agg(
         F.collect_list(F.struct("other", "key", "start", "stop")).alias("wanted"))
-    texts = rows.mapInArrow(small, "id long, size long, text binary")
-    pieces = texts.join(wanted, "id").mapInArrow(
+    pieces = known.mapInArrow(small, "id long, size long, text binary").join(wanted, "id").mapInArrow(
         cut(length), "key long, half long, doc long, start int, stop int, bytes binary")
     pieces = tables.saved(pieces)
     by_suffixes = pieces.filter("bytes IS NOT NULL").select("key", "doc", "start", "bytes").repartition("key")
@@ -362,9 +365,10 @@ def without_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", le
     spans = found.filter("other = 0").select("doc", "start", "stop").union(here).union(by_suffixes).union(by_windows)
     spans = spans.groupBy(F.col("doc").alias("id")).agg(
         F.collect_list(F.shiftleft(F.col("start").cast("long"), 32) + F.col("stop")).alias("spans"))
-    out = texts.join(spans, "id", "left").mapInArrow(
-        removed(whole_characters), "id long, n_bytes long, spans array<struct<start: int, stop: int>>, kept binary")
-    return out.withColumnRenamed("id", key)
+    texts = rows.mapInArrow(small, T.StructType([*T.StructType.fromDDL("id long, size long, text binary"), *extra]))
+    out = texts.join(spans, "id", "left").mapInArrow(removed(whole_characters), T.StructType(
+        [*T.StructType.fromDDL("id long, n_bytes long, spans array<struct<start: int, stop: int>>, kept binary"), *extra]))
+    return out.withColumnsRenamed({"id": key} | ({"carried": carried} if carried else {}))
 
 
 def removed(whole_characters: bool):
@@ -387,8 +391,9 @@ def removed(whole_characters: bool):
                 kept.append(rest.decode("utf-8", "ignore").encode() if whole_characters else rest)
             kind = pa.list_(pa.struct([("start", pa.int32()), ("stop", pa.int32())]))
             yield pa.RecordBatch.from_arrays(
-                [part.column("id"), part.column("size"), pa.array(runs, kind), pa.array(kept, pa.binary())],
-                ["id", "n_bytes", "spans", "kept"])
+                [part.column("id"), part.column("size"), pa.array(runs, kind), pa.array(kept, pa.binary()),
+                 *(part.column(c) for c in part.schema.names if c == "carried")],
+                ["id", "n_bytes", "spans", "kept", *(c for c in part.schema.names if c == "carried")])
 
     return run
 
