@@ -31,6 +31,7 @@ CASES = [
     (climate.describe_observations, climate_sql.DESCRIBE_OBSERVATIONS_SQL),
     (climate.station_monthly_anomalies, climate_sql.STATION_MONTHLY_ANOMALIES_SQL),
     (climate.station_warming_rates, climate_sql.STATION_WARMING_RATES_SQL),
+    (climate.sunshine_imputation_effect, climate_sql.SUNSHINE_IMPUTATION_EFFECT_SQL),
 ]
 
 

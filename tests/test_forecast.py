@@ -239,3 +239,53 @@ def test_naive_backtest_metrics_equal_a_plain_version(spark, sf001):
     for h, (mse, mae, mape, coverage) in expected.items():
         r = found[h]
         assert (r.mse, r.rmse, r.mae, r.mape, r.coverage) == pytest.approx((mse, mse ** 0.5, mae, mape, coverage))
+
+
+def test_accuracy_equals_a_plain_version(spark):
+    """A made-up backtest whose folds miss some days, with one day without revenue."""
+    source, rows = np.random.default_rng(3), []
+    for fold in range(7):
+        cutoff = dt.date(2024, 1, 1) + dt.timedelta(days=30 * fold)
+        for ahead in range(1, 31):
+            if source.random() < 0.8:
+                y, yhat, naive = (float(x) for x in source.normal(5, 1, 3))
+                if (fold, ahead) == (2, 9) or len(rows) == 40:
+                    y = 0.0
+                rows.append((cutoff, cutoff + dt.timedelta(days=ahead), y, yhat, yhat - 1, yhat + 1, math.expm1(y), math.expm1(yhat), naive))
+    table = spark.createDataFrame(rows, "cutoff date, ds date, y double, yhat double, yhat_lower double, yhat_upper double, "
+                                        "y_exp double, yhat_exp double, naive double").repartition(5)
+    found = fc.forecast_accuracy_of(table.drop("naive"), table.select("cutoff", "ds", F.col("naive").alias("yhat"))).collect()
+
+    kept = [r for r in rows if r[6] != 0]
+    assert len(kept) < len(rows)
+    window, expected = max(1, len(kept) // 10), []
+    for horizon in range(1, 31):
+        weighed, left = [], window
+        for h in range(horizon, 0, -1):
+            group = [r for r in kept if (r[1] - r[0]).days == h]
+            if group and left:
+                taken = min(left, len(group))
+                weighed += [(r, taken / len(group)) for r in group]
+                left -= taken
+        if left:
+            continue
+        figures = [horizon]
+        for forecast in (lambda r: r[7], lambda r: math.expm1(r[8])):
+            errors = sorted((abs(forecast(r) - r[6]) / abs(r[6]), w) for r, w in weighed)
+            total, median = 0.0, None
+            for error, w in errors:
+                total += w
+                if median is None and total >= window / 2 - 1e-9:
+                    median = error
+            figures += [median, sum(2 * w * abs(forecast(r) - r[6]) / (abs(r[6]) + abs(forecast(r))) for r, w in weighed) / window]
+        figures.insert(3, sum(w for r, w in weighed if r[4] <= r[2] <= r[5]) / window)
+        expected.append(figures)
+    assert len(found) == len(expected) > 20
+    for row, figures in zip(found, expected):
+        assert tuple(row) == pytest.approx(tuple(figures))
+
+
+def test_accuracy_report_beats_the_naive_forecast(spark, sf001):
+    rows = fc.forecast_accuracy_report(spark, sf001).collect()
+    assert rows and all(0 <= r.model_coverage <= 1 and r.model_smape <= 2 for r in rows)
+    assert sum(r.model_mdape for r in rows) < sum(r.naive_mdape for r in rows)

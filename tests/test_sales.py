@@ -18,6 +18,7 @@ CASES = [
     (sales.daily_revenue_series, sales_sql.DAILY_REVENUE_SERIES_SQL),
     (sales.category_seasonality, sales_sql.CATEGORY_SEASONALITY_SQL),
     (sales.return_rates, sales_sql.RETURN_RATES_SQL),
+    (sales.revenue_uplift, sales_sql.REVENUE_UPLIFT_SQL),
 ]
 
 
@@ -122,3 +123,10 @@ def test_kept_sales_drops_copies_with_one_shuffle_and_no_sort(spark, sf0001):
 
     plan = kept_sales(read_table(spark, sf0001, "transactions"), ["date", "revenue"])._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange hashpartitioning") == 1 and "SortAggregate" not in plan
+
+
+def test_differing_lines_are_written_once_each(spark, odd, scratch):
+    months = sales.revenue_uplift(spark, odd, scratch)
+    lines = spark.read.parquet(f"{scratch}/differing_lines")
+    assert lines.count() == lines.select("transaction_id").distinct().count() == months.agg(F.sum("differing_lines")).first()[0]
+    assert lines.filter("difference = 0 OR revenue - list_value != difference").isEmpty()

@@ -46,3 +46,15 @@ def test_absent_columns_take_their_defaults(spark):
     people = spark.createDataFrame([(1, 3, 9.5)], "customer_id long, tenure_months int, monthly_charges double").selectExpr("*", "current_date() AS join_date")
     person = tables.merged_extracts([people], "subscribers").first()
     assert person.phone_service is True and person.churn is False and person.contract_type is None
+
+
+def test_stopped_replacement_leaves_the_old_rows(spark, scratch):
+    replace = lambda df: replace_table(spark, df, "replacing", "numbers", f"{scratch}/replacing/numbers")
+    name = replace(spark.range(5))
+    started = spark.table(name)
+    with pytest.raises(Exception, match="stopped half-way"):
+        replace(spark.range(0, 100, 1, 4).selectExpr("IF(id = 99, raise_error('stopped half-way'), id) AS id"))
+    assert spark.table(name).count() == 5
+    replace(spark.range(7).selectExpr("id", "id * 2 AS twice"))
+    assert spark.table(name).columns == ["id", "twice"] and spark.table(name).count() == 7
+    assert started.count() == 5

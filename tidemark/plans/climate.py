@@ -24,6 +24,7 @@ from tidemark.operators.stats import (
     equal_width_histogram, missing_counts, pairwise_correlations, table_profile_of,
 )
 from tidemark.operators.timeseries import extreme_rows, fill_with_group_median, interpolate_by_time, minmax_scaled
+from tidemark.plans.ingest import parsed_sunshine
 from tidemark.session import work_dir
 from tidemark.sources.tables import read_table
 
@@ -88,6 +89,24 @@ def annual_totals_of(clean: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("months"))
 
 
+def sunshine_imputation_effect_of(obs: DataFrame) -> DataFrame:
+    """Yearly sunshine after cleaning beside the total that keeps marked readings, per station.
+
+    Gaps take the station's median for the calendar month in both totals. They differ only in
+    whether readings with a marker count as observed.
+    """
+    once = obs.dropDuplicates(["station_id", "yyyy", "mm"]).filter(F.col("mm").between(1, 12)).select(
+        "station_id", "yyyy", "mm", plain_number("sun_hours").alias("plain"), parsed_sunshine("sun_hours")[0].alias("recorded"))
+    group = KEYS + ["mm"]
+    filled = once.select("station_id", "yyyy", "plain", "recorded", fill_with_group_median(once, group, "plain").alias("cleaned_hours"),
+                         fill_with_group_median(once, group, "recorded").alias("recorded_hours"))
+    total = lambda c: F.coalesce(F.sum(c), F.lit(0.0))
+    return filled.groupBy("station_id", "yyyy").agg(
+        total("cleaned_hours").alias("cleaned_total"), total("recorded_hours").alias("recorded_total"),
+        F.count_if(F.col("recorded").isNotNull() & F.col("plain").isNull()).alias("marked_months"),
+        F.count_if(F.col("recorded").isNull()).alias("missing_months"))
+
+
 def season_of(month_col) -> F.Column:
     """Meteorological season of a month number."""
     expr = None
@@ -301,6 +320,11 @@ def annual_climate_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return annual_totals_of(clean_observations_of(_obs(spark, data_dir)))
 
 
+def sunshine_imputation_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Yearly sunshine totals with marked readings replaced by medians and with them kept, to tell trends from filled values."""
+    return sunshine_imputation_effect_of(read_table(spark, data_dir, "observations"))
+
+
 def season_means(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean temperatures, rainfall, sunshine and frost per station and season."""
     return season_means_of(clean_observations_of(_obs(spark, data_dir)))

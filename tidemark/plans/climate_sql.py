@@ -216,3 +216,17 @@ SELECT s.station_id, s.measure, coalesce(n, 0)::BIGINT AS years, a AS first_year
 FROM (SELECT DISTINCT station_id, measure FROM long) s LEFT JOIN line USING (station_id, measure)
 LEFT JOIN errors USING (station_id, measure)
 """
+
+SUNSHINE_IMPUTATION_EFFECT_SQL = r"""
+WITH once AS (
+  SELECT station_id, yyyy, mm, regexp_full_match(sun_hours, '.*[*#]') AS marked,
+         TRY_CAST(nullif(regexp_extract(sun_hours, '^(-?[0-9]+(\.[0-9]+)?)[*#]?$', 1), '') AS DOUBLE) AS hours
+  FROM (SELECT DISTINCT ON (station_id, yyyy, mm) * FROM observations) WHERE mm BETWEEN 1 AND 12),
+filled AS (
+  SELECT *, coalesce(CASE WHEN NOT marked THEN hours END, median(CASE WHEN NOT marked THEN hours END) OVER same) AS cleaned,
+         coalesce(hours, median(hours) OVER same) AS recorded
+  FROM once WINDOW same AS (PARTITION BY station_id, mm))
+SELECT station_id, yyyy, coalesce(sum(cleaned), 0) AS cleaned_total, coalesce(sum(recorded), 0) AS recorded_total,
+       count(*) FILTER (WHERE marked AND hours IS NOT NULL)::BIGINT AS marked_months,
+       count(*) FILTER (WHERE hours IS NULL)::BIGINT AS missing_months
+FROM filled GROUP BY 1, 2"""

@@ -598,6 +598,66 @@ def horizon_metrics(cv: DataFrame, rolling_window: float = 0.1, keys=()) -> Data
     return out.orderBy(*keys, "horizon")
 
 
+def rolling_weights(rows: DataFrame, share: float = 0.1, keys=()) -> DataFrame:
+    """How much each horizon's rows count towards the figures of each horizon.
+
+    A figure covers ``window`` rows, a ``share`` of the series: those of its own horizon, then of
+    the next smaller ones. Counted up over the horizons, these are the last ``window`` rows up
+    to its own, so a group's part is its overlap with them, spread evenly over its rows.
+    Returns the keys, ``horizon``, ``source`` (the horizon of the rows), ``weight`` of each row
+    and ``window``. Horizons with fewer rows up to them have none.
+    """
+    series = Window.partitionBy(*keys)
+    upto = series.orderBy("horizon")
+    counted = rows.groupBy(*keys, "horizon").agg(F.count(F.lit(1)).alias("n")).select(
+        *keys, "horizon", F.greatest(F.lit(1), F.floor(F.sum("n").over(series) * F.lit(share))).alias("window"),
+        F.sum("n").over(upto).alias("last"),
+        F.collect_list(F.struct(F.col("horizon").alias("source"), "n")).over(upto).alias("groups"),
+        F.collect_list("n").over(upto).alias("sizes"))
+    # Rows counted up to the end of each group, from the horizon's own total backwards.
+    ends = F.transform("groups", lambda g, i: F.struct(g["source"].alias("source"), g["n"].alias("n"), F.aggregate(
+        F.slice("sizes", F.lit(1), i + 1), F.lit(0).cast("long"), lambda total, n: total + n).alias("stop")))
+    part = F.col("stop") - F.greatest(F.col("stop") - F.col("n"), F.col("last") - F.col("window"))
+    return (counted.filter("last >= window").select(*keys, "horizon", "window", "last", F.inline(ends))
+            .select(*keys, "horizon", "source", "window", (part / F.col("n")).alias("weight")).filter("weight > 0"))
+
+
+def forecast_accuracy_of(predictions: DataFrame, naive: DataFrame, rolling_window: float = 0.1) -> DataFrame:
+    """Typical percentage errors in money per days ahead, of the model and of a naive forecast.
+
+    ``predictions`` are those of :func:`backtest_of`, ``naive`` those of
+    :func:`seasonal_naive_backtest` for the same folds. Days without revenue have no percentage
+    error and are left out. The median error is the smallest one such that rows up to it hold
+    half of the weight; the symmetric error is a mean.
+    """
+    other = naive.select("cutoff", "ds", F.expm1("yhat").alias("naive_exp"))
+    rows = predictions.filter("y_exp != 0").join(other, ["cutoff", "ds"], "left").withColumn("horizon", F.datediff("ds", "cutoff"))
+    actual = F.abs("y_exp")
+
+    def errors(forecast: str) -> list[F.Column]:
+        error = F.abs(F.col(forecast) - F.col("y_exp"))
+        return [(error / actual).alias("ape"), (2 * error / (actual + F.abs(forecast))).alias("sape")]
+
+    both = F.array(F.struct(F.lit("model").alias("forecast"), *errors("yhat_exp")), F.struct(F.lit("naive").alias("forecast"), *errors("naive_exp")))
+    covered = F.col("y").between(F.col("yhat_lower"), F.col("yhat_upper")).cast("double").alias("covered")
+    weighed = (rows.select(F.col("horizon").alias("source"), covered, F.inline(both))
+               .join(rolling_weights(rows, rolling_window), "source"))
+    below = F.sum("weight").over(Window.partitionBy("horizon", "forecast").orderBy("ape"))
+    # Weights such as 1/3 do not add up exactly, so half of them is met within rounding.
+    half = below >= F.col("window") * (0.5 - 1e-12)
+
+    def figure(name: str, forecast: str) -> F.Column:
+        own = F.col("forecast") == forecast
+        if name == "mdape":
+            return F.min(F.when(own & F.col("half"), F.col("ape"))).alias(f"{forecast}_mdape")
+        value = "sape" if name == "smape" else "covered"
+        return (F.sum(F.when(own, F.col(value) * F.col("weight"))) / F.first("window")).alias(f"{forecast}_{name}")
+
+    return weighed.withColumn("half", half).groupBy("horizon").agg(
+        figure("mdape", "model"), figure("smape", "model"), figure("coverage", "model"),
+        figure("mdape", "naive"), figure("smape", "naive")).orderBy("horizon")
+
+
 def forecast_vs_actual_of(daily: DataFrame, horizon: int = HORIZON_DAYS) -> DataFrame:
     """Actual revenue beside a same-weekday naive forecast (the latest earlier observed day)."""
     dates = horizon_dates_of(daily, (), horizon).join(daily.select("ds", "revenue"), "ds", "left")
@@ -688,6 +748,12 @@ def forecast_backtest(spark: SparkSession, data_dir: str, target_dir: str | None
     return stored
 
 
+def forecast_accuracy_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typical percentage error of the revenue model per days ahead, beside that of a same-weekday naive forecast."""
+    predictions = backtest_of(_tx(spark, data_dir), _holidays(spark, data_dir)).transform(checkpointed)
+    return forecast_accuracy_of(predictions, seasonal_naive_backtest(_daily_once(spark, data_dir)))
+
+
 def region_category_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     """90-day forecasts for every region and category series at once."""
     return region_category_forecasts_of(_tx(spark, data_dir), _holidays(spark, data_dir))

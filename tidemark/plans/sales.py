@@ -16,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tidemark.plans.ingest import clean_transactions
 from tidemark.session import work_dir
 from tidemark.sources.tables import read_csv, read_table, write_csv, TRANSACTIONS_SCHEMA
 
@@ -72,6 +73,33 @@ def return_rates_of(tx: DataFrame) -> DataFrame:
                       F.when(F.col("value") != 0, F.col("returned_value") / F.col("value")).alias("returned_value_rate"))
 
 
+def list_value() -> F.Column:
+    """Price times quantity of a sales line, 0 if it was returned."""
+    return (F.col("unit_price") * F.col("quantity") * (1 - F.col("is_returned"))).cast("decimal(28,2)")
+
+
+def differing_lines_of(tx: DataFrame) -> DataFrame:
+    """Valid sales lines whose revenue is not their list value, with the difference.
+
+    Copies of a line share all values, so the others are dropped before the copies are merged.
+    """
+    lines, _ = clean_transactions(tx.filter(F.col("revenue") != list_value()))
+    return lines.select("transaction_id", "category", "date", list_value().alias("list_value"), "revenue",
+                        (F.col("revenue") - list_value()).cast("decimal(28,2)").alias("difference"))
+
+
+def revenue_uplift_of(tx: DataFrame) -> DataFrame:
+    """Booked revenue against list value per category and month, over the valid sales lines.
+
+    The list value of a line is price times quantity, or 0 if it was returned.
+    """
+    lines, _ = clean_transactions(tx)
+    agg = lines.groupBy("category", F.trunc("date", "month").alias("sale_month")).agg(
+        F.count(F.lit(1)).alias("lines"), F.count_if(F.col("revenue") != list_value()).alias("differing_lines"),
+        F.sum(list_value()).cast("decimal(28,2)").alias("list_revenue"), F.sum("revenue").cast("decimal(28,2)").alias("booked_revenue"))
+    return agg.withColumn("uplift_ratio", F.when(F.col("list_revenue") != 0, F.col("booked_revenue").cast("double") / F.col("list_revenue").cast("double")))
+
+
 def sample_transactions(tx: DataFrame, n: int = 1000, seed: int = 42) -> DataFrame:
     """Exactly min(n, distinct ids) distinct transactions, the same for the same seed and input.
 
@@ -125,6 +153,13 @@ def daily_revenue_series(spark: SparkSession, data_dir: str) -> DataFrame:
     return daily_revenue_of(_tx(spark, data_dir)).orderBy("ds")
 
 
+def revenue_uplift(spark: SparkSession, data_dir: str, target_dir: str | None = None) -> DataFrame:
+    """Booked revenue against list value per category and month; the lines that differ are written as a table."""
+    tx = _tx(spark, data_dir)
+    differing_lines_of(tx).write.mode("overwrite").parquet(f"{target_dir or work_dir(spark, 'revenue-uplift')}/differing_lines")
+    return revenue_uplift_of(tx)
+
+
 def category_seasonality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue per category and calendar month relative to the category's mean month."""
     return category_seasonality_of(_tx(spark, data_dir))

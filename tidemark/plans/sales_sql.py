@@ -169,3 +169,15 @@ WITH lines AS (SELECT customer_id, count(DISTINCT transaction_id) AS sales_lines
 SELECT row_number() OVER (ORDER BY join_date NULLS LAST, customer_id) AS customer_key, customer_id,
        lower(trim(region)) AS region, join_date, age_band, coalesce(sales_lines, 0)::BIGINT AS sales_lines
 FROM retail_customers FULL JOIN lines USING (customer_id)"""
+
+REVENUE_UPLIFT_SQL = """
+WITH names AS (SELECT unnest(['Electronics', 'Apparel', 'Home & Living', 'Outdoor', 'Personal Care', 'Books & Media',
+                              'Games & Toys', 'Pantry']) AS name),
+lines AS (SELECT DISTINCT ON (transaction_id) name AS category, date, revenue, unit_price * quantity * (1 - is_returned) AS listed
+          FROM transactions JOIN names ON lower(trim(category)) = lower(name)
+          WHERE unit_price >= 0 AND revenue >= 0 AND quantity >= 1 AND is_returned IN (0, 1))
+SELECT category, CAST(date_trunc('month', date) AS DATE) AS sale_month, count(*)::BIGINT AS lines,
+       count(*) FILTER (WHERE revenue <> listed)::BIGINT AS differing_lines,
+       CAST(sum(listed) AS DECIMAL(28,2)) AS list_revenue, CAST(sum(revenue) AS DECIMAL(28,2)) AS booked_revenue,
+       sum(revenue)::DOUBLE / nullif(sum(listed)::DOUBLE, 0) AS uplift_ratio
+FROM lines GROUP BY 1, 2"""

@@ -7,6 +7,8 @@ so that no job ever infers types.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -166,16 +168,21 @@ def write_csv(df: DataFrame, path: str) -> None:
 
 def replace_table(spark: SparkSession, df: DataFrame, namespace: str, name: str, location: str,
                   partition_by: tuple[str, ...] = ()) -> str:
-    """Create the namespace if absent and replace ``namespace.name``, stored at ``location``.
+    """Create the namespace if absent and make ``df`` the content of ``namespace.name``, in one step for its readers.
+
+    The rows go into a table of their own, in a new folder below ``location``. Only when all
+    are written does the view ``namespace.name`` change over to it. If the write stops before,
+    the view still shows the old rows, and readers that have started keep their files. Earlier
+    versions stay as ``name_v_...`` until they are dropped by whoever owns the tables.
 
-    A new namespace is located beside the table, never in a default local
-    warehouse folder. A rerun replaces the table rather than appending to it.
+    A new namespace is located beside the table, never in a default local warehouse folder.
     """
-    parent = location.rstrip("/").rsplit("/", 1)[0]
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {namespace} LOCATION '{parent}'")
-    writer = df.write.mode("overwrite").format("parquet").option("path", location)
+    base = location.rstrip("/")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {namespace} LOCATION '{base.rsplit('/', 1)[0]}'")
+    version, full = f"{name}_v_{uuid.uuid4().hex[:12]}", f"{namespace}.{name}"
+    writer = df.write.format("parquet").option("path", f"{base}/{version}")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    full = f"{namespace}.{name}"
-    writer.saveAsTable(full)
+    writer.saveAsTable(f"{namespace}.{version}")
+    spark.sql(f"CREATE OR REPLACE VIEW {full} AS SELECT * FROM {namespace}.{version}")
     return full
