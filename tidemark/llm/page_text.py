@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import random
 import re
+from collections import defaultdict
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
@@ -28,9 +29,11 @@ SAMPLED, MADE = 200, 400
 INLINE = set("a abbr b bdi bdo big cite code data del dfn em font i img ins kbd label mark q s samp small span strike "
              "strong sub sup time tt u var wbr br input".split())
 VOID = set("area base br col embed hr img input link meta source track wbr".split())
-SILENT = {"script", "style", "template", "title", "head", "noscript", "svg", "iframe", "textarea", "select", "button"}
-#: Elements that can stand in a head. Any other ends it, as the tags around a head may be left out.
-IN_HEAD = set("base link meta title script style template noscript".split())
+#: Elements whose text is none of the page's.
+SILENT = {"script", "style", "template", "title", "noscript", "svg", "iframe", "textarea", "select", "button"}
+NESTED = {"svg", "template"}  # the silent elements that may hold one of their own kind
+#: Tags without text. What else a head holds is silent anyway, so that it does not matter where a head ends.
+UNSEEN = {"head", "base", "link", "meta"}
 #: Elements that a new element of the same kind ends.
 ENDED = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
 LISTS = {"ul", "ol", "dl", "table"}
@@ -53,12 +56,22 @@ class Element:
 
 
 class PageParser(HTMLParser):
-    """Builds the block elements of a page, with text decoded and white space made single."""
+    """Builds the block elements of a page, with text decoded and white space made single.
+
+    An element ends with its end tag or where the one around it ends, silent ones too, so that
+    a forgotten end tag never hides the rest of the page.
+    """
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.root = self.at = Element("html", set(), None)
-        self.silent, self.text, self.in_link, self.in_head = "", [], False, False
+        self.root = Element("html", set(), None)
+        self.open, self.places = [self.root], defaultdict(list)  # open elements, and where those of each tag stand among them
+        self.silent, self.text, self.in_link = 0, [], False  # where the outermost silent element stands; 0 if none is open
+
+    @property
+    def at(self) -> Element:
+        """The element that text belongs to."""
+        return self.open[(self.silent or len(self.open)) - 1]
 
     def end_text(self) -> None:
         text = " ".join("".join(self.text).split())
@@ -67,53 +80,55 @@ class PageParser(HTMLParser):
             self.at.parts.append(text)
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
-        if self.silent == "head":
-            self.in_head = tag in IN_HEAD
-            self.silent = "head" * self.in_head
-            if self.in_head and tag in VOID:
-                return
-        elif self.silent:
+        if self.silent and tag == self.open[self.silent].tag and tag not in NESTED:
+            self._end(self.silent)
+        if tag in UNSEEN:
             return
-        else:
-            self.in_head = False
-        if tag in SILENT:
-            self.silent = tag
-        elif tag in INLINE:
-            self.in_link |= tag == "a"
-            self.text += [" "] * (tag == "br")
+        if tag in INLINE:
+            if not self.silent:
+                self.in_link |= tag == "a"
+                self.text += [" "] * (tag == "br")
+            return
+        if self.silent or tag in SILENT:
+            new = Element(tag, set(), self.at)
+            self.silent = self.silent or len(self.open)
         else:
             self.end_text()
-            self._close(ENDED.get(tag, {"p"}), LISTS if tag in ENDED else set())
+            ended = self._last(ENDED.get(tag, {"p"}))
+            if ended > (self._last(LISTS) if tag in ENDED else 0):
+                self._end(ended)
             words = {w for k, v in attrs if k in ("class", "id", "role", "itemprop") and v for w in WORD.findall(v.lower())}
             new = Element(tag, words | {tag}, self.at)
-            role = dict(attrs).get("data-made-role")
-            new.role = role or self.at.role
+            new.role = dict(attrs).get("data-made-role") or self.at.role
             self.at.parts.append(new)
-            if tag not in VOID:
-                self.at = new
-
-    def _close(self, tags: set[str], within: set[str]) -> None:
-        """Ends the innermost open element among ``tags``, if none of ``within`` is nearer."""
-        x = self.at
-        while x.parent is not None and x.tag not in within:
-            if x.tag in tags:
-                self.at = x.parent
-                return
-            x = x.parent
+        if tag not in VOID:
+            self.places[tag].append(len(self.open))
+            self.open.append(new)
+
+    def _last(self, tags: set[str]) -> int:
+        """Where the innermost open element among ``tags`` stands; 0 if there is none."""
+        return max((self.places[t][-1] for t in tags if self.places[t]), default=0)
+
+    def _end(self, place: int) -> None:
+        """Ends the open element at ``place`` and all within it."""
+        while len(self.open) > place:
+            self.places[self.open.pop().tag].pop()
+        if self.silent >= place:
+            self.silent = 0
 
     def handle_endtag(self, tag: str) -> None:
-        if self.silent:
-            if tag == "head" or tag == self.silent:
-                self.silent = "head" if self.in_head and self.silent != "head" != tag else ""
-        elif tag in INLINE:
-            self.in_link &= tag != "a"
-        else:
+        if tag in UNSEEN:
+            return
+        if tag in INLINE:
+            self.in_link &= tag != "a" or self.silent > 0
+            return
+        place = self._last({tag})
+        if tag not in SILENT and (not self.silent or 0 < place < self.silent):
             self.end_text()
-            self._close({tag}, set())
+        if place:
+            self._end(place)
 
     def handle_data(self, data: str) -> None:
-        if self.silent == "head" and data.strip():
-            self.silent = ""
         if not self.silent:
             self.text.append(data)
             self.at.links += len(data) * self.in_link
@@ -122,7 +137,7 @@ class PageParser(HTMLParser):
 def parsed(html: str | None) -> list[Element]:
     """The elements of a page, each after its parent."""
     parser = PageParser()
-    parser.feed(re.sub(r"(?i)<head\b[^>]*>.*?(?:</head\s*>|(?=<body\b))", "", html or "", flags=re.S))
+    parser.feed(html or "")
     parser.close()
     parser.end_text()
     found = [parser.root]
@@ -201,8 +216,9 @@ def read_tree(lines: Iterator[str]) -> Tree:
 
 
 def fit(pages: DataFrame, html: str = "html") -> list[tuple[float, Tree]]:
-    """Weighted trees, fitted to pages made of the paragraphs of up to ``SAMPLED`` pages."""
-    rows = pages.select(F.col(html).alias("html")).filter("html IS NOT NULL").limit(SAMPLED).collect()
+    """Weighted trees, fitted to pages made of the paragraphs of up to ``SAMPLED`` pages, drawn by a hash of the page."""
+    drawn = pages.select(F.col(html).alias("html")).filter("html IS NOT NULL").orderBy(F.xxhash64("html"))
+    rows = drawn.limit(SAMPLED).collect()
     texts = sorted({p.replace("&", "&amp;").replace("<", "&lt;") for r in rows for x in parsed(r["html"]) for p in x.parts if isinstance(p, str)})
     source, examples = random.Random(7), []
     for _ in range(MADE):
