@@ -48,16 +48,16 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: st
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without the passages that occurred earlier; one that is left without text goes.
 
-    The text is the operator's; only the other columns are joined to it.
+    The other columns travel through the operator with the text, so that no text is joined again.
     """
-    keyed = with_own_keys(docs)
-    cut = repeats.without_repeats(keyed, "row_key", whole_characters=True).select(
-        "row_key", (F.size("spans") > 0).alias("is_cut"), F.col("kept").cast("string").alias("kept_text"))
-    others = keyed.select("row_key", F.col("text").isNull().alias("no_text"), F.col("row").dropFields("text").alias("row"))
-    joined = others.join(cut, "row_key").filter("NOT is_cut OR trim(kept_text) != ''")
+    others = F.struct(F.col("row").dropFields("text").alias("row"), F.col("text").isNull().alias("no_text")).alias("others")
+    keyed = with_own_keys(docs).select("row_key", "text", others)
+    cut = repeats.without_repeats(keyed, "row_key", whole_characters=True, carried="others").select(
+        "others.*", (F.size("spans") > 0).alias("is_cut"), F.col("kept").cast("string").alias("kept_text"))
     new = {"text": F.when(~F.col("no_text"), F.col("kept_text")),
            "n_chars": F.when(F.col("is_cut"), F.length("kept_text")).otherwise(F.col("row.n_chars"))}
-    return joined.select(*(new.get(c, F.col(f"row.`{c}`")).cast(docs.schema[c].dataType).alias(c) for c in docs.columns))
+    return cut.filter("NOT is_cut OR trim(kept_text) != ''").select(
+        *(new.get(c, F.col(f"row.`{c}`")).cast(docs.schema[c].dataType).alias(c) for c in docs.columns))
 
 
 def keep_without_benchmark_items(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
