@@ -57,47 +57,61 @@ class ExampleIndex:
         df = np.bincount(term, minlength=len(terms))
         by_df = np.argsort(-df, kind="stable")
         order = np.argsort(np.argsort(by_df).astype(np.int32)[term], kind="stable")
-        # Weights follow on first use, which spares the memory of a process that only sends the index on.
+        # Only the counts are held and sent, compressed; weights follow from them on first use.
         self.strength = None
-        self._given = np.array(list(terms), object)[by_df].tolist(), df[by_df], place[order], often[order], labels.astype(float), ids
-
-    def _weigh(self, *given) -> None:
-        """Weights of all words, from the examples of each and how often they have it."""
-        words, df, self.places, often, self.labels, self.ids = given
+        words = " ".join(np.array(list(terms), object)[by_df])
+        often = often.astype(np.min_scalar_type(often.max(initial=0)))
+        raw = pickle.dumps((words, df[by_df], place[order], often[order], labels.astype(float), ids))
+        self._counts = len(raw), pa.compress(raw, "zstd", asbytes=True)
+
+    def _weigh(self) -> None:
+        """Weights of all words, from the examples of each and how often they have it.
+
+        Works on some words at a time, as every process that compares texts holds an index of its own.
+        """
+        size, packed = self._counts
+        words, df, places, often, self.labels, self.ids = pickle.loads(pa.decompress(packed, size, "zstd"))
         n, every = len(self.ids), self.labels.sum()
         self.share = float(every / max(n, 1))
-        self.terms, self.ends = {w: i for i, w in enumerate(words)}, np.r_[0, np.cumsum(df)]
-        toxic = np.add.reduceat(self.labels[self.places], self.ends[:-1]) if len(df) else np.zeros(0)
+        self.terms, self.ends = {w: i for i, w in enumerate(words.split())}, np.r_[0, np.cumsum(df)]
+        del words
+        bounds = np.unique(np.r_[np.searchsorted(self.ends, np.arange(0, len(places), 1 << 19)), len(df)])
+        some = [(slice(a, b), slice(self.ends[a], self.ends[b])) for a, b in zip(bounds, bounds[1:])]
+        toxic = np.concatenate([np.zeros(0), *(np.add.reduceat(self.labels[places[at]], self.ends[w] - at.start) for w, at in some)])
         # The correlation of a word's occurrence with the label, as far as it is above two standard errors.
         link = np.abs(toxic * n - df * every) / np.sqrt(df * (n - df + 0.5) * (every + 0.5) * (n - every + 0.5))
         self.strength = np.log((1 + n) / df) * (np.maximum(link - 2 / np.sqrt(max(n, 1)), 0) + UNLINKED)
-        weights = (1 + np.log(often)) * np.repeat(self.strength, df)
-        length = np.sqrt(np.bincount(self.places, weights * weights, minlength=n) + SHARED ** 2)
+        squares, weights = np.zeros(n), np.zeros(len(places), np.float32)
+        weight = lambda w, at: (1 + np.log(often[at].astype(float))) * np.repeat(self.strength[w], df[w])
+        for w, at in some:
+            squares += np.bincount(places[at], weight(w, at) ** 2, minlength=n)
+        length = np.sqrt(squares + SHARED ** 2)
         self.shared = SHARED / length
-        weights /= length[self.places]
-        self.weights = weights.astype(np.float32)
+        for w, at in some:
+            weights[at] = weight(w, at) / length[places[at]]
+        del often
         self.blocks = -(-n // BLOCK)
         self.frequent = np.zeros((FREQUENT, self.blocks * BLOCK), np.float32)
         for row, start, stop in zip(self.frequent, self.ends, self.ends[1:]):
-            row[self.places[start:stop]] = weights[start:stop]
+            row[places[start:stop]] = weights[start:stop]
 
         # Each word's list in blocks: where the block's part starts, and its largest weight.
         rest = self.ends[min(FREQUENT, len(df))]
-        block = self.places[rest:] // BLOCK
+        self.places, self.weights = places[rest:].copy(), weights[rest:].copy()
+        del places, weights
+        block = self.places // BLOCK
         new = np.r_[True, np.diff(block) != 0] if len(block) else np.zeros(0, bool)
         new[self.ends[FREQUENT:-1] - rest] = True
         starts = np.flatnonzero(new)
-        self.part_starts, self.part_blocks = np.r_[starts, len(block)] + rest, block[starts]
-        self.part_most = np.maximum.reduceat(self.weights[rest:], starts) if len(starts) else np.zeros(0, np.float32)
+        self.part_starts, self.part_blocks = np.r_[starts, len(block)].astype(np.int32), block[starts]
+        self.part_most = np.maximum.reduceat(self.weights, starts) if len(starts) else np.zeros(0, np.float32)
         self.part_ends = np.searchsorted(starts + rest, self.ends)
 
     def __getstate__(self) -> tuple[int, bytes]:
-        """Only the counts travel, compressed; weights follow from them."""
-        raw = pickle.dumps(self._given)
-        return len(raw), pa.compress(raw, "zstd", asbytes=True)
+        return self._counts
 
     def __setstate__(self, state: tuple[int, bytes]) -> None:
-        self.strength, self._given = None, pickle.loads(pa.decompress(state[1], state[0], "zstd", asbytes=True))
+        self.strength, self._counts = None, state
 
     def cosines(self, texts: list[str | None]) -> Iterator[np.ndarray]:
         """For each text its cosines with all examples, exact for all that can be among the nearest and too low for others."""
@@ -136,7 +150,7 @@ class ExampleIndex:
     def nearest(self, texts: list[str | None]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """For each text the places of the nearest examples, nearest first, and their cosines."""
         if self.strength is None:
-            self._weigh(*self._given)
+            self._weigh()
         for start in range(0, len(texts), TOGETHER):
             for cosines in self.cosines(texts[start:start + TOGETHER]):
                 least = np.partition(cosines, -NEAREST)[-NEAREST] if len(cosines) > NEAREST else 0
