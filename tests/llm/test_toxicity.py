@@ -39,3 +39,14 @@ def test_other_columns_and_ties(spark):
     docs = spark.createDataFrame([(None, "same vile words", {"a b": 1}, 5)], "doc_id long, text string, `odd name` map<string,int>, label int")
     row = toxicity.score(docs, toxicity.fit(examples)).first()
     assert row.evidence == [0, 9] and row["odd name"] == {"a b": 1} and 0 <= row.score <= 1
+
+
+def test_cosines_with_far_examples_are_exact():
+    draw = random.Random(3)
+    texts = [" ".join(f"w{int(draw.paretovariate(0.6)) % 5000}" for _ in range(40)) + " vile" * (i < 200) for i in range(2000)]
+    texts[1999] += " beta"
+    index = toxicity.ExampleIndex(texts, np.arange(2000) < 200, np.arange(2000))
+    list(index.nearest([""]))
+    asked, examples = ["vile beta", "w1 beta", texts[0]], vectors(texts, index)
+    for cosines, v in zip(index.cosines(asked), vectors(asked, index), strict=True):
+        assert np.allclose(cosines, [sum(x * e.get(w, 0) for w, x in v.items()) for e in examples], atol=1e-5)

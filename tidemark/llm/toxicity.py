@@ -2,10 +2,9 @@
 
 Examples and texts are TF-IDF vectors over all words of the examples. Words that go with
 the label weigh more. The most frequent words are in nearly all examples, so their share of
-all cosines is one product of matrices. All other words have lists in an inverted index,
-cut into blocks of neighbouring examples, each with the word's largest weight there. The
-largest weights bound what a block can still add; only the lists of blocks that can hold
-one of the nearest examples are read. The nearest examples vote, nearer ones with more
+all cosines is one product of matrices. All other words have lists in an inverted index:
+the examples that have the word once, those that have it twice, and so on, so that one
+weight does for each of these parts. The nearest examples vote, nearer ones with more
 weight.
 """
 
@@ -32,8 +31,10 @@ UNLINKED = 0.01
 #: Weight of a component that all texts share. Texts without telling words are near each other by it.
 SHARED = 0.15
 NEAREST = 15
-#: Examples of a block, the most frequent words, whose weights in all examples are a matrix, and texts compared at a time.
-BLOCK, FREQUENT, TOGETHER = 512, 512, 64
+#: The most frequent words, whose weights in all examples are a matrix, texts compared at a time, and words whose lists are read at a time.
+FREQUENT, TOGETHER, LISTS = 512, 256, 1000
+#: Examples whose largest cosine is looked at first.
+GROUP = 64
 #: Cosines that differ by less count as equal.
 TIE = 1e-6
 WORD = re.compile(r"\w+")
@@ -53,15 +54,20 @@ class ExampleIndex:
         term, often = (np.concatenate([np.zeros(0, np.int32), *x]) for x in (zip(*counted) if counted else ((), ())))
         place = np.repeat(np.arange(len(counted), dtype=np.int32), [len(t) for t, _ in counted])
         del counted
-        # Words are numbered from the most frequent on.
-        df = np.bincount(term, minlength=len(terms))
-        by_df = np.argsort(-df, kind="stable")
-        order = np.argsort(np.argsort(by_df).astype(np.int32)[term], kind="stable")
+        # Words are numbered from the most frequent on. A part of a word's list has the examples with the same count of it.
+        by_df = np.argsort(-np.bincount(term, minlength=len(terms)), kind="stable")
+        part = np.argsort(by_df)[term] << 32 | often
+        del term, often
+        order = np.argsort(part, kind="stable")
+        part, place = part[order], place[order].astype(np.min_scalar_type(len(ids)))
+        del order
+        starts = np.flatnonzero(np.diff(part, prepend=-1))
+        part = part[starts]
         # Only the counts are held and sent, compressed; weights follow from them on first use.
         self.strength = None
         words = " ".join(np.array(list(terms), object)[by_df])
-        often = often.astype(np.min_scalar_type(often.max(initial=0)))
-        raw = pickle.dumps((words, df[by_df], place[order], often[order], labels.astype(float), ids))
+        raw = pickle.dumps((words, np.bincount(part >> 32, minlength=len(terms)), (part & 0xFFFFFFFF).astype(np.int32),
+                            np.r_[starts, len(place)].astype(np.int32), place, labels.astype(float), ids))
         self._counts = len(raw), pa.compress(raw, "zstd", asbytes=True)
 
     def _weigh(self) -> None:
@@ -70,42 +76,33 @@ class ExampleIndex:
         Works on some words at a time, as every process that compares texts holds an index of its own.
         """
         size, packed = self._counts
-        words, df, places, often, self.labels, self.ids = pickle.loads(pa.decompress(packed, size, "zstd"))
+        words, parts, often, self.starts, self.places, self.labels, self.ids = pickle.loads(
+            pa.decompress(packed, size, "zstd", asbytes=True))
+        self.terms, self.parts = {w: i for i, w in enumerate(words.split())}, np.r_[0, np.cumsum(parts)]
+        del words
         n, every = len(self.ids), self.labels.sum()
         self.share = float(every / max(n, 1))
-        self.terms, self.ends = {w: i for i, w in enumerate(words.split())}, np.r_[0, np.cumsum(df)]
-        del words
-        bounds = np.unique(np.r_[np.searchsorted(self.ends, np.arange(0, len(places), 1 << 19)), len(df)])
-        some = [(slice(a, b), slice(self.ends[a], self.ends[b])) for a, b in zip(bounds, bounds[1:])]
-        toxic = np.concatenate([np.zeros(0), *(np.add.reduceat(self.labels[places[at]], self.ends[w] - at.start) for w, at in some)])
+        ends = self.starts[self.parts]
+        df = np.diff(ends)
+        bounds = np.unique(np.r_[np.searchsorted(ends, np.arange(0, len(self.places), 1 << 19)), len(df)])
+        some = list(zip(bounds, bounds[1:]))
+        toxic = np.concatenate([np.zeros(0), *(np.add.reduceat(self.labels[self.places[ends[a]:ends[b]]], ends[a:b] - ends[a]) for a, b in some)])
         # The correlation of a word's occurrence with the label, as far as it is above two standard errors.
         link = np.abs(toxic * n - df * every) / np.sqrt(df * (n - df + 0.5) * (every + 0.5) * (n - every + 0.5))
         self.strength = np.log((1 + n) / df) * (np.maximum(link - 2 / np.sqrt(max(n, 1)), 0) + UNLINKED)
-        squares, weights = np.zeros(n), np.zeros(len(places), np.float32)
-        weight = lambda w, at: (1 + np.log(often[at].astype(float))) * np.repeat(self.strength[w], df[w])
-        for w, at in some:
-            squares += np.bincount(places[at], weight(w, at) ** 2, minlength=n)
-        length = np.sqrt(squares + SHARED ** 2)
-        self.shared = SHARED / length
-        for w, at in some:
-            weights[at] = weight(w, at) / length[places[at]]
-        del often
-        self.blocks = -(-n // BLOCK)
-        self.frequent = np.zeros((FREQUENT, self.blocks * BLOCK), np.float32)
-        for row, start, stop in zip(self.frequent, self.ends, self.ends[1:]):
-            row[places[start:stop]] = weights[start:stop]
-
-        # Each word's list in blocks: where the block's part starts, and its largest weight.
-        rest = self.ends[min(FREQUENT, len(df))]
-        self.places, self.weights = places[rest:].copy(), weights[rest:].copy()
-        del places, weights
-        block = self.places // BLOCK
-        new = np.r_[True, np.diff(block) != 0] if len(block) else np.zeros(0, bool)
-        new[self.ends[FREQUENT:-1] - rest] = True
-        starts = np.flatnonzero(new)
-        self.part_starts, self.part_blocks = np.r_[starts, len(block)].astype(np.int32), block[starts]
-        self.part_most = np.maximum.reduceat(self.weights, starts) if len(starts) else np.zeros(0, np.float32)
-        self.part_ends = np.searchsorted(starts + rest, self.ends)
+        self.weights = (1 + np.log(often)) * np.repeat(self.strength, parts)
+        squares = np.full(n, SHARED ** 2)
+        for a, b in some:
+            squares += self._added(np.arange(self.parts[a], self.parts[b]), self.weights[self.parts[a]:self.parts[b]] ** 2)
+        self.length = np.sqrt(squares)
+        self.frequent = np.zeros((FREQUENT, n), np.float32)
+        for row, a, b in zip(self.frequent, self.parts, self.parts[1:]):
+            row[:] = self._added(np.arange(a, b), self.weights[a:b]) / self.length
+
+    def _added(self, parts: np.ndarray, weights: np.ndarray) -> np.ndarray:
+        """For each example the sum of the weights of those ``parts`` of lists that it is in."""
+        where, sizes = ranges(self.starts[parts], self.starts[parts + 1])
+        return np.bincount(self.places[where], np.repeat(weights, sizes), len(self.ids))
 
     def __getstate__(self) -> tuple[int, bytes]:
         return self._counts
@@ -114,7 +111,7 @@ class ExampleIndex:
         self.strength, self._counts = None, state
 
     def cosines(self, texts: list[str | None]) -> Iterator[np.ndarray]:
-        """For each text its cosines with all examples, exact for all that can be among the nearest and too low for others."""
+        """For each text its cosines with all examples."""
         asked, rest = np.zeros((len(texts), FREQUENT), np.float32), []
         for i, text in enumerate(texts):
             counts = Counter(WORD.findall((text or "").lower()))
@@ -126,19 +123,14 @@ class ExampleIndex:
             few = at >= FREQUENT
             asked[i, at[~few]] = weight[~few]
             rest.append((at[few], weight[few], np.sqrt(max(1 - weight @ weight, 0))))
-        n = len(self.ids)
         for row, (at, weight, shared) in zip(asked @ self.frequent, rest):
-            row[:n] += shared * self.shared
-            if len(at) and n:
-                parts, sizes = ranges(self.part_ends[at], self.part_ends[at + 1])
-                weight, block = np.repeat(weight, sizes), self.part_blocks[parts]
-                most = row.reshape(-1, BLOCK).max(axis=1) + np.bincount(block, self.part_most[parts] * weight, self.blocks)
-                # What is known of the cosines so far can only grow, so the nearest ones are at least as near as this.
-                least = np.partition(row[:n], -NEAREST)[-NEAREST] if n > NEAREST else 0
-                read = (most >= least - TIE)[block]
-                where, sizes = ranges(self.part_starts[parts[read]], self.part_starts[parts[read] + 1])
-                row += np.bincount(self.places[where], self.weights[where] * np.repeat(weight[read], sizes), len(row))
-            yield row[:n]
+            others = np.full(len(row), shared * SHARED)
+            for start in range(0, len(at), LISTS):
+                words = at[start:start + LISTS]
+                parts, sizes = ranges(self.parts[words], self.parts[words + 1])
+                others += self._added(parts, np.repeat(weight[start:start + LISTS], sizes) * self.weights[parts])
+            row += others / self.length
+            yield row
 
     def scores(self, texts: list[str | None]) -> Iterator[tuple[float, list[int]]]:
         """For each text the weighted share of toxic examples among the nearest, and the ids of these examples."""
@@ -153,7 +145,9 @@ class ExampleIndex:
             self._weigh()
         for start in range(0, len(texts), TOGETHER):
             for cosines in self.cosines(texts[start:start + TOGETHER]):
-                least = np.partition(cosines, -NEAREST)[-NEAREST] if len(cosines) > NEAREST else 0
+                # The largest cosines of groups of examples: as many examples as are sought are at least as near as the last of these.
+                most = cosines[:len(cosines) // GROUP * GROUP].reshape(-1, GROUP).max(axis=1)
+                least = np.partition(most, -NEAREST)[-NEAREST] if len(most) >= NEAREST else 0
                 places = np.flatnonzero(cosines >= least - TIE)
                 places = places[np.lexsort((places, -cosines[places].round(6)))][:NEAREST]
                 yield places, cosines[places].astype(float)
