@@ -2,6 +2,7 @@
 
 import math
 import random
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -50,3 +51,13 @@ def test_cosines_with_far_examples_are_exact():
     asked, examples = ["vile beta", "w1 beta", texts[0]], vectors(texts, index)
     for cosines, v in zip(index.cosines(asked), vectors(asked, index), strict=True):
         assert np.allclose(cosines, [sum(x * e.get(w, 0) for w, x in v.items()) for e in examples], atol=1e-5)
+
+
+def test_an_index_of_many_rare_words_is_small():
+    texts = [" ".join(f"rare{i}x{j}" for j in range(100)) for i in range(1000)]
+    index = toxicity.ExampleIndex(texts, np.arange(1000) % 2, np.arange(1000))
+    tracemalloc.start()
+    list(index.nearest([""]))
+    held, _ = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert held < 100 * 100_000  # bytes a word

@@ -13,8 +13,7 @@ from __future__ import annotations
 import pickle
 import re
 from collections import Counter
-from collections.abc import Iterable, Iterator
-from itertools import repeat
+from collections.abc import Collection, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -40,6 +39,35 @@ TIE = 1e-6
 WORD = re.compile(r"\w+")
 
 
+class WordNumbers:
+    """The number of each of many different words, counted from 0.
+
+    Words are known by their 64-bit hashes, in a small part of a dictionary's memory. Strings
+    hash differently in other processes, so this is not to be sent to them.
+    """
+
+    def __init__(self, words: Iterable[str]):
+        hashes = np.fromiter(map(hash, words), np.int64)
+        self._places = np.argsort(hashes).astype(np.int32)
+        self._hashes = hashes[self._places]
+
+    def numbers(self, words: Collection[str]) -> np.ndarray:
+        """The number of each word, -1 for unknown ones."""
+        if not len(self._hashes):
+            return np.full(len(words), -1)
+        asked = np.fromiter(map(hash, words), np.int64, len(words))
+        at = np.minimum(np.searchsorted(self._hashes, asked), len(self._hashes) - 1)
+        return np.where(self._hashes[at] == asked, self._places[at], -1)
+
+    def __contains__(self, word: str) -> bool:
+        return bool(self.numbers([word])[0] >= 0)
+
+    def __getitem__(self, word: str) -> int:
+        if word not in self:
+            raise KeyError(word)
+        return int(self.numbers([word])[0])
+
+
 class ExampleIndex:
     """Labelled TF-IDF vectors, searched exactly for the nearest by cosine."""
 
@@ -78,7 +106,7 @@ class ExampleIndex:
         size, packed = self._counts
         words, parts, often, self.starts, self.places, self.labels, self.ids = pickle.loads(
             pa.decompress(packed, size, "zstd", asbytes=True))
-        self.terms, self.parts = {w: i for i, w in enumerate(words.split())}, np.r_[0, np.cumsum(parts)]
+        self.terms, self.parts = WordNumbers(m[0] for m in WORD.finditer(words)), np.r_[0, np.cumsum(parts)]
         del words
         n, every = len(self.ids), self.labels.sum()
         self.share = float(every / max(n, 1))
@@ -115,7 +143,7 @@ class ExampleIndex:
         asked, rest = np.zeros((len(texts), FREQUENT), np.float32), []
         for i, text in enumerate(texts):
             counts = Counter(WORD.findall((text or "").lower()))
-            at = np.fromiter(map(self.terms.get, counts, repeat(-1)), np.int64, len(counts))
+            at = self.terms.numbers(counts)
             weight = (1 + np.log(np.fromiter(counts.values(), np.int64, len(counts))))[at >= 0]
             at = at[at >= 0]
             weight *= self.strength[at]
