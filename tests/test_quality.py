@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from tidemark.operators import quality
 from tidemark.plans import churn_tables, churn_tables_sql, ingest
 from tests.oracle import assert_same_rows
 
@@ -72,3 +73,12 @@ def test_sunshine_parsing(spark):
                    (None, False, False), (None, False, False)]
     from tidemark.functions.columns import plain_number
     assert [r[0] for r in df.select(plain_number("t")).collect()] == [1.5, None, None, None, None, None]
+
+
+def test_repeated_keys_are_sought_in_tasks_of_bounded_size(spark, monkeypatch):
+    monkeypatch.setattr(quality, "ROWS_A_TASK", 500, raising=False)
+    key = F.when(F.col("id") < 4000, F.col("id") % 2000).when(F.col("id") < 5000, -1).when(F.col("id") < 5003, None).otherwise(F.col("id"))
+    found = quality.duplicate_keys(spark.range(6000).select(key.alias("k")), "made", "k", F.col("k").cast("string"))
+    tasks = [{r.key_value: r.occurrences for r in rows} for rows in found.rdd.glom().collect()]
+    assert max(map(len, tasks)) < 500
+    assert {k: n for task in tasks for k, n in task.items()} == {str(i): 2 for i in range(2000)} | {"-1": 1000, None: 3}
