@@ -34,8 +34,10 @@ def keep_not_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     """Documents whose nearest labelled examples are mostly not toxic."""
     known = docs.select("doc_id", F.lit(False).alias("held_out"), "text")
     index = toxicity.learned(known, tables.read(spark, sf_dir, "labels"))
-    packed = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row"), "text")
-    return toxicity.score(packed, index).filter("score < 0.5").select("row.*")
+    # Texts go through the Python workers once, not a second time within the row.
+    packed = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns if c != "text")).alias("row"), "text")
+    kept = toxicity.score(packed, index, with_text=True).filter("score < 0.5")
+    return kept.select(*(F.col("text" if c == "text" else f"row.`{c}`") for c in docs.columns))
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

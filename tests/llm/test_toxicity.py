@@ -61,3 +61,11 @@ def test_an_index_of_many_rare_words_is_small():
     held, _ = tracemalloc.get_traced_memory()
     tracemalloc.stop()
     assert held < 100 * 100_000  # bytes a word
+
+
+def test_texts_are_returned_on_request(spark):
+    examples = spark.createDataFrame([(0, "vile words", 1), (1, "good words", 0)], "id long, text string, label int")
+    index = toxicity.fit(examples)
+    assert toxicity.score(examples, index).columns == ["id", "label", "score", "evidence"]
+    rows = toxicity.score(examples, index, with_text=True).orderBy("id").collect()
+    assert [r.text for r in rows] == ["vile words", "good words"] and rows[0].score > rows[1].score

@@ -77,6 +77,14 @@ def stretches(data: np.ndarray, ends: np.ndarray, length: int) -> dict[str, np.n
             "text": text[first], "start": start, "stop": stop}
 
 
+def hashed(part: pa.RecordBatch, length: int) -> dict[str, np.ndarray]:
+    """The stretches of the texts in ``part``, with their documents and places in them."""
+    data, ends = tables.flat_bytes(part.column("text"))
+    found = stretches(data, ends, length)
+    text = found.pop("text")
+    return found | {"doc": np.asarray(part.column("id"))[text], "start": found["start"] - ends[text], "stop": found["stop"] - ends[text]}
+
+
 def packed(rows: dict[str, np.ndarray], which: np.ndarray) -> bytes:
     return b"".join(rows[f][which].astype(kind).tobytes() for f, kind in FIELDS)
 
@@ -105,14 +113,12 @@ def dealt(length: int, parts: int):
     """Stretches of each text, packed by where their anchors meet; those that repeat within a batch are settled."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for turn, part in enumerate(tables.pieces(batches, "text", 4 << 20)):
-            data, ends = tables.flat_bytes(part.column("text"))
-            found = stretches(data, ends, length)
-            if not len(found["key"]):
+        for part in tables.pieces(batches, "text", 4 << 20):
+            # Hashing takes over a hundred bytes for each byte of text, so few texts are hashed at a time.
+            found = [hashed(few, length) for few in tables.pieces(iter([part]), "text", 1 << 19)]
+            rows = {f: np.concatenate([x[f] for x in found]) for f, _ in FIELDS}
+            if not len(rows["key"]):
                 continue
-            text = found.pop("text")
-            rows = found | {"doc": np.asarray(part.column("id"))[text], "start": found["start"] - ends[text],
-                            "stop": found["stop"] - ends[text]}
             rows, again = repeated(rows)
             to = (rows["key"].view(np.uint64) % np.uint64(parts)).astype(np.int64)
             order = np.lexsort((rows["start"], rows["doc"], to, again))

@@ -44,6 +44,9 @@ def pieces(batches: Iterator[pa.RecordBatch], column: str, max_bytes: int) -> It
             stop = max(start + 1, int(np.searchsorted(ends, base + max_bytes, side="right")))
             yield batch.slice(start, stop - start)
             start = stop
+        del batch
+        # Python workers live on from task to task, and would keep what former batches took.
+        pa.default_memory_pool().release_unused()
 
 
 def byte_lengths(column: pa.Array) -> np.ndarray:

@@ -207,15 +207,15 @@ def fit(docs: DataFrame, labels: DataFrame | None = None, limit: int = EXAMPLES)
     return ExampleIndex((t.as_py() for t in rows["text"]), np.asarray(rows["label"]), np.asarray(rows["id"]))
 
 
-def score(docs: DataFrame, index: ExampleIndex) -> DataFrame:
-    """``docs`` (with a column ``text``, which is dropped), with ``score`` and ``evidence``.
+def score(docs: DataFrame, index: ExampleIndex, with_text: bool = False) -> DataFrame:
+    """``docs`` with ``score`` and ``evidence``; the column ``text`` is only returned ``with_text``.
 
     ``score`` is between 0 and 1, higher if the label 1 is likelier; ``evidence`` has the
     ids of the nearest examples. A text without any word of the examples, as a null or
     empty one, is nearest to the examples with the fewest telling words.
     """
     shared = docs.sparkSession.sparkContext.broadcast(index)
-    kept = [c for c in docs.columns if c != "text"]
+    kept = [c for c in docs.columns if with_text or c != "text"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in tables.pieces(batches, "text", 4 << 20):
