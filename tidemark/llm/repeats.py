@@ -13,7 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -86,17 +86,27 @@ def hashed(part: pa.RecordBatch, length: int) -> dict[str, np.ndarray]:
 
 
 def packed(rows: dict[str, np.ndarray], which: np.ndarray) -> bytes:
-    return b"".join(rows[f][which].astype(kind).tobytes() for f, kind in FIELDS)
+    """These rows compressed, in little more than their hashes take.
+
+    Documents are kept as steps from row to row and stops as lengths. The first bytes of all
+    values of a field come first, then the second ones and so on, so that zeros meet.
+    """
+    part = {f: rows[f][which].astype(kind) for f, kind in FIELDS}
+    part |= {"doc": np.diff(part["doc"], prepend=0), "stop": part["stop"] - part["start"]}
+    raw = b"".join(v.view(np.uint8).reshape(len(which), -1).T.tobytes() for v in part.values())
+    return len(raw).to_bytes(8, "little") + pa.compress(raw, "zstd", asbytes=True)
 
 
 def unpacked(values: list[bytes]) -> dict[str, np.ndarray]:
     size, parts = sum(np.dtype(k).itemsize for _, k in FIELDS), []
     for value in values:
-        n, at, part = len(value) // size, 0, {}
+        raw = pa.decompress(value[8:], int.from_bytes(value[:8], "little"), "zstd", asbytes=True)
+        n, at, part = len(raw) // size, 0, {}
         for f, kind in FIELDS:
-            part[f] = np.frombuffer(value, kind, n, at)
-            at += n * np.dtype(kind).itemsize
-        parts.append(part)
+            width = np.dtype(kind).itemsize
+            part[f] = np.frombuffer(raw, np.uint8, n * width, at).reshape(width, n).T.copy().view(kind)[:, 0]
+            at += n * width
+        parts.append(part | {"doc": np.cumsum(part["doc"]), "stop": part["start"] + part["stop"]})
     return {f: np.concatenate([p[f] for p in parts]) if parts else np.zeros(0, k) for f, k in FIELDS}
 
 
@@ -125,6 +135,7 @@ def dealt(length: int, parts: int):
             cuts = np.flatnonzero(np.r_[True, np.diff(to[order]) != 0, True])
             bounds = np.unique(np.r_[cuts, np.flatnonzero(np.diff(again[order].astype(int))) + 1])
             cells = [order[a:b] for a, b in zip(bounds[:-1], bounds[1:])]
+            rows |= {f: np.where(again, 0, rows[f]) for f in ("key", "name")}  # settled ones are compared no more
             yield pa.RecordBatch.from_arrays(
                 [pa.array([int(to[c[0]]) for c in cells], pa.int32()), pa.array([bool(again[c[0]]) for c in cells]),
                  pa.array([packed(rows, c) for c in cells], pa.binary())], ["part", "settled", "rows"])
@@ -147,7 +158,8 @@ def matched(most: int):
             count = np.bincount(at, different)[at] if len(at) else np.zeros(0)
             kind = np.where(count > most, 2, 1)
             keep = count > 1
-            out = {f: np.r_[done[f], rows[f][again], firsts[f][keep]] for f, _ in FIELDS}
+            out = {f: np.r_[done[f], rows[f][again], firsts[f][keep]] for f in ("key", "doc", "start", "stop")}
+            out["key"][:len(out["key"]) - keep.sum()] = 0
             kinds = np.r_[np.zeros(len(done["key"]) + again.sum(), np.int32), kind[keep].astype(np.int32)]
             for a in range(0, len(kinds), 100_000):
                 b = slice(a, a + 100_000)
@@ -354,18 +366,17 @@ def without_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", le
     known = rows.filter("id IS NOT NULL").select("id", "text")
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     cells = known.mapInArrow(dealt(length, parts), "part int, settled boolean, rows binary")
-    found = tables.saved(cells.repartition(parts, "part").mapInArrow(
+    found = tables.written(cells.repartition(parts, "part").mapInArrow(
         matched(most_stretches), "other int, key long, doc long, start int, stop int"))
     wanted = found.filter("other > 0").groupBy(F.col("doc").alias("id")).agg(
         F.collect_list(F.struct("other", "key", "start", "stop")).alias("wanted"))
     pieces = known.mapInArrow(small, "id long, size long, text binary").join(wanted, "id").mapInArrow(
         cut(length), "key long, half long, doc long, start int, stop int, bytes binary")
-    pieces = tables.saved(pieces)
+    pieces = tables.written(pieces)
     by_suffixes = pieces.filter("bytes IS NOT NULL").select("key", "doc", "start", "bytes").repartition("key")
     by_suffixes = by_suffixes.sortWithinPartitions("key").mapInArrow(compared(length), "doc long, start int, stop int")
     windows = pieces.filter("half IS NOT NULL").select("key", "half", F.struct("doc", "start").alias("at"))
-    firsts = windows.groupBy("key", "half").agg(F.min("at").alias("first"), F.count("*").alias("n")).filter("n > 1")
-    by_windows = windows.join(firsts, ["key", "half"]).filter("at != first").select(
+    by_windows = windows.withColumn("first", F.min("at").over(Window.partitionBy("key", "half"))).filter("at != first").select(
         "at.doc", "at.start", (F.col("at.start") + length).alias("stop"))
     here = pieces.filter("stop IS NOT NULL").select("doc", "start", "stop")
     spans = found.filter("other = 0").select("doc", "start", "stop").union(here).union(by_suffixes).union(by_windows)

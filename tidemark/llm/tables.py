@@ -11,7 +11,7 @@ import pyarrow as pa
 import pyarrow.compute
 from pyspark.sql import DataFrame, SparkSession
 
-from tidemark.session import checkpointed as saved
+from tidemark.session import checkpointed as saved, work_dir
 
 
 PACKAGE_FOLDER = str(Path(__file__).resolve().parents[2])
@@ -29,6 +29,16 @@ def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def written(df: DataFrame) -> DataFrame:
+    """``df`` computed once and kept as Parquet in the shared checkpoint folder.
+
+    Takes less disk than ``saved``, as columns are compressed, and later steps read only those they use.
+    """
+    folder = work_dir(df.sparkSession, "rows")
+    df.write.option("compression", "zstd").parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
 def pieces(batches: Iterator[pa.RecordBatch], column: str, max_bytes: int) -> Iterator[pa.RecordBatch]:
     """The rows of ``batches`` in slices whose ``column`` holds about ``max_bytes`` at most.
 
